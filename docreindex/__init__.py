@@ -18,3 +18,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the functions that run on executors (encoders, bulk clients, stateful
+# stream handlers) by value, so workers need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
