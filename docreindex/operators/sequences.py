@@ -43,10 +43,11 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     with_lag = ranged.withColumn("_first", F.row_number().over(local) == 1)
     for v in values:
         with_lag = with_lag.withColumn(prefix + v, F.lag(v).over(local))
-    last = F.max(F.struct(*_cols(order), *_cols(values)))
+    last = F.max(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
+                          *[F.col(v).alias(f"_v{i}") for i, v in enumerate(values)]))
     tails = (ranged.groupBy(*keys, PART).agg(last.alias("_last"))
              .select(*keys, (F.col(PART) + 1).alias(PART),
-                     *[F.col("_last")[v].alias("_carry_" + v) for v in values]))
+                     *[F.col("_last")[f"_v{i}"].alias("_carry_" + v) for i, v in enumerate(values)]))
     joined = _join_on(with_lag, tails, [*keys, PART])
     for v in values:
         joined = joined.withColumn(prefix + v, F.when(F.col("_first"), F.col("_carry_" + v))
