@@ -10,12 +10,14 @@ from docreindex.functions.columns import json_text
 from docreindex.jobs import common
 from docreindex.operators import documents
 
-DOC = F.col("esDocument")
+
+def _doc():
+    return F.col("esDocument")
 
 
 def drop_unindexed_fields(spark: SparkSession, table_dir: str) -> DataFrame:
     df = common.accounts(spark, table_dir)
-    return documents.drop_unindexed_fields(df).select("_id", json_text(DOC).alias("body"))
+    return documents.drop_unindexed_fields(df).select("_id", json_text(_doc()).alias("body"))
 
 
 def flatten_document(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def upsert_envelope(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def default_text_fields(spark: SparkSession, table_dir: str) -> DataFrame:
     return common.accounts(spark, table_dir).select(
-        "_id", payload.summary(DOC).alias("summary"), payload.additional_info(DOC).alias("additionalInfo"))
+        "_id", payload.summary(_doc()).alias("summary"), payload.additional_info(_doc()).alias("additionalInfo"))
 
 
 def _entries(spark: SparkSession, table_dir: str, listed) -> DataFrame:
@@ -44,42 +46,42 @@ def _entries(spark: SparkSession, table_dir: str, listed) -> DataFrame:
 
 
 def normalize_skills(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _entries(spark, table_dir, payload.skills(DOC)).select("_id", "pos", "e.label", "e.monthsOfExperience")
+    return _entries(spark, table_dir, payload.skills(_doc())).select("_id", "pos", "e.label", "e.monthsOfExperience")
 
 
 def normalize_educations(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _entries(spark, table_dir, payload.educations(DOC)).select(
+    return _entries(spark, table_dir, payload.educations(_doc())).select(
         "_id", "pos", "e.degreeName", "e.schoolName", "e.fieldOfStudy")
 
 
 def normalize_educations_structured(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _entries(spark, table_dir, payload.educations_structured(DOC)).select(
+    return _entries(spark, table_dir, payload.educations_structured(_doc())).select(
         "_id", "pos", "e.degree", "e.field", "e.school")
 
 
 def occupation_names(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _entries(spark, table_dir, payload.occupation_names(DOC)).select("_id", "pos", F.col("e").alias("name"))
+    return _entries(spark, table_dir, payload.occupation_names(_doc())).select("_id", "pos", F.col("e").alias("name"))
 
 
 def certification_titles(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _entries(spark, table_dir, payload.certification_titles(DOC)).select(
+    return _entries(spark, table_dir, payload.certification_titles(_doc())).select(
         "_id", "pos", F.col("e").alias("title"))
 
 
 def normalize_experiences(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _entries(spark, table_dir, payload.experiences_structured(DOC)).select(
+    return _entries(spark, table_dir, payload.experiences_structured(_doc())).select(
         "_id", "pos", "e.title", "e.company", "e.description", "e.startDate", "e.endDate", "e.isCurrent")
 
 
 def align_experiences(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _entries(spark, table_dir, payload.experiences_aligned(DOC)).select(
+    return _entries(spark, table_dir, payload.experiences_aligned(_doc())).select(
         "_id", "pos", "e.jobDescription", "e.jobTitle", "e.company")
 
 
 def experience_mismatches(spark: SparkSession, table_dir: str) -> DataFrame:
     """Documents whose description and title counts differ; alignment discards both lists."""
-    d, t, _ = payload.experience_lengths(DOC)
-    return (common.accounts(spark, table_dir).filter(DOC.isNotNull() & (d != t))
+    d, t, _ = payload.experience_lengths(_doc())
+    return (common.accounts(spark, table_dir).filter(_doc().isNotNull() & (d != t))
             .select("_id", F.col("esDocument.accountId").alias("accountId"),
                     d.alias("descriptions"), t.alias("titles")))
 
@@ -89,8 +91,8 @@ BRANCHES = ("paired_with_companies", "paired_without_companies", "companies_only
 
 def experience_alignment_branches(spark: SparkSession, table_dir: str) -> DataFrame:
     """Documents per alignment rule; all four rules are always listed."""
-    counts = (common.accounts(spark, table_dir).filter(DOC.isNotNull())
-              .groupBy(payload.alignment_branch(DOC).alias("branch"))
+    counts = (common.accounts(spark, table_dir).filter(_doc().isNotNull())
+              .groupBy(payload.alignment_branch(_doc()).alias("branch"))
               .agg(F.count(F.lit(1)).alias("documents")))
     rules = spark.createDataFrame([(b,) for b in BRANCHES], "branch string")
     return rules.join(counts, "branch", "left").select(
@@ -98,10 +100,10 @@ def experience_alignment_branches(spark: SparkSession, table_dir: str) -> DataFr
 
 
 def resume_payload(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (common.accounts(spark, table_dir).filter(DOC.isNotNull())
-            .select("_id", json_text(payload.resume_payload(DOC)).alias("payload")))
+    return (common.accounts(spark, table_dir).filter(_doc().isNotNull())
+            .select("_id", json_text(payload.resume_payload(_doc())).alias("payload")))
 
 
 def resume_payload_structured(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (common.accounts(spark, table_dir).filter(DOC.isNotNull())
-            .select("_id", json_text(payload.resume_payload_structured(DOC)).alias("payload")))
+    return (common.accounts(spark, table_dir).filter(_doc().isNotNull())
+            .select("_id", json_text(payload.resume_payload_structured(_doc())).alias("payload")))

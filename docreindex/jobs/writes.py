@@ -24,7 +24,9 @@ from docreindex.session import materialize, new_table_path
 
 log = logging.getLogger("docreindex")
 
-DOC = F.col("esDocument")
+
+def _doc():
+    return F.col("esDocument")
 
 # Sections the shape encoder describes, in vector order.
 FULL_SHAPE = ("experiences", "skills", "educations", "occupationNames", "certificationsTitles", "summary")
@@ -141,8 +143,8 @@ def reindex_upsert_with_embedding(spark: SparkSession, table_dir: str) -> DataFr
 
 
 def _embeddable(spark: SparkSession, table_dir: str, shape) -> DataFrame:
-    return (common.accounts(spark, table_dir).filter(DOC.isNotNull())
-            .select("_id", json_text(shape(DOC)).alias("payload")))
+    return (common.accounts(spark, table_dir).filter(_doc().isNotNull())
+            .select("_id", json_text(shape(_doc())).alias("payload")))
 
 
 def embed_strict(spark: SparkSession, table_dir: str) -> DataFrame:
