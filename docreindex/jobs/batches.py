@@ -29,3 +29,9 @@ def encode_requests(spark: SparkSession, table_dir: str) -> DataFrame:
         "_id", "bucket", "batch", F.col("esDocument.accountId").alias("request_id"),
         F.when(doc.isNotNull(), json_text(payload.resume_payload(doc))).alias("payload"))
     return batches.encode_requests(batched, "payload", "request_id", "_id")
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+ASSIGN_BATCHES_SQL = """SELECT _id, bucket, (row_number() OVER (PARTITION BY bucket ORDER BY _id) - 1) // 100 AS batch
+FROM (SELECT _id, CASE WHEN accountId IS NULL THEN -1 ELSE ((accountId % 4) + 4) % 4 END AS bucket FROM accounts)"""

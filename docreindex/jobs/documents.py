@@ -107,3 +107,56 @@ def resume_payload(spark: SparkSession, table_dir: str) -> DataFrame:
 def resume_payload_structured(spark: SparkSession, table_dir: str) -> DataFrame:
     return (common.accounts(spark, table_dir).filter(_doc().isNotNull())
             .select("_id", json_text(payload.resume_payload_structured(_doc())).alias("payload")))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+DEFAULT_TEXT_FIELDS_SQL = """SELECT _id, coalesce(esDocument.summary, '') AS summary,
+       coalesce(esDocument.additionalInfo, '') AS additionalInfo FROM accounts"""
+
+
+def _entries_sql(array: str, fields: str) -> str:
+    return (f"SELECT {fields} FROM (SELECT _id, unnest(range(len({array}))) AS pos, unnest({array}) AS e "
+            f"FROM accounts)")
+
+
+NORMALIZE_SKILLS_SQL = _entries_sql(
+    "esDocument.allAttrs.skills",
+    "_id, pos, coalesce(e.label, '') AS label, coalesce(e.monthsOfExperience, 0) AS monthsOfExperience")
+NORMALIZE_EDUCATIONS_SQL = _entries_sql(
+    "esDocument.allAttrs.educations",
+    "_id, pos, coalesce(e.label, '') AS degreeName, coalesce(e.schoolName, '') AS schoolName, "
+    "coalesce(e.fieldOfStudy, '') AS fieldOfStudy")
+NORMALIZE_EDUCATIONS_STRUCTURED_SQL = _entries_sql(
+    "esDocument.allAttrs.educations",
+    "_id, pos, coalesce(e.degree, '') AS degree, coalesce(e.field, '') AS field, coalesce(e.school, '') AS school")
+OCCUPATION_NAMES_SQL = _entries_sql("esDocument.allAttrs.occupations", "_id, pos, coalesce(e.label, '') AS name")
+CERTIFICATION_TITLES_SQL = _entries_sql("esDocument.allAttrs.certifications",
+                                        "_id, pos, coalesce(e.label, '') AS title")
+NORMALIZE_EXPERIENCES_SQL = _entries_sql(
+    "esDocument.allAttrs.experiences",
+    "_id, pos, coalesce(e.title, '') AS title, coalesce(e.company, '') AS company, "
+    "coalesce(e.description, '') AS description, e.startDate AS startDate, e.endDate AS endDate, "
+    "coalesce(e.isCurrent, false) AS isCurrent")
+
+_LENGTHS = """SELECT _id, esDocument.accountId AS accountId, esDocument.allJobDescs AS descs,
+       esDocument.allNormalizedJobTitles AS titles, esDocument.anycompany AS cos,
+       coalesce(len(esDocument.allJobDescs), 0) AS nd, coalesce(len(esDocument.allNormalizedJobTitles), 0) AS nt,
+       coalesce(len(esDocument.anycompany), 0) AS nc
+FROM accounts WHERE esDocument IS NOT NULL"""
+ALIGN_EXPERIENCES_SQL = f"""WITH d AS ({_LENGTHS})
+SELECT _id, pos, descs[pos + 1] AS jobDescription, titles[pos + 1] AS jobTitle,
+       CASE WHEN nc = nd THEN cos[pos + 1] ELSE '' END AS company
+FROM (SELECT *, unnest(range(nd)) AS pos FROM d WHERE nd = nt AND nd > 0)
+UNION ALL
+SELECT _id, pos, '' AS jobDescription, '' AS jobTitle, cos[pos + 1] AS company
+FROM (SELECT *, unnest(range(nc)) AS pos FROM d WHERE NOT (nd = nt AND nd > 0))"""
+EXPERIENCE_MISMATCHES_SQL = f"""WITH d AS ({_LENGTHS})
+SELECT _id, accountId, nd AS descriptions, nt AS titles FROM d WHERE nd <> nt"""
+EXPERIENCE_ALIGNMENT_BRANCHES_SQL = f"""WITH d AS ({_LENGTHS}),
+b AS (SELECT CASE WHEN nd = nt AND nd > 0 AND nc = nd THEN 'paired_with_companies'
+                  WHEN nd = nt AND nd > 0 THEN 'paired_without_companies'
+                  WHEN nc > 0 THEN 'companies_only' ELSE 'empty' END AS branch FROM d),
+r AS (SELECT * FROM (VALUES ('paired_with_companies'), ('paired_without_companies'),
+                            ('companies_only'), ('empty')) t(branch))
+SELECT r.branch, count(b.branch) AS documents FROM r LEFT JOIN b ON r.branch = b.branch GROUP BY r.branch"""

@@ -45,3 +45,28 @@ def approx_hot_accounts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Accounts with at least about 1% of the distinct change events, found with bounded memory."""
     hitters = sketches.heavy_hitters(_changes(spark, table_dir), "accountId", "change_id", 0.01, 0.005)
     return hitters.select("accountId", F.col("estimate").alias("changes_est"))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+_DISTINCT = "(SELECT DISTINCT ON (change_id) * FROM account_changes)"
+LATEST_CHANGE_PER_ACCOUNT_SQL = f"""SELECT accountId, change_id, version, op, cluster_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY accountId ORDER BY version DESC, cluster_time DESC, change_id DESC) AS rn
+  FROM {_DISTINCT} WHERE version IS NOT NULL) WHERE rn = 1"""
+LATE_CHANGES_SQL = f"""SELECT change_id, accountId, (epoch_us(ingested_at) - epoch_us(cluster_time)) // 1000000 AS delay_seconds
+FROM {_DISTINCT} WHERE epoch_us(ingested_at) - epoch_us(cluster_time) > 3600000000"""
+VERSION_REGRESSIONS_SQL = f"""SELECT change_id, accountId, version, previous_version FROM (
+  SELECT *, lag(version) OVER (PARTITION BY accountId ORDER BY cluster_time, change_id) AS previous_version
+  FROM {_DISTINCT} WHERE version IS NOT NULL) WHERE version < previous_version"""
+ACCOUNT_STATE_AS_OF_SQL = f"""SELECT accountId, change_id, op, version, op <> 'delete' AS present FROM (
+  SELECT *, row_number() OVER (PARTITION BY accountId ORDER BY cluster_time DESC, change_id DESC) AS rn
+  FROM {_DISTINCT} WHERE cluster_time <= TIMESTAMPTZ '2026-05-15 00:00:00+00') WHERE rn = 1"""
+HOT_ACCOUNTS_TOP_SQL = f"""SELECT row_number() OVER (ORDER BY changes DESC, accountId) AS rank, accountId, changes
+FROM (SELECT accountId, count(*) AS changes FROM {_DISTINCT} GROUP BY accountId)
+ORDER BY changes DESC, accountId LIMIT 10"""
+INDEX_LAG_BEHIND_FEED_SQL = f"""WITH f AS (
+  SELECT accountId, max(version) FILTER (WHERE op <> 'delete') AS feed_version, max(cluster_time) AS last_change
+  FROM {_DISTINCT} GROUP BY accountId)
+SELECT f.accountId, f.feed_version, s.version AS stored_version, f.last_change
+FROM f LEFT JOIN index_docs s ON f.accountId = s.id
+WHERE f.feed_version IS NOT NULL AND (s.version IS NULL OR f.feed_version > s.version)"""

@@ -60,3 +60,47 @@ def approx_summary_length_quantiles(spark: SparkSession, table_dir: str) -> Data
     lengths = common.accounts(spark, table_dir).select(F.char_length("esDocument.summary").alias("n")) \
         .filter(F.col("n").isNotNull())
     return sketches.approx_quantiles(lengths, "n", [0.5, 0.9, 0.99]).withColumnRenamed("estimate", "length_est")
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+STALE_INDEX_DOCUMENTS_SQL = """SELECT s.id, s.version AS stored_version, a.source_version FROM index_docs s
+JOIN (SELECT accountId, max(version) AS source_version FROM accounts
+      WHERE accountId IS NOT NULL AND version >= 0 GROUP BY accountId) a ON a.accountId = s.id
+WHERE a.source_version > s.version"""
+INDEX_ORPHANS_SQL = """SELECT id, version, indexed_at FROM index_docs
+WHERE id NOT IN (SELECT accountId FROM accounts WHERE accountId IS NOT NULL)"""
+MISSING_FROM_INDEX_SQL = """SELECT accountId, count(*) AS documents, max(version) AS max_version FROM accounts
+WHERE accountId IS NOT NULL AND accountId NOT IN (SELECT id FROM index_docs) GROUP BY accountId"""
+DUPLICATE_ACCOUNT_DOCUMENTS_SQL = """SELECT accountId, count(*) AS documents,
+  list(version ORDER BY version NULLS FIRST) AS versions, list(_id ORDER BY _id) AS ids
+FROM accounts WHERE accountId IS NOT NULL GROUP BY accountId HAVING count(*) >= 2"""
+ACCOUNT_ID_MISMATCHES_SQL = """SELECT _id, accountId, esDocument.accountId AS inner_accountId FROM accounts
+WHERE accountId IS DISTINCT FROM esDocument.accountId"""
+UPSERT_VERSION_REGRESSIONS_SQL = """WITH incoming AS (
+  SELECT accountId AS id, arg_max(version, _id) AS incoming_version, max(_id) AS _id
+  FROM accounts WHERE accountId IS NOT NULL GROUP BY accountId)
+SELECT s.id, s.version AS stored_version, i.incoming_version, i._id FROM index_docs s JOIN incoming i ON i.id = s.id
+WHERE i.incoming_version < s.version"""
+EMBEDDING_BACKFILL_CANDIDATES_SQL = """SELECT id, version, reason FROM (
+  SELECT id, version, CASE WHEN body.resumeVector IS NULL OR len(body.resumeVector) = 0 THEN 'missing'
+    WHEN len(body.resumeVector) <> 64
+      OR len(list_filter(body.resumeVector, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0 THEN 'invalid' END AS reason
+  FROM index_docs) WHERE reason IS NOT NULL"""
+
+
+def _profile_sql(field: str, empty: str) -> str:
+    return (f"SELECT '{field}' AS field, count(*) FILTER (WHERE esDocument.{field} IS NULL) AS nulls, "
+            f"count(*) FILTER (WHERE {empty}) AS empties, count(*) AS rows FROM accounts")
+
+
+DOCUMENT_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    [_profile_sql(f, f"trim(esDocument.{f}, ' ') = ''") for f in ("summary", "additionalInfo", "state", "country")]
+    + [_profile_sql(f, f"len(esDocument.{f}) = 0") for f in ("allJobDescs", "allNormalizedJobTitles", "anycompany")]
+    + [_profile_sql(f, "FALSE") for f in ("allAttrs", "lastModified", "jsLastAppliedDate")])
+SKILL_FREQUENCIES_SQL = """WITH s AS (
+  SELECT coalesce(CAST(accountId AS VARCHAR), 'doc:' || _id) AS account,
+         lower(trim(unnest(esDocument.allAttrs.skills).label, ' ')) AS label FROM accounts),
+c AS (SELECT label, count(DISTINCT account) AS accounts FROM s WHERE label IS NOT NULL AND label <> '' GROUP BY label)
+SELECT row_number() OVER (ORDER BY accounts DESC, label) AS rank, label, accounts FROM c
+ORDER BY accounts DESC, label LIMIT 20"""

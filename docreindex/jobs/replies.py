@@ -54,3 +54,24 @@ def bulk_retry_candidates(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def indexed_versions_from_bulk(spark: SparkSession, table_dir: str) -> DataFrame:
     return replies.indexed_versions_from_bulk(_bulk(spark, table_dir))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+_ITEMS = """(SELECT call_id, index_name, sent_at, unnest(range(len(items))) AS pos, unnest(items) AS it
+   FROM bulk_replies)"""
+_OUTCOME = "CASE WHEN it.status IN (200, 201) THEN 'indexed' WHEN it.status = 409 THEN 'conflict' ELSE 'failed' END"
+BULK_REPLY_OUTCOMES_SQL = f"SELECT call_id, pos, it._id AS id, it.status AS status, {_OUTCOME} AS outcome FROM {_ITEMS}"
+BULK_OUTCOME_TOTALS_SQL = f"""SELECT index_name, (to_timestamp(epoch_us(sent_at) // 86400000000 * 86400))::DATE AS day,
+  count(*) FILTER (WHERE {_OUTCOME} = 'indexed') AS indexed, count(*) FILTER (WHERE {_OUTCOME} = 'conflict') AS conflict,
+  count(*) FILTER (WHERE {_OUTCOME} = 'failed') AS failed FROM {_ITEMS} GROUP BY ALL"""
+BULK_RETRY_CANDIDATES_SQL = f"""SELECT id, last_status, last_sent_at, attempts FROM (
+  SELECT it._id AS id, it.status AS last_status, sent_at AS last_sent_at,
+         count(*) OVER (PARTITION BY it._id) AS attempts,
+         row_number() OVER (PARTITION BY it._id ORDER BY sent_at DESC, call_id DESC, pos DESC) AS rn
+  FROM {_ITEMS} WHERE it._id IS NOT NULL) WHERE rn = 1 AND last_status IN (429, 500, 503)"""
+INDEXED_VERSIONS_FROM_BULK_SQL = f"""WITH ok AS (SELECT call_id, sent_at, it._id AS id, it.version AS version FROM {_ITEMS}
+  WHERE it.status IN (200, 201) AND it._id IS NOT NULL AND it.version IS NOT NULL),
+top AS (SELECT id, max(version) AS version, count(DISTINCT call_id) AS calls FROM ok GROUP BY id)
+SELECT t.id, t.version, max(o.sent_at) AS last_sent_at, t.calls
+FROM top t JOIN ok o ON o.id = t.id AND o.version = t.version GROUP BY t.id, t.version, t.calls"""

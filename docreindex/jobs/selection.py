@@ -91,3 +91,40 @@ def reindex_dry_run(spark: SparkSession, table_dir: str) -> DataFrame:
     """Run the standard selection to completion, write nothing, report the count."""
     picked = filters.select_documents(common.accounts(spark, table_dir), common.standard_selection())
     return spark.createDataFrame([(sink_dry_run(picked),)], "selected bigint")
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+_STANDARD = """esDocument.state IN ('PUBLISHED', 'SEARCHABLE')
+  AND esDocument.country IS NOT NULL AND esDocument.country <> 'US'
+  AND (esDocument.lastModified >= 1609459200000 OR esDocument.jsLastAppliedDate >= 1609459200000)
+  AND (esDocument.lastModified < 1704067200000 OR esDocument.jsLastAppliedDate < 1704067200000)"""
+
+FILTER_STATE_SQL = "SELECT _id FROM accounts WHERE esDocument.state IN ('PUBLISHED', 'SEARCHABLE')"
+FILTER_COUNTRY_SQL = "SELECT _id FROM accounts WHERE esDocument.country IN ('US', 'CA')"
+FILTER_REST_OF_WORLD_SQL = (
+    "SELECT _id FROM accounts WHERE esDocument.country IS NOT NULL AND esDocument.country <> 'US'")
+FILTER_ACTIVE_FROM_SQL = ("SELECT _id FROM accounts WHERE esDocument.lastModified >= 1609459200000 "
+                          "OR esDocument.jsLastAppliedDate >= 1609459200000")
+FILTER_ACTIVE_TO_SQL = ("SELECT _id FROM accounts WHERE esDocument.lastModified < 1704067200000 "
+                        "OR esDocument.jsLastAppliedDate < 1704067200000")
+FILTER_ACTIVE_WINDOW_SQL = """SELECT _id FROM accounts
+WHERE greatest(esDocument.lastModified, esDocument.jsLastAppliedDate) >= 1609459200000
+  AND least(esDocument.lastModified, esDocument.jsLastAppliedDate) < 1704067200000"""
+FILTER_FLAT_STATE_COUNTRY_SQL = (
+    "SELECT _id FROM accounts WHERE state IN ('PUBLISHED', 'SEARCHABLE') AND country IN ('US', 'CA')")
+FILTER_MODIFIED_BETWEEN_SQL = """SELECT _id FROM accounts
+WHERE lastModifiedDate >= TIMESTAMPTZ '2021-01-01 00:00:00+00'
+  AND lastModifiedDate <= TIMESTAMPTZ '2023-12-31 23:59:59+00'"""
+SELECTION_BREAKDOWN_SQL = f"""SELECT esDocument.state AS state, esDocument.country AS country, count(*) AS selected
+FROM accounts WHERE {_STANDARD} GROUP BY ALL"""
+REINDEX_DRY_RUN_SQL = f"SELECT count(*) AS selected FROM accounts WHERE {_STANDARD}"
+REINDEX_BY_MONTHLY_WINDOWS_SQL = """WITH months AS (
+  SELECT range::DATE AS month, epoch_ms(range) AS lo, epoch_ms(range + INTERVAL 1 MONTH) AS hi
+  FROM range(TIMESTAMP '2021-01-01', TIMESTAMP '2022-01-01', INTERVAL 1 MONTH))
+SELECT m.month, count(a._id) AS selected
+FROM months m LEFT JOIN accounts a
+  ON a.esDocument.state IN ('PUBLISHED', 'SEARCHABLE')
+ AND (a.esDocument.lastModified >= m.lo OR a.esDocument.jsLastAppliedDate >= m.lo)
+ AND (a.esDocument.lastModified < m.hi OR a.esDocument.jsLastAppliedDate < m.hi)
+GROUP BY m.month"""

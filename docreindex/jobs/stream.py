@@ -54,3 +54,19 @@ def apply_account_changes_stream(spark: SparkSession, table_dir: str) -> DataFra
     feed.apply_changes_to_index(feed.read_feed(spark, _feed_path(table_dir)), stored, stream)
     log.info("index stream ignored %d delete event(s)", feed.ignored_deletes(spark, stream))
     return snapshot_view(feed.current_snapshot(spark, stream, stored))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+_DISTINCT = "(SELECT DISTINCT ON (change_id) * FROM account_changes)"
+CHANGE_FEED_DEDUP_SQL = f"SELECT change_id, accountId, op, version, cluster_time, ingested_at FROM {_DISTINCT}"
+CHANGES_PER_HOUR_STREAM_SQL = f"""SELECT to_timestamp((epoch_us(cluster_time) // 3600000000) * 3600) AS window_start,
+  op, count(*) AS changes FROM {_DISTINCT} GROUP BY ALL"""
+DEBOUNCED_REINDEX_TRIGGERS_SQL = f"""WITH e AS (
+  SELECT accountId, change_id, version, cluster_time,
+    CASE WHEN lag(cluster_time) OVER w IS NULL
+           OR epoch_us(cluster_time) - epoch_us(lag(cluster_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS starts
+  FROM {_DISTINCT} WINDOW w AS (PARTITION BY accountId ORDER BY cluster_time, change_id)),
+g AS (SELECT *, sum(starts) OVER (PARTITION BY accountId ORDER BY cluster_time, change_id) AS burst FROM e)
+SELECT accountId, min(cluster_time) AS burst_start, max(cluster_time) AS burst_end, count(*) AS changes,
+       max(version) AS max_version FROM g GROUP BY accountId, burst"""

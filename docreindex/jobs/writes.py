@@ -199,3 +199,38 @@ def sink_bulk(spark: SparkSession, table_dir: str) -> DataFrame:
                       json_text(documents.indexed_body(df)).alias("source"))
     statuses = sinks.sink_bulk(keyed, rehearsal_bulk_client, batch_size=500, retries=3)
     return materialize(statuses, "bulk-statuses")
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+
+def _outcomes_sql(where: str = "TRUE") -> str:
+    return f"""WITH a AS (SELECT _id, accountId AS id, version FROM accounts WHERE {where}),
+w AS (SELECT id, _id AS win FROM (
+        SELECT id, _id, row_number() OVER (PARTITION BY id ORDER BY version DESC, _id) AS rn
+        FROM a WHERE id IS NOT NULL AND version IS NOT NULL AND version >= 0) WHERE rn = 1)
+SELECT a._id, a.id, a.version,
+  CASE WHEN a.id IS NULL OR a.version IS NULL OR a.version < 0 THEN 'failed'
+       WHEN a._id <> w.win THEN 'conflict'
+       WHEN s.version IS NULL OR a.version > s.version THEN 'indexed' ELSE 'conflict' END AS outcome,
+  CASE WHEN a.id IS NULL THEN 'missing id'
+       WHEN a.version IS NULL OR a.version < 0 THEN 'invalid version'
+       WHEN a._id <> w.win THEN 'superseded in batch'
+       WHEN s.version IS NULL OR a.version > s.version THEN NULL ELSE 'not newer' END AS reason
+FROM a LEFT JOIN w ON a.id = w.id LEFT JOIN index_docs s ON a.id = s.id"""
+
+
+CLASSIFY_OUTCOMES_SQL = _outcomes_sql()
+OUTCOME_COUNTS_SQL = f"""SELECT count(*) FILTER (WHERE outcome = 'indexed') AS indexed,
+  count(*) FILTER (WHERE outcome = 'conflict') AS conflict, count(*) FILTER (WHERE outcome = 'failed') AS failed,
+  count(*) AS total FROM ({CLASSIFY_OUTCOMES_SQL})"""
+REJECTED_DOCUMENTS_SQL = f"SELECT * FROM ({CLASSIFY_OUTCOMES_SQL}) WHERE outcome <> 'indexed'"
+REINDEX_VERSIONED_SQL = "SELECT _id, id, version, outcome FROM (" + _outcomes_sql(
+    """esDocument.state IN ('PUBLISHED', 'SEARCHABLE')
+  AND esDocument.country IS NOT NULL AND esDocument.country <> 'US'
+  AND (esDocument.lastModified >= 1609459200000 OR esDocument.jsLastAppliedDate >= 1609459200000)
+  AND (esDocument.lastModified < 1704067200000 OR esDocument.jsLastAppliedDate < 1704067200000)""") + ")"
+SINK_BULK_SQL = """SELECT _id, accountId AS id,
+  CASE WHEN accountId IS NULL OR accountId % 50 = 0 THEN 400 WHEN accountId % 7 = 0 THEN 409 ELSE 201 END AS status,
+  CASE WHEN accountId IS NULL OR accountId % 50 = 0 THEN 'failed' WHEN accountId % 7 = 0 THEN 'conflict' END AS error
+FROM accounts"""
