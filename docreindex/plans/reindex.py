@@ -99,6 +99,18 @@ def reindex(accounts: DataFrame, stored: DataFrame | None, selection: filters.Se
     return ReindexResult(mode, counts["total"], outcomes=labelled, snapshot=snapshot, totals=counts)
 
 
+def resume_reindex(accounts: DataFrame, written: DataFrame, selection: filters.Selection,
+                   now: dt.datetime | None = None) -> ReindexResult:
+    """Finish a default reindex that stopped part-way by running it again in full.
+
+    ``written`` is the index as the stopped attempt left it.  External
+    versioning makes the rerun safe: documents the first attempt wrote now
+    report ``conflict`` (not newer), the rest are written, nothing is deleted,
+    and the final snapshot equals that of one uninterrupted run.
+    """
+    return reindex(accounts, written, selection, mode="default", now=now)
+
+
 @dataclass
 class UpsertResult:
     selected: int
