@@ -244,10 +244,11 @@ def test_approximate_summaries(spark, table_dir):
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(lengths) + 1
 
 
-def test_export_loader(spark, table_dir):
-    best = {}
+def _valid_export_lines(table_dir: str):
+    """``(line_id, accountId, version, body accountId)`` of every export line that fits the schema."""
+    out = []
     for r in model.rows(table_dir, "export_lines"):
-        line = r["line"][1:] if r["line"].startswith("﻿") else r["line"]
+        line = r["line"][1:] if r["line"].startswith("\ufeff") else r["line"]
         try:
             o = json.loads(line)
         except ValueError:
@@ -268,9 +269,15 @@ def test_export_loader(spark, table_dir):
         if v is not None and (isinstance(v, bool) or not isinstance(v, int)):
             continue
         doc = o.get("esDocument")
-        key = oid["$oid"]
-        if key not in best or r["line_id"] < best[key][0]:
-            best[key] = (r["line_id"], account, v, doc.get("accountId") if isinstance(doc, dict) else None)
+        out.append((r["line_id"], account, v, doc.get("accountId") if isinstance(doc, dict) else None, oid["$oid"]))
+    return out
+
+
+def test_export_loader(spark, table_dir):
+    best = {}
+    for line_id, account, v, inner, key in _valid_export_lines(table_dir):
+        if key not in best or line_id < best[key][0]:
+            best[key] = (line_id, account, v, inner)
     got = {r["_id"]: (r["line_id"], r["accountId"], r["version"],
                       (json.loads(r["esDocument"]) or {}).get("accountId") if r["esDocument"] else None)
            for r in export.load_account_export(spark, table_dir).collect()}
