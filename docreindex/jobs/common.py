@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docreindex.operators.filters import Selection
 from docreindex.schema import accounts_schema
 from docreindex.session import read_table
+from docreindex.sources.scan import scan_typed
 
 # The standard reindex run: two searchable lifecycle states, the rest of the
 # world, documents active during 2021-2023 (epoch milliseconds, UTC).
@@ -28,8 +29,8 @@ def standard_selection() -> Selection:
 
 
 def accounts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The source collection, read under the fixed document schema."""
-    return spark.read.schema(accounts_schema()).parquet(f"{table_dir.rstrip('/')}/accounts.parquet")
+    """The source collection, read under the fixed document schema (no inference)."""
+    return scan_typed(spark, accounts_schema(), f"{table_dir.rstrip('/')}/accounts.parquet", "parquet")
 
 
 def table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:

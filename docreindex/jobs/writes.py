@@ -86,10 +86,8 @@ def merge_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _report(result: plans.ReindexResult) -> None:
+    """Log the totals; the rejected ids stay queryable in ``result.outcomes``."""
     log.info("reindex %s: selected %d, totals %s", result.mode, result.selected, result.totals)
-    if result.outcomes is not None:
-        rejected = outcomes.rejected_documents(result.outcomes).select("id", "outcome", "reason")
-        log.info("rejected ids: %d", rejected.count())
 
 
 def reindex_versioned(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -126,7 +124,7 @@ def _upsert(spark: SparkSession, table_dir: str, encoder_factory=None, model_bat
     result = plans.reindex_upsert(common.accounts(spark, table_dir), _stored(spark, table_dir),
                                   common.FLAT_STATES, common.FLAT_COUNTRIES, common.FLAT_FROM, common.FLAT_TO,
                                   encoder_factory=encoder_factory, model_batch_size=model_batch_size)
-    log.info("upsert: %d winner(s), %d rejected null-id row(s)", result.selected, result.rejected.count())
+    log.info("upsert: %d winner(s), %d rejected null-id row(s)", result.selected, result.rejected_count)
     return result
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, FloatType, StructField, Struc
 
 from docreindex.functions.columns import conform, json_text
 from docreindex.operators.outcomes import INDEXED, classify_outcomes
-from docreindex.session import materialize, new_table_path
+from docreindex.session import materialize, materialize_observed, new_table_path
 
 VECTOR = "resumeVector"
 VECTOR_TYPE = ArrayType(FloatType())
@@ -96,8 +96,9 @@ def merge_strict(stored: DataFrame | None, actions: DataFrame, order: str = "_id
     """
     if stored is None:
         raise MissingTarget("strict writes need an existing target index")
-    labelled = materialize(classify_outcomes(actions, stored.select("id", "version"), order), "strict-outcomes")
-    rejected = labelled.filter(F.col("outcome") != INDEXED).count()
+    labelled, seen = materialize_observed(classify_outcomes(actions, stored.select("id", "version"), order),
+                                          "strict-outcomes", {"rejected": F.count_if(F.col("outcome") != INDEXED)})
+    rejected = int(seen["rejected"])
     if rejected:
         raise StrictWriteAborted(rejected)
     return labelled, write_snapshot(apply_versioned(stored, labelled, now), "index-strict")

@@ -30,7 +30,7 @@ from docreindex.functions.columns import json_text
 from docreindex.operators import documents, filters, merges, outcomes
 from docreindex.operators.embed import Encoder, embed_lenient, embed_strict
 from docreindex.operators.sinks import sink_dry_run
-from docreindex.session import materialize
+from docreindex.session import materialize, materialize_observed
 
 MODES = ("dry", "fragile", "default")
 WITH_EMBEDDING = "WITH_EMBEDDING"
@@ -92,10 +92,11 @@ def reindex(accounts: DataFrame, stored: DataFrame | None, selection: filters.Se
         shaped = selected.withColumn("payload", json_text(payload.resume_payload(F.col("esDocument"))))
         embedded = materialize(embed_strict(shaped, encoder_factory, model_batch_size), "embedded")
         selected = documents.attach_vector(embedded.drop("payload"), F.col("resumeVector")).drop("resumeVector")
-    labelled = materialize(outcomes.classify_outcomes(versioned_actions(selected),
-                                                      stored.select("id", "version")), "outcomes")
+    labelled, counts = materialize_observed(
+        outcomes.classify_outcomes(versioned_actions(selected), stored.select("id", "version")), "outcomes",
+        outcomes.outcome_metrics())
     snapshot = merges.write_snapshot(merges.apply_versioned(stored, labelled, now), "index-versioned")
-    counts = outcomes.totals(labelled)
+    counts = {k: int(v) for k, v in counts.items()}
     return ReindexResult(mode, counts["total"], outcomes=labelled, snapshot=snapshot, totals=counts)
 
 
@@ -114,6 +115,7 @@ def resume_reindex(accounts: DataFrame, written: DataFrame, selection: filters.S
 @dataclass
 class UpsertResult:
     selected: int
+    rejected_count: int
     rejected: DataFrame
     winners: DataFrame
     snapshot: DataFrame
@@ -132,7 +134,8 @@ def reindex_upsert(accounts: DataFrame, stored: DataFrame, states: str, countrie
     selected = filters.filter_modified_between(
         filters.filter_flat_state_country(accounts, states, countries), from_date, to_date)
     actions = versioned_actions(selected)
-    rejected = materialize(merges.upsert_rejects(actions).select("_id", "version"), "upsert-rejected")
+    rejected, seen = materialize_observed(merges.upsert_rejects(actions).select("_id", "version"),
+                                          "upsert-rejected", {"rows": F.count(F.lit(1))})
     winners = merges.upsert_winners(actions)
     if encoder_factory is not None:
         shaped = winners.withColumn("payload", json_text(payload.resume_payload_structured(F.col("body"))))
@@ -141,7 +144,7 @@ def reindex_upsert(accounts: DataFrame, stored: DataFrame, states: str, countrie
             .drop("payload", "resumeVector")
     else:
         winners = winners.withColumn("embed_error", F.lit(False))
-    winners = materialize(winners, "upsert-winners")
+    winners, kept = materialize_observed(winners, "upsert-winners", {"rows": F.count(F.lit(1))})
     snapshot = merges.write_snapshot(
         merges.merge_upsert(stored, winners.drop("embed_error"), now=now), "index-upsert")
-    return UpsertResult(winners.count(), rejected, winners, snapshot)
+    return UpsertResult(int(kept["rows"]), int(seen["rows"]), rejected, winners, snapshot)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -52,6 +52,21 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def materialize_observed(df: DataFrame, name: str, metrics: dict,
+                         path: str | None = None) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, also returning aggregate ``metrics`` observed during the write.
+
+    The metrics (named Column aggregates) are computed in the same pass that
+    writes the table, from successful tasks only, so totals need no second read.
+    """
+    spark = df.sparkSession
+    target = path or new_table_path(spark, name)
+    seen = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+    df.observe(seen, *[c.alias(k) for k, c in metrics.items()]).write.mode("errorifexists").parquet(target)
+    values = seen.get
+    return spark.read.parquet(target), {k: values[k] for k in metrics}
+
+
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``table_dir``."""
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")

@@ -92,12 +92,17 @@ def changes_per_hour(feed: DataFrame, result_path: str, checkpoint: str) -> None
 
 # ---- keeping an index current --------------------------------------------------
 
-APPLIED_TIME, APPLIED_CHANGE = "applied_cluster_time", "applied_change_id"
+APPLIED_TIME, APPLIED_CHANGE, FROM_STORE = "applied_cluster_time", "applied_change_id", "from_store"
 
 
 @dataclass
 class IndexStream:
-    """Folders of a stream that keeps an index current."""
+    """Folders of a stream that keeps an index current.
+
+    ``deltas/batch=N`` holds the candidates of micro-batch N, ``metrics/batch=N``
+    its counters, ``base`` an optional compacted snapshot that replaces the
+    stored index and the deltas folded into it.
+    """
 
     root: str
 
@@ -105,32 +110,32 @@ class IndexStream:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.root}/snapshots/v={batch_id:012d}"
+    @property
+    def deltas(self) -> str:
+        return f"{self.root}/deltas"
+
+    def delta_path(self, batch_id: int) -> str:
+        return f"{self.deltas}/batch={batch_id}"
 
     def metrics_path(self, batch_id: int) -> str:
         return f"{self.root}/metrics/batch={batch_id}"
 
 
-def _latest_version(spark: SparkSession, stream: IndexStream, before: int | None = None) -> str | None:
-    """The newest complete snapshot version, optionally only among those older than ``before``."""
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{stream.root}/snapshots")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return None
-    done = [s.getPath().toString() for s in fs.listStatus(base)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    if before is not None:
-        limit = stream.version_path(before).rsplit("/", 1)[1]
-        done = [d for d in done if d.rsplit("/", 1)[1] < limit]
-    return max(done) if done else None
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _initial_snapshot(stored: DataFrame, body_type) -> DataFrame:
-    return stored.select("id", "version", conform(F.col("body"), stored.schema["body"].dataType, body_type)
-                         .alias("body"), F.lit(None).cast("timestamp").alias(APPLIED_TIME),
-                         F.lit(None).cast("bigint").alias(APPLIED_CHANGE))
+def _ranked_rows(rows: DataFrame, body_type: StructType, from_store: bool) -> DataFrame:
+    """Rows with their ranking columns (kept when present, as in a compacted base)."""
+    flag = F.col(FROM_STORE) if FROM_STORE in rows.columns else F.lit(from_store)
+    return rows.select("id", "version", conform(F.col("body"), rows.schema["body"].dataType, body_type).alias("body"),
+                       flag.alias(FROM_STORE),
+                       (F.col(APPLIED_TIME) if APPLIED_TIME in rows.columns
+                        else F.lit(None).cast("timestamp")).alias(APPLIED_TIME),
+                       (F.col(APPLIED_CHANGE) if APPLIED_CHANGE in rows.columns
+                        else F.lit(None).cast("bigint")).alias(APPLIED_CHANGE))
 
 
 def apply_changes_to_index(feed: DataFrame, stored: DataFrame, stream: IndexStream) -> None:
@@ -140,57 +145,92 @@ def apply_changes_to_index(feed: DataFrame, stored: DataFrame, stream: IndexStre
     nothing (deletes are counted per micro-batch).  Per account the candidate
     is the event with the highest version, then later ``cluster_time``, then
     larger ``change_id``; it replaces the stored document when there is none or
-    the candidate is newer.  Documents written from the feed remember the
-    event's time and id, so a candidate with an equal version still wins when
-    it is later: the final snapshot does not depend on arrival order, batch
-    boundaries or restarts.  Stored documents are never deleted.
+    the candidate's version is higher.
+
+    The rule is a maximum over ``(version, stored first, cluster_time,
+    change_id)``, which is associative, so each micro-batch only writes its
+    per-account candidates and the snapshot is resolved when read
+    (:func:`current_snapshot`): writes cost the size of the micro-batch, not of
+    the index, and the result does not depend on arrival order, batch
+    boundaries or restarts.  A re-run micro-batch overwrites its own folder.
     """
     spark = feed.sparkSession
     doc_type = feed.schema["esDocument"].dataType
-    kept = [f for f in doc_type.fields if f.name not in UNINDEXED_FIELDS]
-    body_type = snapshot_body_type(stored, StructType(kept))
+    kept = StructType([f for f in doc_type.fields if f.name not in UNINDEXED_FIELDS])
     unique = feed.select(*FEED_COLUMNS).dropDuplicates(["change_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # a re-run of this micro-batch must not read the folder it is about to overwrite
-        previous = _latest_version(spark, stream, before=batch_id)
-        current = spark.read.parquet(previous) if previous else _initial_snapshot(stored, body_type)
-        deletes = batch.filter(F.col("op") == "delete").count()
         usable = batch.filter((F.col("op") != "delete") & F.col("version").isNotNull()
                               & F.col("esDocument").isNotNull())
         best = F.max(F.struct("version", "cluster_time", "change_id", "esDocument"))
         candidates = usable.groupBy("accountId").agg(best.alias("c")).select(
             F.col("accountId").alias("id"), F.col("c.version").alias("version"),
-            conform(F.struct(*[F.col("c.esDocument")[f.name].alias(f.name) for f in kept]),
-                    StructType(kept), body_type).alias("body"),
+            F.struct(*[F.col("c.esDocument")[f.name].alias(f.name) for f in kept.fields]).alias("body"),
             F.col("c.cluster_time").alias(APPLIED_TIME), F.col("c.change_id").alias(APPLIED_CHANGE))
-        cand, old = candidates.alias("n"), current.alias("s")
-        newer = (F.col("s.id").isNull() | (F.col("n.version") > F.col("s.version"))
-                 | ((F.col("n.version") == F.col("s.version")) & F.col(f"s.{APPLIED_TIME}").isNotNull()
-                    & (F.struct(f"n.{APPLIED_TIME}", f"n.{APPLIED_CHANGE}")
-                       > F.struct(f"s.{APPLIED_TIME}", f"s.{APPLIED_CHANGE}"))))
-        joined = cand.join(old, F.col("n.id") == F.col("s.id"), "full_outer")
-        take = F.col("n.id").isNotNull() & newer
-        cols = ["id", "version", "body", APPLIED_TIME, APPLIED_CHANGE]
-        nxt = joined.select(*[F.when(take, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cols])
-        nxt.write.mode("overwrite").parquet(stream.version_path(batch_id))
+        candidates.write.mode("overwrite").parquet(stream.delta_path(batch_id))
+        deletes = batch.filter(F.col("op") == "delete").count()
         spark.createDataFrame([(batch_id, deletes)], "batch_id bigint, ignored_deletes bigint") \
             .write.mode("overwrite").parquet(stream.metrics_path(batch_id))
-        log.info("feed batch %d applied; %d delete event(s) ignored", batch_id, deletes)
+        log.info("feed batch %d written; %d delete event(s) ignored", batch_id, deletes)
 
     _run(unique.writeStream.foreachBatch(write), stream.checkpoint)
 
 
+def _latest_base(spark: SparkSession, stream: IndexStream) -> tuple[str | None, int]:
+    """The newest compacted base and the last micro-batch folded into it (-1 without one)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(stream.root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    best, folded = None, -1
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("base-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            n = int(name[len("base-"):])
+            if n > folded:
+                best, folded = status.getPath().toString(), n
+    return best, folded
+
+
+def _resolved(spark: SparkSession, stream: IndexStream, stored: DataFrame) -> DataFrame:
+    base_path, folded = _latest_base(spark, stream)
+    base = spark.read.parquet(base_path) if base_path else stored
+    deltas = None
+    if _exists(spark, stream.deltas):
+        deltas = spark.read.parquet(stream.deltas).filter(F.col("batch") > folded).drop("batch")
+    body_type = snapshot_body_type(stored, deltas.schema["body"].dataType if deltas is not None
+                                   else StructType([]))
+    rows = _ranked_rows(base, body_type, True)
+    if deltas is not None:
+        rows = rows.unionByName(_ranked_rows(deltas, body_type, False))
+    best = F.max(F.struct("version", FROM_STORE, APPLIED_TIME, APPLIED_CHANGE, "body"))
+    return rows.groupBy("id").agg(best.alias("w")).select(
+        "id", "w.version", "w.body", F.col(f"w.{FROM_STORE}").alias(FROM_STORE),
+        F.col(f"w.{APPLIED_TIME}").alias(APPLIED_TIME), F.col(f"w.{APPLIED_CHANGE}").alias(APPLIED_CHANGE))
+
+
 def current_snapshot(spark: SparkSession, stream: IndexStream, stored: DataFrame) -> DataFrame:
-    """The latest complete snapshot version (the stored index before any micro-batch)."""
-    latest = _latest_version(spark, stream)
-    if latest is None:
-        return stored.select("id", "version", "body")
-    return spark.read.parquet(latest).select("id", "version", "body")
+    """The index as the stream has made it: ``(id, version, body)``, vector inside the body.
+
+    Resolves the stored index (or the newest compacted base) and the candidates
+    of every later micro-batch per id with one aggregate that combines map-side.
+    """
+    return _resolved(spark, stream, stored).select("id", "version", "body")
+
+
+def compact(spark: SparkSession, stream: IndexStream, stored: DataFrame) -> None:
+    """Fold all written micro-batches into a new base snapshot, written to a new folder.
+
+    The base keeps each row's ranking (stored row or feed event, event time and
+    id), so later reads resolve exactly as before and skip the folded batches.
+    """
+    if not _exists(spark, stream.deltas):
+        return
+    last = spark.read.parquet(stream.deltas).agg(F.max("batch")).first()[0]
+    _resolved(spark, stream, stored).write.parquet(f"{stream.root}/base-{int(last)}")
 
 
 def ignored_deletes(spark: SparkSession, stream: IndexStream) -> int:
-    try:
-        return int(spark.read.parquet(f"{stream.root}/metrics").agg(F.sum("ignored_deletes")).first()[0] or 0)
-    except Exception:
+    path = f"{stream.root}/metrics"
+    if not _exists(spark, path):
         return 0
+    return int(spark.read.parquet(path).agg(F.sum("ignored_deletes")).first()[0] or 0)
