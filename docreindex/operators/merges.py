@@ -49,10 +49,6 @@ def _run_time(now: dt.datetime | None) -> Column:
     return F.lit(now or dt.datetime.now(dt.timezone.utc))
 
 
-def _shape(body: Column, source: DataType, target: StructType) -> Column:
-    return conform(body, source, target)
-
-
 def apply_versioned(stored: DataFrame, labelled: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Next snapshot: each indexed action replaces its id whole; other stored rows stay.
 
@@ -63,10 +59,10 @@ def apply_versioned(stored: DataFrame, labelled: DataFrame, now: dt.datetime | N
     body_in: StructType = labelled.schema["body"].dataType
     target = snapshot_body_type(stored, body_in)
     winners = labelled.filter(F.col("outcome") == INDEXED).select(
-        "id", "version", _shape(F.col("body"), body_in, target).alias("body"),
+        "id", "version", conform(F.col("body"), body_in, target).alias("body"),
         _run_time(now).alias("indexed_at"))
     kept = stored.join(winners.select("id"), "id", "left_anti").select(
-        "id", "version", _shape(F.col("body"), stored.schema["body"].dataType, target).alias("body"),
+        "id", "version", conform(F.col("body"), stored.schema["body"].dataType, target).alias("body"),
         "indexed_at")
     return kept.unionByName(winners)
 
