@@ -35,3 +35,24 @@ def encode_requests(spark: SparkSession, table_dir: str) -> DataFrame:
 
 ASSIGN_BATCHES_SQL = """SELECT _id, bucket, (row_number() OVER (PARTITION BY bucket ORDER BY _id) - 1) // 100 AS batch
 FROM (SELECT _id, CASE WHEN accountId IS NULL THEN -1 ELSE ((accountId % 4) + 4) % 4 END AS bucket FROM accounts)"""
+
+
+def request_body_sizes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Size in bytes of each model request body, to check batches against the endpoint's limit."""
+    return encode_requests(spark, table_dir).select(
+        "bucket", "batch", F.size("ids").alias("requests"), F.octet_length("body").cast("bigint").alias("body_bytes"))
+
+
+BULK_MAX_ENTRIES = 1000
+BULK_MAX_BYTES = 5 * 1024 * 1024
+
+
+def bulk_call_plan(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How each task would cut its index actions into bulk calls of at most 1,000 entries and 5 MB."""
+    from docreindex.operators import documents
+
+    df = common.accounts(spark, table_dir)
+    actions = df.select("_id", F.col("accountId").alias("id"), "version",
+                        json_text(documents.indexed_body(df)).alias("source"))
+    planned = batches.plan_bulk_calls(actions, BULK_MAX_ENTRIES, BULK_MAX_BYTES)
+    return planned.select("_id", "id", "part", "call", "bytes")

@@ -9,8 +9,10 @@ batch — at most ``size`` rows — into ``{"resumes": [...]}``.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from docreindex.operators.sequences import number_within
 
@@ -38,3 +40,36 @@ def encode_requests(batched: DataFrame, payload_json: str, request_id: str, orde
     grouped = batched.filter(F.col(payload_json).isNotNull()).groupBy("bucket", "batch").agg(members.alias("m"))
     body = F.concat(F.lit('{"resumes":['), F.array_join(F.transform("m", lambda x: x["p"]), ","), F.lit("]}"))
     return grouped.select("bucket", "batch", F.transform("m", lambda x: x["id"]).alias("ids"), body.alias("body"))
+
+
+def plan_bulk_calls(actions: DataFrame, max_entries: int = 1000, max_bytes: int = 5 * 1024 * 1024,
+                    source_col: str = "source", order: str = "_id") -> DataFrame:
+    """Cut each partition's actions, in ``order``, into bulk calls within entry and byte limits.
+
+    Greedy, as a bulk writer fills its buffer: an action starts a new call when
+    the current one already holds ``max_entries`` actions or the action's bytes
+    would take it over ``max_bytes`` (a single larger action gets a call of its
+    own).  Adds ``part`` (the task), ``call`` (its sequence within the task) and
+    ``bytes``; no shuffle is added beyond the sort within partitions.
+    """
+    if max_entries < 1 or max_bytes < 1:
+        raise ValueError("bulk limits must be positive")
+    sized = actions.withColumn("bytes", F.octet_length(source_col).cast("long")) \
+        .withColumn("part", F.spark_partition_id()).sortWithinPartitions(order)
+    schema = StructType(list(sized.schema.fields) + [StructField("call", IntegerType(), False)])
+
+    def cut(batches):
+        call, entries, used = 0, 0, 0
+        for rb in batches:
+            sizes = rb.column(rb.schema.get_field_index("bytes")).to_pylist()
+            calls = []
+            for b in sizes:
+                b = b or 0
+                if entries and (entries >= max_entries or used + b > max_bytes):
+                    call, entries, used = call + 1, 0, 0
+                calls.append(call)
+                entries, used = entries + 1, used + b
+            yield pa.RecordBatch.from_arrays(rb.columns + [pa.array(calls, type=pa.int32())],
+                                             names=[f.name for f in schema.fields])
+
+    return sized.mapInArrow(cut, schema)
