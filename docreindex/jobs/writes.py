@@ -137,7 +137,8 @@ def reindex_upsert_with_embedding(spark: SparkSession, table_dir: str) -> DataFr
     encoder = lambda: PayloadShapeEncoder(STRUCTURED_SHAPE, account_divisible_by(97, null_fails=False))
     result = _upsert(spark, table_dir, encoder, 1)
     return (result.winners.select("id", "embed_error")
-            .join(result.snapshot.select("id", "version", F.col("body")[merges.VECTOR].alias("vector")), "id"))
+            .join(result.snapshot.select("id", "version", F.col("body")[merges.VECTOR].alias("vector")), "id")
+            .select("id", "version", "embed_error", "vector"))
 
 
 def _embeddable(spark: SparkSession, table_dir: str, shape) -> DataFrame:
