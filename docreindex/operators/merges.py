@@ -126,7 +126,7 @@ def merge_upsert(stored: DataFrame, actions: DataFrame, order: str = "_id",
 
     Non-null incoming fields replace stored ones, structs merge field by field,
     arrays replace whole and null fields keep the stored value; the version
-    becomes the incoming one even when lower.  Rows with a null id are left out
+    becomes the incoming one even when lower (or null).  Rows with a null id are left out
     (see :func:`upsert_rejects`).  Returns the next snapshot, lazily.
     """
     incoming = upsert_winners(actions, order)
@@ -138,7 +138,7 @@ def merge_upsert(stored: DataFrame, actions: DataFrame, order: str = "_id",
     joined = incoming.alias("n").join(stored.alias("s"), F.col("n.id") == F.col("s.id"), "full_outer")
     return joined.select(
         F.coalesce(F.col("n.id"), F.col("s.id")).alias("id"),
-        F.coalesce(F.col("n.version"), F.col("s.version")).alias("version"),
+        F.when(F.col("n.id").isNull(), F.col("s.version")).otherwise(F.col("n.version")).alias("version"),
         F.when(F.col("n.id").isNull(), old_body).when(F.col("s.id").isNull(), new_body)
         .otherwise(merged).alias("body"),
         F.when(F.col("n.id").isNull(), F.col("s.indexed_at")).otherwise(_run_time(now)).alias("indexed_at"),

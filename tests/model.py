@@ -178,8 +178,7 @@ def merge_upsert(snap: dict, actions: list[dict], vectors: dict | None = None) -
         vec = (vectors or {}).get(i)
         if i in snap:
             v, b, old_vec = snap[i]
-            version = a["version"] if a["version"] is not None else v
-            nxt[i] = (version, merge_fields(a["body"], b), vec if vec is not None else old_vec)
+            nxt[i] = (a["version"], merge_fields(a["body"], b), vec if vec is not None else old_vec)
         else:
             nxt[i] = (a["version"], a["body"], vec)
     return nxt

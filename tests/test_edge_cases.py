@@ -125,12 +125,12 @@ def test_strict_write_raises_before_writing(spark):
 
 
 def test_upsert_merges_fields_and_accepts_older_versions(spark):
-    stored = _stored(spark, [(2, 4, (1, 2, [0.5]), None), (3, 4, (1, 2, None), None)])
+    stored = _stored(spark, [(2, 4, (1, 2, [0.5]), None), (3, 4, (1, 2, None), None), (6, 4, (1, 2, None), None)])
     actions = _actions(spark, [("x", 2, 5, (9, None)), ("y", 3, 3, (None, 7)), ("z", 1, 1, (0, 0)),
-                               ("w", None, 1, (0, 0))])
+                               ("w", None, 1, (0, 0)), ("v", 6, None, (None, None))])
     snap = {r["id"]: (r["version"], r["body"]["a"], r["body"]["b"], r["body"]["resumeVector"])
             for r in merges.merge_upsert(stored, actions).collect()}
-    assert snap == {2: (5, 9, 2, [0.5]), 3: (3, 1, 7, None), 1: (1, 0, 0, None)}
+    assert snap == {2: (5, 9, 2, [0.5]), 3: (3, 1, 7, None), 1: (1, 0, 0, None), 6: (None, 1, 2, None)}
     assert merges.upsert_rejects(actions).count() == 1
 
 
