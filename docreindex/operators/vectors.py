@@ -128,10 +128,13 @@ def approx_neighbors(vectors: DataFrame, k: int = 5, cells: int | None = None, p
     """About each vector's ``k`` most similar others, searching only its ``probes`` nearest cells.
 
     Similarities are exact cosines of the listed pairs; recall depends on
-    ``probes`` relative to ``cells``.
+    ``probes`` relative to ``cells`` and on how clustered the vectors are.  By
+    default the number of cells grows with the data (at least 16, about one
+    block of ``block_rows`` per cell), so tiles stay small and the work grows
+    with ``n * probes * block_rows`` rather than with ``n`` squared.
     """
     n = vectors.count()
-    cells = cells or max(1, int(round(math.sqrt(n))))
+    cells = cells or max(16, math.ceil(n / block_rows))
     probes = min(probes, cells)
     model = cluster_vectors(vectors, cells, seed)
     centroids = np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
