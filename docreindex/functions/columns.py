@@ -8,8 +8,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def length_or_zero(array: Column) -> Column:
-    """Array size with a null array counted as 0 (``size(NULL)`` is null under ANSI)."""
-    return F.coalesce(F.size(array), F.lit(0))
+    """Array size with a null array counted as 0, whatever ``size(NULL)`` returns in the session."""
+    return F.when(array.isNull(), F.lit(0)).otherwise(F.size(array))
 
 
 def empty_if_null(array: Column, element_ddl: str) -> Column:
