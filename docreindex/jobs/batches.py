@@ -20,10 +20,12 @@ def _batched(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def assign_batches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Number each document's model batch (100 per batch, four id buckets, ordered by store id)."""
     return _batched(spark, table_dir).select("_id", "bucket", "batch")
 
 
 def encode_requests(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One model request body per batch: the batch's payloads in order under ``resumes``."""
     doc = F.col("esDocument")
     batched = _batched(spark, table_dir).select(
         "_id", "bucket", "batch", F.col("esDocument.accountId").alias("request_id"),

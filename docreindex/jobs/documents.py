@@ -16,26 +16,31 @@ def _doc():
 
 
 def drop_unindexed_fields(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each document body without the two fields the index must not store."""
     df = common.accounts(spark, table_dir)
     return documents.drop_unindexed_fields(df).select("_id", json_text(_doc()).alias("body"))
 
 
 def flatten_document(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Body fields lifted beside the version, as the strict write path sends them."""
     flat = documents.flatten_document(common.accounts(spark, table_dir))
     return flat.withColumn("allAttrs", json_text(F.col("allAttrs")))
 
 
 def index_actions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One external-versioned index action per document, keyed by the outer account id."""
     actions = documents.index_actions(common.accounts(spark, table_dir), common.INDEX_NAME)
     return actions.withColumn("_source", json_text(F.col("_source")))
 
 
 def upsert_envelope(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Upsert records of outer account id, version and indexed body."""
     envelope = documents.upsert_envelope(common.accounts(spark, table_dir))
     return envelope.withColumn("doc", json_text(F.col("doc")))
 
 
 def default_text_fields(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Summary and additional info with '' for missing values, as the payload sends them."""
     return common.accounts(spark, table_dir).select(
         "_id", payload.summary(_doc()).alias("summary"), payload.additional_info(_doc()).alias("additionalInfo"))
 
@@ -46,34 +51,41 @@ def _entries(spark: SparkSession, table_dir: str, listed) -> DataFrame:
 
 
 def normalize_skills(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Skills with label and months defaults, one row per entry."""
     return _entries(spark, table_dir, payload.skills(_doc())).select("_id", "pos", "e.label", "e.monthsOfExperience")
 
 
 def normalize_educations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Educations in the first payload shape, one row per entry."""
     return _entries(spark, table_dir, payload.educations(_doc())).select(
         "_id", "pos", "e.degreeName", "e.schoolName", "e.fieldOfStudy")
 
 
 def normalize_educations_structured(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Educations in the second payload shape, one row per entry."""
     return _entries(spark, table_dir, payload.educations_structured(_doc())).select(
         "_id", "pos", "e.degree", "e.field", "e.school")
 
 
 def occupation_names(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Occupation labels per document, a missing label kept as ''."""
     return _entries(spark, table_dir, payload.occupation_names(_doc())).select("_id", "pos", F.col("e").alias("name"))
 
 
 def certification_titles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Certification labels per document, a missing label kept as ''."""
     return _entries(spark, table_dir, payload.certification_titles(_doc())).select(
         "_id", "pos", F.col("e").alias("title"))
 
 
 def normalize_experiences(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Structured experiences in the second payload shape, one row per entry."""
     return _entries(spark, table_dir, payload.experiences_structured(_doc())).select(
         "_id", "pos", "e.title", "e.company", "e.description", "e.startDate", "e.endDate", "e.isCurrent")
 
 
 def align_experiences(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Work experiences rebuilt from the three parallel arrays, one row per entry."""
     return _entries(spark, table_dir, payload.experiences_aligned(_doc())).select(
         "_id", "pos", "e.jobDescription", "e.jobTitle", "e.company")
 
@@ -100,11 +112,13 @@ def experience_alignment_branches(spark: SparkSession, table_dir: str) -> DataFr
 
 
 def resume_payload(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The first variant's model payload of every document, as JSON."""
     return (common.accounts(spark, table_dir).filter(_doc().isNotNull())
             .select("_id", json_text(payload.resume_payload(_doc())).alias("payload")))
 
 
 def resume_payload_structured(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The second variant's model payload of every document, as JSON."""
     return (common.accounts(spark, table_dir).filter(_doc().isNotNull())
             .select("_id", json_text(payload.resume_payload_structured(_doc())).alias("payload")))
 

@@ -18,26 +18,32 @@ def _changes(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def latest_change_per_account(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The change an external-versioned index keeps for each account."""
     return feed.latest_change_per_account(_changes(spark, table_dir))
 
 
 def late_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Change events that arrived more than an hour after they happened."""
     return feed.late_changes(_changes(spark, table_dir))
 
 
 def version_regressions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Change events whose version is below the account's previous event."""
     return feed.version_regressions(_changes(spark, table_dir))
 
 
 def account_state_as_of(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each account's last change at or before the reference instant."""
     return feed.account_state_as_of(_changes(spark, table_dir), AS_OF)
 
 
 def hot_accounts_top(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten accounts with the most distinct change events."""
     return feed.hot_accounts_top(_changes(spark, table_dir), 10)
 
 
 def index_lag_behind_feed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Accounts whose feed version is ahead of the stored index."""
     return feed.index_lag(_changes(spark, table_dir), common.table(spark, table_dir, "index_docs"))
 
 

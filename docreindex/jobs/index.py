@@ -14,42 +14,52 @@ def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def stale_index_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stored documents older than their account's newest valid source version."""
     return index_checks.stale_index_documents(common.accounts(spark, table_dir), _stored(spark, table_dir))
 
 
 def index_orphans(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stored documents whose account is gone from the source."""
     return index_checks.index_orphans(common.accounts(spark, table_dir), _stored(spark, table_dir))
 
 
 def missing_from_index(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Source accounts with no stored document."""
     return index_checks.missing_from_index(common.accounts(spark, table_dir), _stored(spark, table_dir))
 
 
 def duplicate_account_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Accounts stored as more than one source document."""
     return index_checks.duplicate_account_documents(common.accounts(spark, table_dir))
 
 
 def account_id_mismatches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Documents whose outer and body account ids differ (the two write paths key on different ones)."""
     return index_checks.account_id_mismatches(common.accounts(spark, table_dir))
 
 
 def upsert_version_regressions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stored documents an upsert would overwrite with a lower version."""
     return index_checks.upsert_version_regressions(common.accounts(spark, table_dir), _stored(spark, table_dir))
 
 
 def embedding_backfill_candidates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stored documents whose vector is missing or unusable."""
     return index_checks.embedding_backfill_candidates(_stored(spark, table_dir))
 
 
 def document_quality_profile(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Null and empty counts per body field, sizing the defaults the payload fills in."""
     return index_checks.document_quality_profile(common.accounts(spark, table_dir))
 
 
 def skill_frequencies(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The twenty most common skills by accounts, ignoring case and surrounding spaces."""
     return index_checks.skill_frequencies(common.accounts(spark, table_dir), 20)
 
 
 def approx_distinct_accounts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Approximate distinct accounts per nested state and country."""
     docs = common.accounts(spark, table_dir).select(
         F.col("esDocument.state").alias("state"), F.col("esDocument.country").alias("country"), "accountId")
     return sketches.approx_distinct(docs, ["state", "country"], "accountId", 0.01) \
@@ -57,6 +67,7 @@ def approx_distinct_accounts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def approx_summary_length_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of summary lengths."""
     lengths = common.accounts(spark, table_dir).select(F.char_length("esDocument.summary").alias("n")) \
         .filter(F.col("n").isNotNull())
     return sketches.approx_quantiles(lengths, "n", [0.5, 0.9, 0.99]).withColumnRenamed("estimate", "length_est")

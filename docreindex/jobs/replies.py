@@ -29,6 +29,7 @@ def decode_responses(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def encoder_reply_health(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Model replies per status and kind (usable, malformed, short, long, error)."""
     return replies.reply_health(_encoder_replies(spark, table_dir))
 
 
@@ -40,18 +41,22 @@ def attach_vector(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def bulk_reply_outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One outcome per item of every bulk reply."""
     return replies.bulk_items(_bulk(spark, table_dir)).select("call_id", "pos", "id", "status", "outcome")
 
 
 def bulk_outcome_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Indexed, conflicting and failed bulk items per index and UTC day."""
     return replies.bulk_outcome_totals(_bulk(spark, table_dir))
 
 
 def bulk_retry_candidates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Ids whose last bulk attempt failed with a retryable status."""
     return replies.bulk_retry_candidates(_bulk(spark, table_dir))
 
 
 def indexed_versions_from_bulk(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The version each id should hold according to its successful bulk items."""
     return replies.indexed_versions_from_bulk(_bulk(spark, table_dir))
 
 

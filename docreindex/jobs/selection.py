@@ -17,36 +17,44 @@ def _ids(df: DataFrame) -> DataFrame:
 
 
 def filter_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Documents in the listed nested lifecycle states."""
     return _ids(filters.filter_state(common.accounts(spark, table_dir), "PUBLISHED,SEARCHABLE"))
 
 
 def filter_country(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Documents in the listed nested countries (US or CA)."""
     return _ids(filters.filter_country(common.accounts(spark, table_dir), "US,CA"))
 
 
 def filter_rest_of_world(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Documents outside the home country (the list holds ROW)."""
     return _ids(filters.filter_country(common.accounts(spark, table_dir), "ROW,US"))
 
 
 def filter_active_from(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Documents active at or after the standard lower bound on either date."""
     return _ids(filters.filter_active_from(common.accounts(spark, table_dir), common.STANDARD_FROM_MS))
 
 
 def filter_active_to(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Documents active before the standard upper bound on either date."""
     return _ids(filters.filter_active_to(common.accounts(spark, table_dir), common.STANDARD_TO_MS))
 
 
 def filter_active_window(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Documents passing both standard bounds, each possibly by a different date."""
     return _ids(filters.filter_active_window(common.accounts(spark, table_dir),
                                              common.STANDARD_FROM_MS, common.STANDARD_TO_MS))
 
 
 def filter_flat_state_country(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The second entry point's selection on the flat state and country."""
     return _ids(filters.filter_flat_state_country(common.accounts(spark, table_dir),
                                                   common.FLAT_STATES, common.FLAT_COUNTRIES))
 
 
 def filter_modified_between(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The second entry point's selection on the flat modification time."""
     return _ids(filters.filter_modified_between(common.accounts(spark, table_dir),
                                                 common.FLAT_FROM, common.FLAT_TO))
 

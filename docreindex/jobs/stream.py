@@ -36,6 +36,7 @@ def change_feed_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def changes_per_hour_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct change events per UTC hour and operation, as a streaming aggregate."""
     root = new_table_path(spark, "changes-per-hour")
     feed.changes_per_hour(feed.read_feed(spark, _feed_path(table_dir)), f"{root}/result", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/result").select("window_start", "op", "changes")

@@ -48,14 +48,17 @@ def _labelled(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def classify_outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's versioned write outcome against the stored index, with its reason."""
     return _labelled(spark, table_dir).select("_id", "id", "version", "outcome", "reason")
 
 
 def outcome_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Totals of a versioned write of every document."""
     return outcomes.outcome_counts(_labelled(spark, table_dir))
 
 
 def rejected_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Documents a versioned write of every document would reject, with the reason."""
     return outcomes.rejected_documents(_labelled(spark, table_dir)).select(
         "_id", "id", "version", "outcome", "reason")
 
@@ -129,6 +132,7 @@ def _upsert(spark: SparkSession, table_dir: str, encoder_factory=None, model_bat
 
 
 def reindex_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The second entry point's upsert reindex; the next index snapshot."""
     return merges.snapshot_view(_upsert(spark, table_dir).snapshot)
 
 
