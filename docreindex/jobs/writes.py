@@ -119,8 +119,8 @@ def reindex_with_embedding(spark: SparkSession, table_dir: str) -> DataFrame:
                            common.standard_selection(), mode="default", index_mode=plans.WITH_EMBEDDING,
                            encoder_factory=lambda: PayloadShapeEncoder(FULL_SHAPE), model_batch_size=100)
     _report(result)
-    return result.outcomes.select("_id", "id", "version", "outcome",
-                                  F.col("body")[merges.VECTOR].alias("vector"))
+    vectors = result.actions.select("_id", F.col("body")[merges.VECTOR].alias("vector"))
+    return result.outcomes.join(vectors, "_id").select("_id", "id", "version", "outcome", "vector")
 
 
 def _upsert(spark: SparkSession, table_dir: str, encoder_factory=None, model_batch_size: int = 1):

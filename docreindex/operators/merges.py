@@ -49,16 +49,16 @@ def _run_time(now: dt.datetime | None) -> Column:
     return F.lit(now or dt.datetime.now(dt.timezone.utc))
 
 
-def apply_versioned(stored: DataFrame, labelled: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Next snapshot: each indexed action replaces its id whole; other stored rows stay.
+def apply_versioned(stored: DataFrame, indexed: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Next snapshot: each indexed action (with its body) replaces its id whole; other stored rows stay.
 
-    ``labelled`` is the output of :func:`classify_outcomes`.  At most one action
-    per id is indexed, so the result has one row per id.  Applying the same
-    actions again indexes nothing and changes nothing.
+    ``indexed`` holds at most one action per id (the outcome rule guarantees
+    it), so the result has one row per id.  Applying the same actions again
+    indexes nothing and changes nothing.
     """
-    body_in: StructType = labelled.schema["body"].dataType
+    body_in: StructType = indexed.schema["body"].dataType
     target = snapshot_body_type(stored, body_in)
-    winners = labelled.filter(F.col("outcome") == INDEXED).select(
+    winners = indexed.select(
         "id", "version", conform(F.col("body"), body_in, target).alias("body"),
         _run_time(now).alias("indexed_at"))
     kept = stored.join(winners.select("id"), "id", "left_anti").select(
@@ -67,14 +67,30 @@ def apply_versioned(stored: DataFrame, labelled: DataFrame, now: dt.datetime | N
     return kept.unionByName(winners)
 
 
+def classify_keys(actions: DataFrame, stored: DataFrame, order: str = "_id",
+                  scope: tuple[str, ...] = ()) -> DataFrame:
+    """Outcomes of ``actions`` computed on their keys only, so bodies never enter the shuffles."""
+    return classify_outcomes(actions.select(*scope, order, "id", "version"), stored.select("id", "version"),
+                             order, scope)
+
+
+def indexed_actions(actions: DataFrame, labelled: DataFrame, order: str = "_id",
+                    scope: tuple[str, ...] = ()) -> DataFrame:
+    """The actions (with bodies) whose outcome is ``indexed``; ``order`` must be unique per action."""
+    keys = labelled.filter(F.col("outcome") == INDEXED).select(*scope, order)
+    return actions.join(keys, [*scope, order], "left_semi")
+
+
 def merge_versioned(stored: DataFrame, actions: DataFrame, order: str = "_id",
                     now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Classify ``actions`` against ``stored`` and build the next snapshot.
 
-    Returns ``(labelled actions, next snapshot)``, both lazy.
+    Returns ``(labelled action keys, next snapshot)``, both lazy.  Only the keys
+    go through the classification; the bodies of indexed actions are brought
+    back with one semi-join.
     """
-    labelled = classify_outcomes(actions, stored.select("id", "version"), order)
-    return labelled, apply_versioned(stored, labelled, now)
+    labelled = classify_keys(actions, stored, order)
+    return labelled, apply_versioned(stored, indexed_actions(actions, labelled, order), now)
 
 
 def write_snapshot(snapshot: DataFrame, name: str = "index-snapshot") -> DataFrame:
@@ -92,12 +108,12 @@ def merge_strict(stored: DataFrame | None, actions: DataFrame, order: str = "_id
     """
     if stored is None:
         raise MissingTarget("strict writes need an existing target index")
-    labelled, seen = materialize_observed(classify_outcomes(actions, stored.select("id", "version"), order),
-                                          "strict-outcomes", {"rejected": F.count_if(F.col("outcome") != INDEXED)})
+    labelled, seen = materialize_observed(classify_keys(actions, stored, order), "strict-outcomes",
+                                          {"rejected": F.count_if(F.col("outcome") != INDEXED)})
     rejected = int(seen["rejected"])
     if rejected:
         raise StrictWriteAborted(rejected)
-    return labelled, write_snapshot(apply_versioned(stored, labelled, now), "index-strict")
+    return labelled, write_snapshot(apply_versioned(stored, actions, now), "index-strict")
 
 
 def _merge_fields(new: Column, old: Column, dtype: DataType) -> Column:

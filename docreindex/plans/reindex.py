@@ -42,11 +42,15 @@ class UnknownMode(ValueError):
 
 @dataclass
 class ReindexResult:
+    """What a run did: ``outcomes`` per action key, the written ``snapshot``, the
+    ``actions`` with their bodies (vectors included when embedded) and ``totals``."""
+
     mode: str
     selected: int
     outcomes: DataFrame | None = None
     snapshot: DataFrame | None = None
     totals: dict = field(default_factory=dict)
+    actions: DataFrame | None = None
 
 
 def check_mode(mode: str) -> str:
@@ -81,9 +85,11 @@ def reindex(accounts: DataFrame, stored: DataFrame | None, selection: filters.Se
     if mode == "dry":
         return ReindexResult(mode, sink_dry_run(selected))
     if mode == "fragile":
-        labelled, snapshot = merges.merge_strict(stored, fragile_actions(selected), now=now)
+        actions = fragile_actions(selected)
+        labelled, snapshot = merges.merge_strict(stored, actions, now=now)
         counts = outcomes.totals(labelled)
-        return ReindexResult(mode, counts["total"], outcomes=labelled, snapshot=snapshot, totals=counts)
+        return ReindexResult(mode, counts["total"], outcomes=labelled, snapshot=snapshot, totals=counts,
+                             actions=actions)
     if stored is None:
         raise merges.MissingTarget("a versioned reindex needs a stored index (possibly empty)")
     if index_mode == WITH_EMBEDDING:
@@ -92,12 +98,14 @@ def reindex(accounts: DataFrame, stored: DataFrame | None, selection: filters.Se
         shaped = selected.withColumn("payload", json_text(payload.resume_payload(F.col("esDocument"))))
         embedded = materialize(embed_strict(shaped, encoder_factory, model_batch_size), "embedded")
         selected = documents.attach_vector(embedded.drop("payload"), F.col("resumeVector")).drop("resumeVector")
-    labelled, counts = materialize_observed(
-        outcomes.classify_outcomes(versioned_actions(selected), stored.select("id", "version")), "outcomes",
-        outcomes.outcome_metrics())
-    snapshot = merges.write_snapshot(merges.apply_versioned(stored, labelled, now), "index-versioned")
+    actions = versioned_actions(selected)
+    labelled, counts = materialize_observed(merges.classify_keys(actions, stored), "outcomes",
+                                            outcomes.outcome_metrics())
+    snapshot = merges.write_snapshot(
+        merges.apply_versioned(stored, merges.indexed_actions(actions, labelled), now), "index-versioned")
     counts = {k: int(v) for k, v in counts.items()}
-    return ReindexResult(mode, counts["total"], outcomes=labelled, snapshot=snapshot, totals=counts)
+    return ReindexResult(mode, counts["total"], outcomes=labelled, snapshot=snapshot, totals=counts,
+                         actions=actions)
 
 
 def resume_reindex(accounts: DataFrame, written: DataFrame, selection: filters.Selection,
