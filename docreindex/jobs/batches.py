@@ -15,8 +15,8 @@ BUCKETS = 4
 
 
 def _batched(spark: SparkSession, table_dir: str) -> DataFrame:
-    return batches.assign_batches(common.accounts(spark, table_dir), MODEL_BATCH,
-                                  batches.account_bucket(BUCKETS), ["_id"])
+    keys = common.accounts(spark, table_dir).select("_id", "accountId")
+    return batches.assign_batches(keys, MODEL_BATCH, batches.account_bucket(BUCKETS), ["_id"])
 
 
 def assign_batches(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -27,18 +27,13 @@ def assign_batches(spark: SparkSession, table_dir: str) -> DataFrame:
 def encode_requests(spark: SparkSession, table_dir: str) -> DataFrame:
     """One model request body per batch: the batch's payloads in order under ``resumes``."""
     doc = F.col("esDocument")
-    batched = _batched(spark, table_dir).select(
-        "_id", "bucket", "batch", F.col("esDocument.accountId").alias("request_id"),
+    payloads = common.accounts(spark, table_dir).select(
+        "_id", F.col("esDocument.accountId").alias("request_id"),
         F.when(doc.isNotNull(), json_text(payload.resume_payload(doc))).alias("payload"))
+    batched = _batched(spark, table_dir).select("_id", "bucket", "batch").join(payloads, "_id")
     return batches.encode_requests(batched, "payload", "request_id", "_id")
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
-
-ASSIGN_BATCHES_SQL = """SELECT _id, bucket, (row_number() OVER (PARTITION BY bucket ORDER BY _id) - 1) // 100 AS batch
-FROM (SELECT _id, CASE WHEN accountId IS NULL THEN -1 ELSE ((accountId % 4) + 4) % 4 END AS bucket FROM accounts)"""
-
-
 def request_body_sizes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Size in bytes of each model request body, to check batches against the endpoint's limit."""
     return encode_requests(spark, table_dir).select(

@@ -3,7 +3,8 @@
 A window partitioned by the key alone sends every row of a key to one task;
 with one account carrying a large share of the rows that task becomes the
 whole job.  Here rows are range-partitioned by ``(key, order)`` instead, so a
-hot key is spread over many consecutive partitions.  Windows then run per
+hot key is spread over many consecutive partitions, and the partition index
+is written with the rows.  Windows then run per
 ``(key, partition)``, and the few facts that cross a partition boundary (the
 last row of a key in the previous partition, the latest burst start so far,
 row counts before a partition) come from a per-partition summary whose size
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docreindex.session import materialize
+
 PART = "_part"
 
 
@@ -30,9 +33,18 @@ def _join_on(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
     return left.join(r, cond, "left").drop(*["_r_" + c for c in cols])
 
 
-def range_sorted(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Range-partition by key then order and tag each row with its partition index."""
-    return df.repartitionByRange(*_cols(keys), *_cols(order)).withColumn(PART, F.spark_partition_id())
+def range_sorted(df: DataFrame, keys: list[str], order: list[str], partitions: int | None = None) -> DataFrame:
+    """Range-partition by key then order, tag each row with its partition index, and write it once.
+
+    The partition index is a physical fact of one execution: range bounds come
+    from sampling, and a re-evaluated shuffle may sample rows in another order.
+    Writing the tagged rows makes every later consumer (windows, summaries,
+    joins) see the same index, and survives lost executors.  Pass narrow frames
+    (keys, order and the few values needed).
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(n, *_cols(keys), *_cols(order)).withColumn(PART, F.spark_partition_id())
+    return materialize(tagged, "ranged")
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
