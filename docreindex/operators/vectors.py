@@ -51,24 +51,24 @@ def _top_k(k: int):
 
     def score(queries: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or data.empty:
-            return pd.DataFrame({"id": [], "neighbor_id": [], "similarity": []})
-        q, d = _matrix(queries["vector"]), _matrix(data["vector"])
-        qid, did = queries["id"].to_numpy(), data["id"].to_numpy()
-        sims = q @ d.T
+            return pd.DataFrame({"id": np.array([], dtype=np.int64), "neighbor_id": np.array([], dtype=np.int64),
+                                 "similarity": np.array([], dtype=np.float64)})
+        qid = queries["id"].to_numpy()
+        order = np.argsort(data["id"].to_numpy(), kind="stable")
+        did = data["id"].to_numpy()[order]
+        sims = _matrix(queries["vector"]) @ _matrix(data["vector"].iloc[order]).T
         sims[qid[:, None] == did[None, :]] = -np.inf
         take = min(k, len(did))
-        out_q, out_d, out_s = [], [], []
-        order_ids = np.argsort(did, kind="stable")
-        for row in range(len(qid)):
-            s = sims[row][order_ids]
-            best = np.argsort(-s, kind="stable")[:take]
-            for j in best:
-                if np.isfinite(s[j]):
-                    out_q.append(qid[row])
-                    out_d.append(did[order_ids][j])
-                    out_s.append(float(s[j]))
-        return pd.DataFrame({"id": np.array(out_q, dtype=np.int64), "neighbor_id": np.array(out_d, dtype=np.int64),
-                             "similarity": np.array(out_s, dtype=np.float64)})
+        # the take-th largest value per row; keep everything above it and, among
+        # values equal to it, the first ones in id order
+        kth = -np.partition(-sims, take - 1, axis=1)[:, take - 1]
+        above = sims > kth[:, None]
+        tied = sims == kth[:, None]
+        room = take - above.sum(axis=1)
+        chosen = (above | (tied & (np.cumsum(tied, axis=1) <= room[:, None]))) & np.isfinite(sims)
+        rows, cols = np.nonzero(chosen)
+        return pd.DataFrame({"id": qid[rows].astype(np.int64), "neighbor_id": did[cols].astype(np.int64),
+                             "similarity": sims[rows, cols].astype(np.float64)})
 
     return score
 
@@ -96,13 +96,14 @@ def exact_neighbors(vectors: DataFrame, k: int = 5, block_rows: int = 4096) -> D
     return _rank(candidates, k)
 
 
-def cluster_vectors(vectors: DataFrame, cells: int, seed: int = 7, max_iter: int = 30):
+def cluster_vectors(vectors: DataFrame, cells: int, seed: int = 7, max_iter: int = 20,
+                    init_mode: str = "k-means||"):
     """Fit k-means cells on unit-length vectors; returns the fitted model."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     unit = vectors.select("id", array_to_vector(_unit(F.col("vector"))).alias("features"))
-    return KMeans(k=cells, seed=seed, maxIter=max_iter, featuresCol="features").fit(unit)
+    return KMeans(k=cells, seed=seed, maxIter=max_iter, initMode=init_mode, featuresCol="features").fit(unit)
 
 
 def _unit(vector: Column) -> Column:
@@ -136,7 +137,8 @@ def approx_neighbors(vectors: DataFrame, k: int = 5, cells: int | None = None, p
     n = vectors.count()
     cells = cells or max(16, math.ceil(n / block_rows))
     probes = min(probes, cells)
-    model = cluster_vectors(vectors, cells, seed)
+    # search cells only route queries, so a rough partition is enough
+    model = cluster_vectors(vectors, cells, seed, max_iter=8, init_mode="random")
     centroids = np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
     schema = "id long, vector array<double>, home int, probed array<int>"
     placed = vectors.mapInPandas(_nearest_cells(centroids, probes), schema)
