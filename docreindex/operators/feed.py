@@ -68,6 +68,7 @@ def hot_accounts_top(changes: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` accounts with the most events, ties to the smaller id, ranked from 1."""
     counts = distinct_changes(changes).groupBy(KEY).agg(F.count(F.lit(1)).alias("changes"))
     top = counts.orderBy(F.desc("changes"), F.asc(KEY)).limit(k)
+    # the ranking window sees only the k rows left after the top-k
     return top.select(F.row_number().over(Window.orderBy(F.desc("changes"), F.asc(KEY))).alias("rank"),
                       KEY, "changes")
 

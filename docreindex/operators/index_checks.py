@@ -110,5 +110,6 @@ def skill_frequencies(accounts: DataFrame, top: int = 20) -> DataFrame:
         .filter(F.col("label").isNotNull() & (F.col("label") != ""))
     counts = labels.distinct().groupBy("label").agg(F.count(F.lit(1)).alias("accounts"))
     ranked = counts.orderBy(F.desc("accounts"), F.asc("label")).limit(top)
+    # the ranking window sees only the ``top`` rows left after the top-k
     return ranked.select(F.row_number().over(Window.orderBy(F.desc("accounts"), F.asc("label"))).alias("rank"),
                          "label", "accounts")

@@ -125,17 +125,19 @@ def _nearest_cells(centroids: np.ndarray, probes: int):
 
 
 def approx_neighbors(vectors: DataFrame, k: int = 5, cells: int | None = None, probes: int = 8,
-                     block_rows: int = 4096, seed: int = 7) -> DataFrame:
+                     block_rows: int = 4096, seed: int = 7, max_cells: int = 4096) -> DataFrame:
     """About each vector's ``k`` most similar others, searching only its ``probes`` nearest cells.
 
     Similarities are exact cosines of the listed pairs; recall depends on
     ``probes`` relative to ``cells`` and on how clustered the vectors are.  By
     default the number of cells grows with the data (at least 16, about one
-    block of ``block_rows`` per cell), so tiles stay small and the work grows
-    with ``n * probes * block_rows`` rather than with ``n`` squared.
+    block of ``block_rows`` per cell, at most ``max_cells``), so tiles stay
+    small and the work grows with ``n * probes * block_rows`` rather than with
+    ``n`` squared.  The cap bounds what every task receives (the centroids) and
+    the broadcast per-cell table; beyond it, large cells are split into tiles.
     """
     n = vectors.count()
-    cells = cells or max(16, math.ceil(n / block_rows))
+    cells = min(cells or max(16, math.ceil(n / block_rows)), max_cells)
     probes = min(probes, cells)
     # search cells only route queries, so a rough partition is enough
     model = cluster_vectors(vectors, cells, seed, max_iter=8, init_mode="random")
@@ -150,7 +152,7 @@ def approx_neighbors(vectors: DataFrame, k: int = 5, cells: int | None = None, p
              .join(queries.groupBy("cell").agg(F.count(F.lit(1)).alias("nq")), "cell", "full_outer")
              .select("cell", F.greatest(F.lit(1), F.ceil(F.coalesce("nd", F.lit(0)) / block_rows)).cast("int").alias("sd"),
                      F.greatest(F.lit(1), F.ceil(F.coalesce("nq", F.lit(0)) / block_rows)).cast("int").alias("sq")))
-    # one row per cell (bounded by the ``cells`` parameter), so it is broadcast
+    # one row per cell, at most ``max_cells`` rows, so it is broadcast
     sizes = F.broadcast(sizes)
     q_tiles = (queries.join(sizes, "cell").withColumn("qb", _block("id", F.col("sq")))
                .withColumn("db", F.explode(F.sequence(F.lit(0), F.col("sd") - 1))).select("cell", "qb", "db", "id", "vector"))
