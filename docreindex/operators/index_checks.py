@@ -21,7 +21,8 @@ def stale_index_documents(accounts: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def index_orphans(accounts: DataFrame, stored: DataFrame) -> DataFrame:
-    live = accounts.filter(F.col("accountId").isNotNull()).select(F.col("accountId").alias("id"))
+    # distinct ids first (combined map-side), so a heavily repeated account is one row in the join
+    live = accounts.filter(F.col("accountId").isNotNull()).select(F.col("accountId").alias("id")).distinct()
     return stored.join(live, "id", "left_anti").select("id", "version", "indexed_at")
 
 
