@@ -79,3 +79,8 @@ INDEXED_VERSIONS_FROM_BULK_SQL = f"""WITH ok AS (SELECT call_id, sent_at, it._id
 top AS (SELECT id, max(version) AS version, count(DISTINCT call_id) AS calls FROM ok GROUP BY id)
 SELECT t.id, t.version, max(o.sent_at) AS last_sent_at, t.calls
 FROM top t JOIN ok o ON o.id = t.id AND o.version = t.version GROUP BY t.id, t.version, t.calls"""
+
+
+def embedding_retry_candidates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Accounts whose latest model call failed with a retryable status (429, 500, 503)."""
+    return replies.embedding_retry_candidates(_encoder_replies(spark, table_dir))

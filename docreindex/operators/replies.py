@@ -107,3 +107,18 @@ def indexed_versions_from_bulk(replies: DataFrame) -> DataFrame:
     return ok.groupBy("id").agg(F.max(F.struct("version", "sent_at")).alias("w"),
                                 F.count_distinct("call_id").alias("calls")) \
         .select("id", "w.version", F.col("w.sent_at").alias("last_sent_at"), "calls")
+
+
+def embedding_retry_candidates(replies: DataFrame) -> DataFrame:
+    """Accounts whose latest model call failed with a retryable status, to embed again.
+
+    Calls are ordered by ``received_at`` then ``reply_id``; an account asked
+    for twice in one call counts as one attempt of that call.
+    """
+    asked = replies.select("reply_id", "status", "received_at", F.explode("request_ids").alias("accountId")) \
+        .filter(F.col("accountId").isNotNull()).dropDuplicates(["reply_id", "accountId"])
+    last = F.max(F.struct("received_at", "reply_id", "status"))
+    per_account = asked.groupBy("accountId").agg(last.alias("last"), F.count(F.lit(1)).alias("attempts"))
+    return per_account.filter(F.col("last.status").isin(*RETRYABLE)).select(
+        "accountId", F.col("last.status").alias("last_status"), F.col("last.received_at").alias("last_received_at"),
+        "attempts")

@@ -9,6 +9,7 @@ import pytest
 
 from docreindex.jobs import batches, export, feed
 from tests import model
+from tests.compare import normalize
 from tests.test_jobs_brute_force import _valid_export_lines
 
 
@@ -67,3 +68,19 @@ def test_export_newer_than_source(spark, table_dir):
     got = {r["accountId"]: (r["export_version"], r["source_version"])
            for r in export.export_newer_than_source(spark, table_dir).collect()}
     assert got == expected
+
+
+def test_embedding_retry_candidates(spark, table_dir):
+    from docreindex.jobs import replies
+
+    latest, attempts = {}, Counter()
+    for reply in model.rows(table_dir, "encoder_replies"):
+        for account in set(a for a in reply["request_ids"] if a is not None):
+            attempts[account] += 1
+            key = (reply["received_at"], reply["reply_id"])
+            if account not in latest or key > latest[account][0]:
+                latest[account] = (key, reply["status"])
+    expected = {a: (s, k[0], attempts[a]) for a, (k, s) in latest.items() if s in (429, 500, 503)}
+    got = {r["accountId"]: (r["last_status"], normalize(r["last_received_at"]), r["attempts"])
+           for r in replies.embedding_retry_candidates(spark, table_dir).collect()}
+    assert got == {a: (s, normalize(t), n) for a, (s, t, n) in expected.items()}
