@@ -29,7 +29,7 @@ PAIRS = _pairs()
 
 
 def test_pairs_found():
-    assert len(PAIRS) >= 40
+    assert len(PAIRS) >= 50
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)

@@ -50,4 +50,5 @@ def test_ordered_feed_work_has_no_global_window(spark, sf001):
     plan = _plan(feed.version_regressions(spark, sf001))
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
     assert windows and all(spec.strip() for spec in windows)
-    assert "rangepartitioning(accountId" in plan
+    # windows run per (account, range partition) over the written, range-tagged rows
+    assert all("_part" in spec and "accountId" in spec for spec in windows)
