@@ -24,6 +24,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,23 +36,25 @@ from docreindex.schema import UNINDEXED_FIELDS
 log = logging.getLogger("docreindex")
 
 
-def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change feed stored as Parquet at ``path`` (a folder, or one file), as a stream."""
-    schema = spark.read.parquet(path).schema
+def read_feed(spark: SparkSession, folder: str, name_glob: str | None = None,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change feed stored as Parquet files in ``folder`` (optionally only names matching ``name_glob``)."""
+    pattern = f"{folder.rstrip('/')}/{name_glob}" if name_glob else folder
+    schema = spark.read.parquet(pattern).schema
     reader = spark.readStream.schema(schema)
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not _is_dir(spark, path):
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -100,8 +103,8 @@ class IndexStream:
     """Folders of a stream that keeps an index current.
 
     ``deltas/batch=N`` holds the candidates of micro-batch N, ``metrics/batch=N``
-    its counters, ``base`` an optional compacted snapshot that replaces the
-    stored index and the deltas folded into it.
+    its counters, ``bases/n=N`` compacted snapshots that replace the stored
+    index and the deltas up to batch N.
     """
 
     root: str
@@ -114,6 +117,10 @@ class IndexStream:
     def deltas(self) -> str:
         return f"{self.root}/deltas"
 
+    @property
+    def bases(self) -> str:
+        return f"{self.root}/bases"
+
     def delta_path(self, batch_id: int) -> str:
         return f"{self.deltas}/batch={batch_id}"
 
@@ -121,12 +128,6 @@ class IndexStream:
         return f"{self.root}/metrics/batch={batch_id}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _ranked_rows(rows: DataFrame, body_type: StructType, from_store: bool) -> DataFrame:
     """Rows with their ranking columns (kept when present, as in a compacted base)."""
     flag = F.col(FROM_STORE) if FROM_STORE in rows.columns else F.lit(from_store)
@@ -176,27 +177,16 @@ def apply_changes_to_index(feed: DataFrame, stored: DataFrame, stream: IndexStre
     _run(unique.writeStream.foreachBatch(write), stream.checkpoint)
 
 
-def _latest_base(spark: SparkSession, stream: IndexStream) -> tuple[str | None, int]:
-    """The newest compacted base and the last micro-batch folded into it (-1 without one)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(stream.root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best, folded = None, -1
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("base-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name[len("base-"):])
-            if n > folded:
-                best, folded = status.getPath().toString(), n
-    return best, folded
-
-
 def _resolved(spark: SparkSession, stream: IndexStream, stored: DataFrame) -> DataFrame:
-    base_path, folded = _latest_base(spark, stream)
-    base = spark.read.parquet(base_path) if base_path else stored
-    deltas = None
-    if _exists(spark, stream.deltas):
-        deltas = spark.read.parquet(stream.deltas).filter(F.col("batch") > folded).drop("batch")
+    bases = _read_or_none(spark, stream.bases)
+    folded = -1
+    base = stored
+    if bases is not None:
+        folded = bases.agg(F.max("n")).first()[0]
+        base = bases.filter(F.col("n") == folded).drop("n")
+    deltas = _read_or_none(spark, stream.deltas)
+    if deltas is not None:
+        deltas = deltas.filter(F.col("batch") > folded).drop("batch")
     body_type = snapshot_body_type(stored, deltas.schema["body"].dataType if deltas is not None
                                    else StructType([]))
     rows = _ranked_rows(base, body_type, True)
@@ -218,19 +208,19 @@ def current_snapshot(spark: SparkSession, stream: IndexStream, stored: DataFrame
 
 
 def compact(spark: SparkSession, stream: IndexStream, stored: DataFrame) -> None:
-    """Fold all written micro-batches into a new base snapshot, written to a new folder.
+    """Fold all written micro-batches into a new base snapshot (``bases/n=<last batch>``).
 
     The base keeps each row's ranking (stored row or feed event, event time and
     id), so later reads resolve exactly as before and skip the folded batches.
     """
-    if not _exists(spark, stream.deltas):
+    deltas = _read_or_none(spark, stream.deltas)
+    if deltas is None:
         return
-    last = spark.read.parquet(stream.deltas).agg(F.max("batch")).first()[0]
-    _resolved(spark, stream, stored).write.parquet(f"{stream.root}/base-{int(last)}")
+    last = int(deltas.agg(F.max("batch")).first()[0])
+    _resolved(spark, stream, stored).withColumn("n", F.lit(last)) \
+        .write.mode("append").partitionBy("n").parquet(stream.bases)
 
 
 def ignored_deletes(spark: SparkSession, stream: IndexStream) -> int:
-    path = f"{stream.root}/metrics"
-    if not _exists(spark, path):
-        return 0
-    return int(spark.read.parquet(path).agg(F.sum("ignored_deletes")).first()[0] or 0)
+    metrics = _read_or_none(spark, f"{stream.root}/metrics")
+    return 0 if metrics is None else int(metrics.agg(F.sum("ignored_deletes")).first()[0] or 0)
