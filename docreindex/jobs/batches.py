@@ -55,7 +55,7 @@ def bulk_call_plan(spark: SparkSession, table_dir: str) -> DataFrame:
     return planned.select("_id", "id", "part", "call", "bytes")
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+# ---- the result stated in SQL (DuckDB, tables as views under their names) -----------
 
 ASSIGN_BATCHES_SQL = """SELECT _id, bucket, (row_number() OVER (PARTITION BY bucket ORDER BY _id) - 1) // 100 AS batch
 FROM (SELECT _id, CASE WHEN accountId IS NULL THEN -1 ELSE ((accountId % 4) + 4) % 4 END AS bucket FROM accounts)"""

@@ -123,7 +123,7 @@ def resume_payload_structured(spark: SparkSession, table_dir: str) -> DataFrame:
             .select("_id", json_text(payload.resume_payload_structured(_doc())).alias("payload")))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+# ---- the result stated in SQL (DuckDB, tables as views under their names) -----------
 
 DEFAULT_TEXT_FIELDS_SQL = """SELECT _id, coalesce(esDocument.summary, '') AS summary,
        coalesce(esDocument.additionalInfo, '') AS additionalInfo FROM accounts"""

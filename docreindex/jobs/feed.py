@@ -33,7 +33,7 @@ def version_regressions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def account_state_as_of(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each account's last change at or before the reference instant."""
+    """Each account's last change at or before the as-of instant."""
     return feed.account_state_as_of(_changes(spark, table_dir), AS_OF)
 
 
@@ -53,7 +53,7 @@ def approx_hot_accounts(spark: SparkSession, table_dir: str) -> DataFrame:
     return hitters.select("accountId", F.col("estimate").alias("changes_est"))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+# ---- the result stated in SQL (DuckDB, tables as views under their names) -----------
 
 _DISTINCT = "(SELECT DISTINCT ON (change_id) * FROM account_changes)"
 LATEST_CHANGE_PER_ACCOUNT_SQL = f"""SELECT accountId, change_id, version, op, cluster_time FROM (

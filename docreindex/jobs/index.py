@@ -73,7 +73,7 @@ def approx_summary_length_quantiles(spark: SparkSession, table_dir: str) -> Data
     return sketches.approx_quantiles(lengths, "n", [0.5, 0.9, 0.99]).withColumnRenamed("estimate", "length_est")
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+# ---- the result stated in SQL (DuckDB, tables as views under their names) -----------
 
 STALE_INDEX_DOCUMENTS_SQL = """SELECT s.id, s.version AS stored_version, a.source_version FROM index_docs s
 JOIN (SELECT accountId, max(version) AS source_version FROM accounts

@@ -60,7 +60,7 @@ def indexed_versions_from_bulk(spark: SparkSession, table_dir: str) -> DataFrame
     return replies.indexed_versions_from_bulk(_bulk(spark, table_dir))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+# ---- the result stated in SQL (DuckDB, tables as views under their names) -----------
 
 _ITEMS = """(SELECT call_id, index_name, sent_at, unnest(range(len(items))) AS pos, unnest(items) AS it
    FROM bulk_replies)"""

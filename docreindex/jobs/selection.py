@@ -101,7 +101,7 @@ def reindex_dry_run(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.createDataFrame([(sink_dry_run(picked),)], "selected bigint")
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+# ---- the result stated in SQL (DuckDB, tables as views under their names) -----------
 
 _STANDARD = """esDocument.state IN ('PUBLISHED', 'SEARCHABLE')
   AND esDocument.country IS NOT NULL AND esDocument.country <> 'US'

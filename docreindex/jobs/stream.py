@@ -57,7 +57,7 @@ def apply_account_changes_stream(spark: SparkSession, table_dir: str) -> DataFra
     return snapshot_view(feed.current_snapshot(spark, stream, stored))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+# ---- the result stated in SQL (DuckDB, tables as views under their names) -----------
 
 _DISTINCT = "(SELECT DISTINCT ON (change_id) * FROM account_changes)"
 CHANGE_FEED_DEDUP_SQL = f"SELECT change_id, accountId, op, version, cluster_time, ingested_at FROM {_DISTINCT}"

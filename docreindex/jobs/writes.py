@@ -204,7 +204,7 @@ def sink_bulk(spark: SparkSession, table_dir: str) -> DataFrame:
     return materialize(statuses, "bulk-statuses")
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+# ---- the result stated in SQL (DuckDB, tables as views under their names) -----------
 
 
 def _outcomes_sql(where: str = "TRUE") -> str:

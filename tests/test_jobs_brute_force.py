@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against the plain-Python model at sf0.01 and on the odd tables."""
+"""Jobs without SQL that states the result, checked against the plain-Python model at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL matches DuckDB over the same tables."""
+"""Every job that has SQL that states the result matches DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def test_pairs_found():
 
 @pytest.mark.parametrize("job,sql", PAIRS)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_the_sql_statement(spark, request, folder, job, sql):
     table_dir = request.getfixturevalue(folder)
     names, expected = duck(table_dir, sql)
     got_df = job(spark, table_dir)
