@@ -19,10 +19,11 @@ runs twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from docreindex.functions import payload
@@ -142,9 +143,10 @@ def reindex_upsert(accounts: DataFrame, stored: DataFrame, states: str, countrie
     selected = filters.filter_modified_between(
         filters.filter_flat_state_country(accounts, states, countries), from_date, to_date)
     actions = versioned_actions(selected)
-    rejected, seen = materialize_observed(merges.upsert_rejects(actions).select("_id", "version"),
-                                          "upsert-rejected", {"rows": F.count(F.lit(1))})
-    winners = merges.upsert_winners(actions)
+    rejected = merges.upsert_rejects(actions).select("_id", "version")
+    # rejected rows are counted while the winners are written, in the same pass
+    seen = Observation(f"upsert-rejects-{uuid.uuid4().hex[:8]}")
+    winners = merges.upsert_winners(actions.observe(seen, F.count_if(F.col("id").isNull()).alias("rows")))
     if encoder_factory is not None:
         shaped = winners.withColumn("payload", json_text(payload.resume_payload_structured(F.col("body"))))
         embedded = materialize(embed_lenient(shaped, encoder_factory, model_batch_size), "embedded-lenient")
@@ -155,4 +157,4 @@ def reindex_upsert(accounts: DataFrame, stored: DataFrame, states: str, countrie
     winners, kept = materialize_observed(winners, "upsert-winners", {"rows": F.count(F.lit(1))})
     snapshot = merges.write_snapshot(
         merges.merge_upsert(stored, winners.drop("embed_error"), now=now), "index-upsert")
-    return UpsertResult(int(kept["rows"]), int(seen["rows"]), rejected, winners, snapshot)
+    return UpsertResult(int(kept["rows"]), int(seen.get["rows"]), rejected, winners, snapshot)
