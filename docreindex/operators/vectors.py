@@ -1,17 +1,21 @@
 """Similarity search and clustering over stored résumé vectors.
 
-Exact search compares every pair, but never materialises the pairs: vectors
-are hashed into blocks of at most ``block_rows``, each (query block, data
-block) tile is scored with one matrix product in a grouped pandas task, and
-only each query's best ``k`` per tile leave the task.  The per-query
-candidates (``k`` per data block) are merged with a window whose size is
-bounded by ``k * blocks``.  Memory per task is bounded by the block size, not
-by the data.
-
-Approximate search follows the inverted-file idea: vectors are clustered into
-cells (MLlib k-means), each query probes its ``probes`` nearest cells, and each
-cell is tiled like the exact search, so a cell holding a large share of the
-vectors is still split over many tasks.
+Both searches follow the inverted-file idea: vectors are clustered into cells
+(MLlib k-means) and each query is compared only with the members of the cells
+it searches.  A (cell, query block, data block) tile is scored with one matrix
+product in a grouped pandas task and only each query's best ``k`` leave the
+task, so pairs are never materialised; a cell holding a large share of the
+vectors is split into tiles of at most ``block_rows`` rows on each side.  The
+per-query candidates are merged with a window bounded by ``k`` times the
+number of tiles searched.
+
+Approximate search probes each query's ``probes`` nearest cells.  Exact search
+probes them too, then also searches every other cell that could still hold a
+closer vector: by the triangle inequality on angles no member of a cell is
+more similar to the query than ``cos(max(0, angle(query, centroid) - radius))``,
+where the radius is the largest angle between the cell's members and its
+centroid.  Cells whose bound falls below the query's current ``k``-th
+similarity are skipped, which keeps the result exact.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docreindex.session import materialize
+
 VECTOR_SIZE = 64
 NEIGHBOURS = "id long, rank int, neighbor_id long, similarity double"
 CANDIDATES = "id long, neighbor_id long, similarity double"
@@ -83,19 +89,6 @@ def _block(column: str, blocks: Column | int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(blocks) if isinstance(blocks, int) else blocks).cast("int")
 
 
-def exact_neighbors(vectors: DataFrame, k: int = 5, block_rows: int = 4096) -> DataFrame:
-    """Each vector's ``k`` most cosine-similar other vectors, ties to the smaller id."""
-    n = vectors.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    every = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = vectors.withColumn("qb", _block("id", blocks)).withColumn("db", F.explode(every))
-    data = vectors.withColumn("db", _block("id", blocks)).withColumn("qb", F.explode(every))
-    tiles = queries.groupBy("qb", "db").cogroup(data.groupBy("qb", "db"))
-    candidates = tiles.applyInPandas(lambda q, d: _top_k(k)(q.drop(columns=["qb", "db"]), d.drop(columns=["qb", "db"])),
-                                     CANDIDATES)
-    return _rank(candidates, k)
-
-
 def cluster_vectors(vectors: DataFrame, cells: int, seed: int = 7, max_iter: int = 20,
                     init_mode: str = "k-means||"):
     """Fit k-means cells on unit-length vectors; returns the fitted model."""
@@ -111,57 +104,130 @@ def _unit(vector: Column) -> Column:
     return F.transform(vector, lambda x: x / norm)
 
 
+def _unit_centroids(model) -> np.ndarray:
+    return np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
+
+
+PLACED = "id long, vector array<double>, home int, probed array<int>, home_cos double"
+
+
 def _nearest_cells(centroids: np.ndarray, probes: int):
     def assign(batches):
         for pdf in batches:
             m = _matrix(pdf["vector"])
             sims = m @ centroids.T if len(pdf) else np.zeros((0, len(centroids)))
             order = np.argsort(-sims, axis=1, kind="stable")
-            pdf = pdf.assign(home=order[:, 0].astype(np.int32) if len(pdf) else [],
-                             probed=[list(map(int, r[:probes])) for r in order])
-            yield pdf
+            home = order[:, 0] if len(pdf) else np.zeros(0, dtype=np.int64)
+            yield pdf.assign(home=home.astype(np.int32), probed=[list(map(int, r[:probes])) for r in order],
+                             home_cos=sims[np.arange(len(pdf)), home] if len(pdf) else np.zeros(0))
 
     return assign
 
 
-def approx_neighbors(vectors: DataFrame, k: int = 5, cells: int | None = None, probes: int = 8,
-                     block_rows: int = 4096, seed: int = 7, max_cells: int = 4096) -> DataFrame:
-    """About each vector's ``k`` most similar others, searching only its ``probes`` nearest cells.
+def _place(vectors: DataFrame, n: int, cells: int | None, probes: int, block_rows: int, seed: int,
+           max_cells: int) -> tuple[DataFrame, np.ndarray, int]:
+    """Fit routing cells and give every vector its home cell and its ``probes`` nearest cells."""
+    cells = min(cells or max(16, math.ceil(n / block_rows)), max_cells)
+    # cells only route the search, so a rough partition is enough
+    centroids = _unit_centroids(cluster_vectors(vectors, cells, seed, max_iter=8, init_mode="random"))
+    return vectors.mapInPandas(_nearest_cells(centroids, min(probes, cells)), PLACED), centroids, cells
 
-    Similarities are exact cosines of the listed pairs; recall depends on
-    ``probes`` relative to ``cells`` and on how clustered the vectors are.  By
-    default the number of cells grows with the data (at least 16, about one
-    block of ``block_rows`` per cell, at most ``max_cells``), so tiles stay
-    small and the work grows with ``n * probes * block_rows`` rather than with
-    ``n`` squared.  The cap bounds what every task receives (the centroids) and
-    the broadcast per-cell table; beyond it, large cells are split into tiles.
+
+def _search(queries: DataFrame, data: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Candidates ``(id, neighbor_id, similarity)``: each query's best ``k`` in every cell it searches.
+
+    ``queries`` and ``data`` hold ``(id, vector, cell)``; a cell is split into
+    tiles of at most ``block_rows`` queries and ``block_rows`` members.
     """
-    n = vectors.count()
-    cells = min(cells or max(16, math.ceil(n / block_rows)), max_cells)
-    probes = min(probes, cells)
-    # search cells only route queries, so a rough partition is enough
-    model = cluster_vectors(vectors, cells, seed, max_iter=8, init_mode="random")
-    centroids = np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
-    schema = "id long, vector array<double>, home int, probed array<int>"
-    placed = vectors.mapInPandas(_nearest_cells(centroids, probes), schema)
-    # fresh aliases on both sides: they derive from one frame and meet again in the cogroup
-    data = placed.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.col("home").alias("cell"))
-    queries = placed.select(F.col("id").alias("id"), F.col("vector").alias("vector"),
-                            F.explode("probed").alias("cell"))
     sizes = (data.groupBy("cell").agg(F.count(F.lit(1)).alias("nd"))
              .join(queries.groupBy("cell").agg(F.count(F.lit(1)).alias("nq")), "cell", "full_outer")
              .select("cell", F.greatest(F.lit(1), F.ceil(F.coalesce("nd", F.lit(0)) / block_rows)).cast("int").alias("sd"),
                      F.greatest(F.lit(1), F.ceil(F.coalesce("nq", F.lit(0)) / block_rows)).cast("int").alias("sq")))
-    # one row per cell, at most ``max_cells`` rows, so it is broadcast
+    # one row per cell, and cells are capped by a parameter, so it is broadcast
     sizes = F.broadcast(sizes)
     q_tiles = (queries.join(sizes, "cell").withColumn("qb", _block("id", F.col("sq")))
-               .withColumn("db", F.explode(F.sequence(F.lit(0), F.col("sd") - 1))).select("cell", "qb", "db", "id", "vector"))
+               .withColumn("db", F.explode(F.sequence(F.lit(0), F.col("sd") - 1)))
+               .select("cell", "qb", "db", "id", "vector"))
     d_tiles = (data.join(sizes, "cell").withColumn("db", _block("id", F.col("sd")))
-               .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("sq") - 1))).select("cell", "qb", "db", "id", "vector"))
+               .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("sq") - 1)))
+               .select("cell", "qb", "db", "id", "vector"))
     keys = ["cell", "qb", "db"]
-    candidates = q_tiles.groupBy(*keys).cogroup(d_tiles.groupBy(*keys)).applyInPandas(
+    return q_tiles.groupBy(*keys).cogroup(d_tiles.groupBy(*keys)).applyInPandas(
         lambda q, d: _top_k(k)(q.drop(columns=keys), d.drop(columns=keys)), CANDIDATES)
-    return _rank(candidates, k)
+
+
+def _members_and_probes(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    # fresh aliases on both sides: they derive from one frame and meet again in the cogroup
+    data = placed.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.col("home").alias("cell"))
+    probes = placed.select(F.col("id").alias("id"), F.col("vector").alias("vector"),
+                           F.explode("probed").alias("cell"))
+    return data, probes
+
+
+def approx_neighbors(vectors: DataFrame, k: int = 5, cells: int | None = None, probes: int = 8,
+                     block_rows: int = 4096, seed: int = 7, max_cells: int = 4096) -> DataFrame:
+    """About each vector's ``k`` most similar others, searching only its ``probes`` nearest cells.
+
+    Similarities are exact cosines of the listed pairs; recall depends on
+    ``probes`` relative to ``cells`` and on how clustered the vectors are.  By
+    default the number of cells grows with the data (at least 16, about one
+    block of ``block_rows`` per cell, at most ``max_cells``), so the work grows
+    with ``n * probes * block_rows`` rather than with ``n`` squared.  The cap
+    bounds what every task receives (the centroids) and the broadcast per-cell
+    table; beyond it, large cells are split into tiles.
+    """
+    placed, _, _ = _place(vectors, vectors.count(), cells, probes, block_rows, seed, max_cells)
+    data, probed = _members_and_probes(placed)
+    return _rank(_search(probed, data, k, block_rows), k)
+
+
+def _remaining_cells(centroids: np.ndarray, min_cos: dict, chunk: int = 1024):
+    """Cells not yet searched whose similarity bound reaches the query's current k-th similarity."""
+    radius = np.full(len(centroids), np.nan)
+    for cell, c in min_cos.items():
+        radius[cell] = math.acos(max(-1.0, min(1.0, c)))
+    populated = ~np.isnan(radius)
+
+    def extra(batches):
+        for pdf in batches:
+            for lo in range(0, len(pdf), chunk):
+                part = pdf.iloc[lo:lo + chunk]
+                angles = np.arccos(np.clip(_matrix(part["vector"]) @ centroids.T, -1.0, 1.0))
+                bound = np.cos(np.maximum(0.0, angles - np.nan_to_num(radius)))
+                keep = (bound >= part["kth"].to_numpy()[:, None] - 1e-9) & populated[None, :]
+                for i, done in enumerate(part["probed"]):
+                    keep[i, list(done)] = False
+                rows, cells = np.nonzero(keep)
+                yield pd.DataFrame({"id": part["id"].to_numpy()[rows].astype(np.int64),
+                                    "vector": part["vector"].to_numpy()[rows],
+                                    "cell": cells.astype(np.int32)})
+
+    return extra
+
+
+def exact_neighbors(vectors: DataFrame, k: int = 5, block_rows: int = 4096, cells: int | None = None,
+                    probes: int = 4, seed: int = 7, max_cells: int = 4096) -> DataFrame:
+    """Each vector's ``k`` most cosine-similar other vectors, ties to the smaller id.
+
+    Probes the nearest cells first, then searches only the cells whose bound can
+    still beat each query's ``k``-th similarity; the result equals a comparison
+    of all pairs.
+    """
+    n = vectors.count()
+    placed, centroids, _ = _place(vectors, n, cells, probes, block_rows, seed, max_cells)
+    # written once: every later step reads the same placement
+    placed = materialize(placed, "vector-cells")
+    data, probed = _members_and_probes(placed)
+    first = _search(probed, data, k, block_rows)
+    # smallest cosine of a member to its own centroid, per cell (one row per cell, capped)
+    min_cos = {r["home"]: r["c"] for r in placed.groupBy("home").agg(F.min("home_cos").alias("c")).collect()}
+    found = _rank(first, k).groupBy("id").agg(F.count(F.lit(1)).alias("found"), F.min("similarity").alias("low"))
+    current = placed.join(found, "id", "left").select(
+        "id", "vector", "probed",
+        F.when(F.col("found") == k, F.col("low")).otherwise(F.lit(-2.0)).alias("kth"))
+    extra = current.mapInPandas(_remaining_cells(centroids, min_cos), "id long, vector array<double>, cell int")
+    second = _search(extra, data, k, block_rows)
+    return _rank(first.unionByName(second), k)
 
 
 def assign_clusters(index: DataFrame, cells: int, seed: int = 7) -> DataFrame:
@@ -170,7 +236,6 @@ def assign_clusters(index: DataFrame, cells: int, seed: int = 7) -> DataFrame:
     Documents without a usable vector get a null cluster.
     """
     vectors = stored_vectors(index)
-    model = cluster_vectors(vectors, cells, seed)
-    centroids = np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
-    placed = vectors.mapInPandas(_nearest_cells(centroids, 1), "id long, vector array<double>, home int, probed array<int>")
+    centroids = _unit_centroids(cluster_vectors(vectors, cells, seed))
+    placed = vectors.mapInPandas(_nearest_cells(centroids, 1), PLACED)
     return index.select("id").join(placed.select("id", F.col("home").alias("cluster")), "id", "left")

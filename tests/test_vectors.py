@@ -79,3 +79,24 @@ def test_title_job_predicts_every_document(spark, sf001):
     got = jobs.title_from_skills_model(spark, sf001).collect()
     assert len(got) == sum(1 for r in model.rows(sf001, "accounts") if r["esDocument"])
     assert all(r["predicted_title"] is not None for r in got)
+
+
+def test_exact_search_stays_exact_when_cells_are_pruned(spark):
+    # made-up vectors: tight clusters plus a few scattered ones, searched with a single probe
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(4, 64))
+    rows = []
+    for i in range(240):
+        base = centres[i % 4] if i < 220 else rng.normal(size=64)
+        rows.append((i + 1, [float(x) for x in base + rng.normal(scale=0.05, size=64)]))
+    df = spark.createDataFrame(rows, "id long, vector array<double>")
+    got = {(r["id"], r["rank"]): r["neighbor_id"] for r in vectors.exact_neighbors(df, 5, cells=8, probes=1).collect()}
+    ids = np.array([r[0] for r in rows])
+    m = np.stack([np.array(v) / np.linalg.norm(v) for _, v in rows])
+    sims = m @ m.T
+    expected = {}
+    for a in range(len(ids)):
+        order = sorted((b for b in range(len(ids)) if b != a), key=lambda b: (-sims[a, b], ids[b]))[:5]
+        for rank, b in enumerate(order, 1):
+            expected[(int(ids[a]), rank)] = int(ids[b])
+    assert got == expected
