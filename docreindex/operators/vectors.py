@@ -164,6 +164,13 @@ def _members_and_probes(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return data, probes
 
 
+def _single_tile(vectors: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """All vectors in one cell: one tile when they fit in a block, the cheapest exact search."""
+    data = vectors.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.lit(0).alias("cell"))
+    queries = vectors.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.lit(0).alias("cell"))
+    return _rank(_search(queries, data, k, block_rows), k)
+
+
 def approx_neighbors(vectors: DataFrame, k: int = 5, cells: int | None = None, probes: int = 8,
                      block_rows: int = 4096, seed: int = 7, max_cells: int = 4096) -> DataFrame:
     """About each vector's ``k`` most similar others, searching only its ``probes`` nearest cells.
@@ -174,9 +181,13 @@ def approx_neighbors(vectors: DataFrame, k: int = 5, cells: int | None = None, p
     block of ``block_rows`` per cell, at most ``max_cells``), so the work grows
     with ``n * probes * block_rows`` rather than with ``n`` squared.  The cap
     bounds what every task receives (the centroids) and the broadcast per-cell
-    table; beyond it, large cells are split into tiles.
+    table; beyond it, large cells are split into tiles.  When every vector fits
+    in one block the single tile is searched exactly, which is cheaper.
     """
-    placed, _, _ = _place(vectors, vectors.count(), cells, probes, block_rows, seed, max_cells)
+    n = vectors.count()
+    if n <= block_rows and cells is None:
+        return _single_tile(vectors, k, block_rows)
+    placed, _, _ = _place(vectors, n, cells, probes, block_rows, seed, max_cells)
     data, probed = _members_and_probes(placed)
     return _rank(_search(probed, data, k, block_rows), k)
 
@@ -211,9 +222,12 @@ def exact_neighbors(vectors: DataFrame, k: int = 5, block_rows: int = 4096, cell
 
     Probes the nearest cells first, then searches only the cells whose bound can
     still beat each query's ``k``-th similarity; the result equals a comparison
-    of all pairs.
+    of all pairs.  When every vector fits in one block, that one tile is all
+    there is to search.
     """
     n = vectors.count()
+    if n <= block_rows and cells is None:
+        return _single_tile(vectors, k, block_rows)
     placed, centroids, _ = _place(vectors, n, cells, probes, block_rows, seed, max_cells)
     # written once: every later step reads the same placement
     placed = materialize(placed, "vector-cells")
