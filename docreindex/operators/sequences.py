@@ -42,9 +42,10 @@ def range_sorted(df: DataFrame, keys: list[str], order: list[str], partitions: i
     joins) see the same index, and survives lost executors.  Pass narrow frames
     (keys, order and the few values needed).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(n, *_cols(keys), *_cols(order)).withColumn(PART, F.spark_partition_id())
-    return materialize(tagged, "ranged")
+    cols = [*_cols(keys), *_cols(order)]
+    # adaptive execution may merge neighbouring ranges, which keeps them ordered
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    return materialize(ranged.withColumn(PART, F.spark_partition_id()), "ranged")
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
