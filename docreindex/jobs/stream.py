@@ -23,9 +23,14 @@ def _feed(spark: SparkSession, table_dir: str) -> DataFrame:
     return feed.read_feed(spark, table_dir, "account_changes.parquet")
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Spread stream state over as many partitions as the cluster runs tasks at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _captured(spark: SparkSession, table_dir: str) -> DataFrame:
     root = new_table_path(spark, "feed-capture")
-    feed.capture_changes(_feed(spark, table_dir), f"{root}/events", f"{root}/checkpoint")
+    feed.capture_changes(_feed(spark, table_dir), f"{root}/events", f"{root}/checkpoint", _state_partitions(spark))
     return feed.read_events(spark, f"{root}/events")
 
 
@@ -38,7 +43,7 @@ def change_feed_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
 def changes_per_hour_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct change events per UTC hour and operation, as a streaming aggregate."""
     root = new_table_path(spark, "changes-per-hour")
-    feed.changes_per_hour(_feed(spark, table_dir), f"{root}/result", f"{root}/checkpoint")
+    feed.changes_per_hour(_feed(spark, table_dir), f"{root}/result", f"{root}/checkpoint", _state_partitions(spark))
     return spark.read.parquet(f"{root}/result").select("window_start", "op", "changes")
 
 
@@ -52,7 +57,7 @@ def apply_account_changes_stream(spark: SparkSession, table_dir: str) -> DataFra
     """The stored index kept current from the feed; the final snapshot."""
     stored = common.table(spark, table_dir, "index_docs")
     stream = feed.IndexStream(new_table_path(spark, "index-stream"))
-    feed.apply_changes_to_index(_feed(spark, table_dir), stored, stream)
+    feed.apply_changes_to_index(_feed(spark, table_dir), stored, stream, _state_partitions(spark))
     log.info("index stream ignored %d delete event(s)", feed.ignored_deletes(spark, stream))
     return snapshot_view(feed.current_snapshot(spark, stream, stored))
 

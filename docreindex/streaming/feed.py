@@ -57,8 +57,23 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _run(spark: SparkSession, query_writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Run a stream to the end of the available input, resuming from ``checkpoint``.
+
+    ``state_partitions`` sets how many partitions the stream's state is spread
+    over when the checkpoint is new (Spark keeps that number for restarts); the
+    session's setting is restored once the query has started.
+    """
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    if state_partitions:
+        spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -67,21 +82,21 @@ def _run(query_writer, checkpoint: str) -> None:
 FEED_COLUMNS = ("change_id", "accountId", "op", "version", "cluster_time", "ingested_at", "esDocument")
 
 
-def capture_changes(feed: DataFrame, events_path: str, checkpoint: str) -> None:
+def capture_changes(feed: DataFrame, events_path: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """Drop redelivered events and append the rest to ``events_path`` (one folder per micro-batch)."""
     unique = feed.select(*FEED_COLUMNS).dropDuplicates(["change_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{events_path}/batch={batch_id}")
 
-    _run(unique.writeStream.foreachBatch(write), checkpoint)
+    _run(feed.sparkSession, unique.writeStream.foreachBatch(write), checkpoint, state_partitions)
 
 
 def read_events(spark: SparkSession, events_path: str) -> DataFrame:
     return spark.read.parquet(events_path).drop("batch")
 
 
-def changes_per_hour(feed: DataFrame, result_path: str, checkpoint: str) -> None:
+def changes_per_hour(feed: DataFrame, result_path: str, checkpoint: str, state_partitions: int | None = None) -> None:
     """Distinct events per UTC hour of event time and operation, however late they arrive."""
     counts = (feed.select("change_id", "op", "cluster_time").dropDuplicates(["change_id"])
               .groupBy(F.window("cluster_time", "1 hour").start.alias("window_start"), "op")
@@ -90,7 +105,8 @@ def changes_per_hour(feed: DataFrame, result_path: str, checkpoint: str) -> None
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    _run(feed.sparkSession, counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint,
+         state_partitions)
 
 
 # ---- keeping an index current --------------------------------------------------
@@ -139,7 +155,8 @@ def _ranked_rows(rows: DataFrame, body_type: StructType, from_store: bool) -> Da
                         else F.lit(None).cast("bigint")).alias(APPLIED_CHANGE))
 
 
-def apply_changes_to_index(feed: DataFrame, stored: DataFrame, stream: IndexStream) -> None:
+def apply_changes_to_index(feed: DataFrame, stored: DataFrame, stream: IndexStream,
+                           state_partitions: int | None = None) -> None:
     """Keep an index current from the feed with external-versioned writes.
 
     Deletes, events without a version and events without a post-image change
@@ -174,7 +191,7 @@ def apply_changes_to_index(feed: DataFrame, stored: DataFrame, stream: IndexStre
             .write.mode("overwrite").parquet(stream.metrics_path(batch_id))
         log.info("feed batch %d written; %d delete event(s) ignored", batch_id, deletes)
 
-    _run(unique.writeStream.foreachBatch(write), stream.checkpoint)
+    _run(spark, unique.writeStream.foreachBatch(write), stream.checkpoint, state_partitions)
 
 
 def _resolved(spark: SparkSession, stream: IndexStream, stored: DataFrame) -> DataFrame:
