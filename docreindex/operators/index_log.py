@@ -1,0 +1,142 @@
+"""An index kept as a stored base plus written changes, resolved when read.
+
+Under external versioning an id's stored version only ever rises, and the
+document kept is the one with the highest version (ties to the document that
+came from the store, then to the later change).  That rule is an associative
+maximum, so writers need not rewrite the index: each run or micro-batch
+writes only its changes (``deltas/batch=N``), and readers resolve the stored
+index plus all changes with one aggregate that combines map-side.
+:func:`compact` folds the written changes into a new base (``bases/n=N``) so
+reads stay cheap.  Writes cost the size of the change, not of the index.
+
+Each change row is ``(id, version, body, applied_cluster_time,
+applied_change_id)``; the last two rank equal versions from different
+changes (later wins) and may be null.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from docreindex.functions.columns import conform
+from docreindex.operators.merges import snapshot_body_type
+
+APPLIED_TIME, APPLIED_CHANGE, FROM_STORE = "applied_cluster_time", "applied_change_id", "from_store"
+
+
+@dataclass
+class IndexLog:
+    """Folders of an index kept as base plus changes.
+
+    ``deltas/batch=N`` holds the changes of run or micro-batch N,
+    ``metrics/batch=N`` its counters, ``bases/n=N`` compacted snapshots that
+    replace the stored index and the changes up to batch N, ``checkpoint`` a
+    stream's progress when a stream writes the log.
+    """
+
+    root: str
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
+    @property
+    def deltas(self) -> str:
+        return f"{self.root}/deltas"
+
+    @property
+    def bases(self) -> str:
+        return f"{self.root}/bases"
+
+    def delta_path(self, batch_id: int) -> str:
+        return f"{self.deltas}/batch={batch_id}"
+
+    def metrics_path(self, batch_id: int) -> str:
+        return f"{self.root}/metrics/batch={batch_id}"
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _ranked_rows(rows: DataFrame, body_type: StructType, from_store: bool) -> DataFrame:
+    """Rows with their ranking columns (kept when present, as in a compacted base)."""
+    flag = F.col(FROM_STORE) if FROM_STORE in rows.columns else F.lit(from_store)
+    return rows.select("id", "version", conform(F.col("body"), rows.schema["body"].dataType, body_type).alias("body"),
+                       flag.alias(FROM_STORE),
+                       (F.col(APPLIED_TIME) if APPLIED_TIME in rows.columns
+                        else F.lit(None).cast("timestamp")).alias(APPLIED_TIME),
+                       (F.col(APPLIED_CHANGE) if APPLIED_CHANGE in rows.columns
+                        else F.lit(None).cast("bigint")).alias(APPLIED_CHANGE))
+
+
+def _sources(spark: SparkSession, log: IndexLog, stored: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The newest base (or the stored index) and the changes written after it."""
+    bases = read_or_none(spark, log.bases)
+    folded, base = -1, stored
+    if bases is not None:
+        folded = bases.agg(F.max("n")).first()[0]
+        base = bases.filter(F.col("n") == folded).drop("n")
+    deltas = read_or_none(spark, log.deltas)
+    if deltas is not None:
+        deltas = deltas.filter(F.col("batch") > folded).drop("batch")
+    return base, deltas
+
+
+def _resolved(spark: SparkSession, log: IndexLog, stored: DataFrame) -> DataFrame:
+    base, deltas = _sources(spark, log, stored)
+    body_type = snapshot_body_type(stored, deltas.schema["body"].dataType if deltas is not None
+                                   else StructType([]))
+    rows = _ranked_rows(base, body_type, True)
+    if deltas is not None:
+        rows = rows.unionByName(_ranked_rows(deltas, body_type, False))
+    best = F.max(F.struct("version", FROM_STORE, APPLIED_TIME, APPLIED_CHANGE, "body"))
+    return rows.groupBy("id").agg(best.alias("w")).select(
+        "id", "w.version", "w.body", F.col(f"w.{FROM_STORE}").alias(FROM_STORE),
+        F.col(f"w.{APPLIED_TIME}").alias(APPLIED_TIME), F.col(f"w.{APPLIED_CHANGE}").alias(APPLIED_CHANGE))
+
+
+def current_snapshot(spark: SparkSession, log: IndexLog, stored: DataFrame) -> DataFrame:
+    """The index as the writers have made it: ``(id, version, body)``, vector inside the body."""
+    return _resolved(spark, log, stored).select("id", "version", "body")
+
+
+def current_versions(spark: SparkSession, log: IndexLog, stored: DataFrame) -> DataFrame:
+    """``(id, version)`` of the current index, reading only ids and versions (no bodies)."""
+    base, deltas = _sources(spark, log, stored)
+    keys = base.select("id", "version")
+    if deltas is not None:
+        keys = keys.unionByName(deltas.select("id", "version"))
+    return keys.groupBy("id").agg(F.max("version").alias("version"))
+
+
+def next_batch(spark: SparkSession, log: IndexLog) -> int:
+    """The next free change number of a log written by batch runs (one writer at a time)."""
+    deltas = read_or_none(spark, log.deltas)
+    last = None if deltas is None else deltas.agg(F.max("batch")).first()[0]
+    bases = read_or_none(spark, log.bases)
+    folded = None if bases is None else bases.agg(F.max("n")).first()[0]
+    return max(-1 if last is None else int(last), -1 if folded is None else int(folded)) + 1
+
+
+def compact(spark: SparkSession, log: IndexLog, stored: DataFrame) -> None:
+    """Fold all written changes into a new base snapshot (``bases/n=<last batch>``).
+
+    The base keeps each row's ranking (stored row or change, change time and
+    id), so later reads resolve exactly as before and skip the folded changes.
+    """
+    deltas = read_or_none(spark, log.deltas)
+    if deltas is None:
+        return
+    last = int(deltas.agg(F.max("batch")).first()[0])
+    _resolved(spark, log, stored).withColumn("n", F.lit(last)) \
+        .write.mode("append").partitionBy("n").parquet(log.bases)

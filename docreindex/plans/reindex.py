@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from docreindex.functions import payload
 from docreindex.functions.columns import json_text
-from docreindex.operators import documents, filters, merges, outcomes
+from docreindex.operators import documents, filters, index_log, merges, outcomes
 from docreindex.operators.embed import Encoder, embed_lenient, embed_strict
 from docreindex.operators.sinks import sink_dry_run
 from docreindex.session import materialize, materialize_observed
@@ -109,6 +109,33 @@ def reindex(accounts: DataFrame, stored: DataFrame | None, selection: filters.Se
                          actions=actions)
 
 
+def reindex_into_log(accounts: DataFrame, stored: DataFrame, log: index_log.IndexLog,
+                     selection: filters.Selection, now: dt.datetime | None = None) -> ReindexResult:
+    """A default reindex that writes only its changes into an index log.
+
+    Outcomes are judged against the log's current versions (ids and versions
+    only); the indexed actions are appended as the log's next change, so the
+    write costs the size of the change rather than of the index.  The returned
+    snapshot is the log resolved on read; :func:`index_log.compact` folds
+    changes into a new base.  One writer at a time per log.
+    """
+    spark = accounts.sparkSession
+    selected = filters.select_documents(accounts, selection)
+    actions = versioned_actions(selected)
+    current = index_log.current_versions(spark, log, stored)
+    labelled, counts = materialize_observed(merges.classify_keys(actions, current), "outcomes",
+                                            outcomes.outcome_metrics())
+    batch = index_log.next_batch(spark, log)
+    run_time = now or dt.datetime.now(dt.timezone.utc)
+    merges.indexed_actions(actions, labelled).select(
+        "id", "version", "body", F.lit(run_time).alias(index_log.APPLIED_TIME),
+        F.lit(batch).cast("bigint").alias(index_log.APPLIED_CHANGE)
+    ).write.mode("overwrite").parquet(log.delta_path(batch))
+    counts = {k: int(v) for k, v in counts.items()}
+    return ReindexResult("default", counts["total"], outcomes=labelled,
+                         snapshot=index_log.current_snapshot(spark, log, stored), totals=counts, actions=actions)
+
+
 def resume_reindex(accounts: DataFrame, written: DataFrame, selection: filters.Selection,
                    now: dt.datetime | None = None) -> ReindexResult:
     """Finish a default reindex that stopped part-way by running it again in full.

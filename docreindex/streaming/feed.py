@@ -22,15 +22,13 @@ lives on executor disk rather than in memory.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docreindex.functions.columns import conform
-from docreindex.operators.merges import snapshot_body_type
+from docreindex.operators.index_log import (APPLIED_CHANGE, APPLIED_TIME, IndexLog, compact, current_snapshot,
+                                            read_or_none)
 from docreindex.schema import UNINDEXED_FIELDS
 
 log = logging.getLogger("docreindex")
@@ -49,14 +47,6 @@ def read_feed(spark: SparkSession, folder: str, name_glob: str | None = None,
     return reader.parquet(folder)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or ``None`` when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -111,51 +101,14 @@ def changes_per_hour(feed: DataFrame, result_path: str, checkpoint: str, state_p
 
 # ---- keeping an index current --------------------------------------------------
 
-APPLIED_TIME, APPLIED_CHANGE, FROM_STORE = "applied_cluster_time", "applied_change_id", "from_store"
-
-
-@dataclass
-class IndexStream:
-    """Folders of a stream that keeps an index current.
-
-    ``deltas/batch=N`` holds the candidates of micro-batch N, ``metrics/batch=N``
-    its counters, ``bases/n=N`` compacted snapshots that replace the stored
-    index and the deltas up to batch N.
-    """
-
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    @property
-    def deltas(self) -> str:
-        return f"{self.root}/deltas"
-
-    @property
-    def bases(self) -> str:
-        return f"{self.root}/bases"
+# A stream keeps the index in an index log: each micro-batch writes its changes.
+IndexStream = IndexLog
 
-    def delta_path(self, batch_id: int) -> str:
-        return f"{self.deltas}/batch={batch_id}"
+__all__ = ["read_feed", "capture_changes", "read_events", "changes_per_hour", "apply_changes_to_index",
+           "ignored_deletes", "IndexStream", "IndexLog", "current_snapshot", "compact"]
 
-    def metrics_path(self, batch_id: int) -> str:
-        return f"{self.root}/metrics/batch={batch_id}"
 
-
-def _ranked_rows(rows: DataFrame, body_type: StructType, from_store: bool) -> DataFrame:
-    """Rows with their ranking columns (kept when present, as in a compacted base)."""
-    flag = F.col(FROM_STORE) if FROM_STORE in rows.columns else F.lit(from_store)
-    return rows.select("id", "version", conform(F.col("body"), rows.schema["body"].dataType, body_type).alias("body"),
-                       flag.alias(FROM_STORE),
-                       (F.col(APPLIED_TIME) if APPLIED_TIME in rows.columns
-                        else F.lit(None).cast("timestamp")).alias(APPLIED_TIME),
-                       (F.col(APPLIED_CHANGE) if APPLIED_CHANGE in rows.columns
-                        else F.lit(None).cast("bigint")).alias(APPLIED_CHANGE))
-
-
-def apply_changes_to_index(feed: DataFrame, stored: DataFrame, stream: IndexStream,
+def apply_changes_to_index(feed: DataFrame, stored: DataFrame, stream: IndexLog,
                            state_partitions: int | None = None) -> None:
     """Keep an index current from the feed with external-versioned writes.
 
@@ -194,50 +147,6 @@ def apply_changes_to_index(feed: DataFrame, stored: DataFrame, stream: IndexStre
     _run(spark, unique.writeStream.foreachBatch(write), stream.checkpoint, state_partitions)
 
 
-def _resolved(spark: SparkSession, stream: IndexStream, stored: DataFrame) -> DataFrame:
-    bases = _read_or_none(spark, stream.bases)
-    folded = -1
-    base = stored
-    if bases is not None:
-        folded = bases.agg(F.max("n")).first()[0]
-        base = bases.filter(F.col("n") == folded).drop("n")
-    deltas = _read_or_none(spark, stream.deltas)
-    if deltas is not None:
-        deltas = deltas.filter(F.col("batch") > folded).drop("batch")
-    body_type = snapshot_body_type(stored, deltas.schema["body"].dataType if deltas is not None
-                                   else StructType([]))
-    rows = _ranked_rows(base, body_type, True)
-    if deltas is not None:
-        rows = rows.unionByName(_ranked_rows(deltas, body_type, False))
-    best = F.max(F.struct("version", FROM_STORE, APPLIED_TIME, APPLIED_CHANGE, "body"))
-    return rows.groupBy("id").agg(best.alias("w")).select(
-        "id", "w.version", "w.body", F.col(f"w.{FROM_STORE}").alias(FROM_STORE),
-        F.col(f"w.{APPLIED_TIME}").alias(APPLIED_TIME), F.col(f"w.{APPLIED_CHANGE}").alias(APPLIED_CHANGE))
-
-
-def current_snapshot(spark: SparkSession, stream: IndexStream, stored: DataFrame) -> DataFrame:
-    """The index as the stream has made it: ``(id, version, body)``, vector inside the body.
-
-    Resolves the stored index (or the newest compacted base) and the candidates
-    of every later micro-batch per id with one aggregate that combines map-side.
-    """
-    return _resolved(spark, stream, stored).select("id", "version", "body")
-
-
-def compact(spark: SparkSession, stream: IndexStream, stored: DataFrame) -> None:
-    """Fold all written micro-batches into a new base snapshot (``bases/n=<last batch>``).
-
-    The base keeps each row's ranking (stored row or feed event, event time and
-    id), so later reads resolve exactly as before and skip the folded batches.
-    """
-    deltas = _read_or_none(spark, stream.deltas)
-    if deltas is None:
-        return
-    last = int(deltas.agg(F.max("batch")).first()[0])
-    _resolved(spark, stream, stored).withColumn("n", F.lit(last)) \
-        .write.mode("append").partitionBy("n").parquet(stream.bases)
-
-
-def ignored_deletes(spark: SparkSession, stream: IndexStream) -> int:
-    metrics = _read_or_none(spark, f"{stream.root}/metrics")
+def ignored_deletes(spark: SparkSession, stream: IndexLog) -> int:
+    metrics = read_or_none(spark, f"{stream.root}/metrics")
     return 0 if metrics is None else int(metrics.agg(F.sum("ignored_deletes")).first()[0] or 0)
