@@ -27,12 +27,6 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_hour_start(ts: Column) -> Column:
-    """Timestamp truncated to the hour in UTC, whatever the session time zone."""
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
-
-
 def struct_without(value: Column, dtype: StructType, dropped: tuple[str, ...]) -> Column:
     """``value`` minus the ``dropped`` fields, null when ``value`` is null.
 

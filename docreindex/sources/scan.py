@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docreindex.functions.columns import conform
-from docreindex.schema import DOCUMENT
+from docreindex.schema import document_schema
 
 
 def scan_typed(spark: SparkSession, schema: StructType | str, path: str | None = None, fmt: str = "parquet",
@@ -35,7 +35,7 @@ def scan_inferred(spark: SparkSession, path: str | None = None, fmt: str = "json
 
 def conform_documents(df: DataFrame, column: str = "esDocument") -> DataFrame:
     """Give an inferred document column the canonical body shape (missing fields as typed nulls)."""
-    target = StructType.fromDDL(f"d {DOCUMENT}").fields[0].dataType
+    target = document_schema()
     if column not in df.columns:
         return df.withColumn(column, F.lit(None).cast(target))
     return df.withColumn(column, conform(F.col(column), df.schema[column].dataType, target))
