@@ -34,6 +34,16 @@ SKILLS_EDUCATIONS = ("skills", "educations")
 STRUCTURED_SHAPE = ("experiences", "skills", "educations")
 
 
+def _structured_shape_encoder() -> PayloadShapeEncoder:
+    """Shape encoder over the structured payload; payloads of accounts divisible by 97 fail."""
+    return PayloadShapeEncoder(STRUCTURED_SHAPE, account_divisible_by(97, null_fails=False))
+
+
+def _skills_educations_encoder() -> PayloadShapeEncoder:
+    """Shape encoder over skills and educations; payloads without an account or divisible by 97 fail."""
+    return PayloadShapeEncoder(SKILLS_EDUCATIONS, account_divisible_by(97, null_fails=True))
+
+
 def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
     return common.table(spark, table_dir, "index_docs")
 
@@ -138,8 +148,7 @@ def reindex_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def reindex_upsert_with_embedding(spark: SparkSession, table_dir: str) -> DataFrame:
     """Upsert reindex whose winners are embedded one per batch; failed batches keep stored vectors."""
-    encoder = lambda: PayloadShapeEncoder(STRUCTURED_SHAPE, account_divisible_by(97, null_fails=False))
-    result = _upsert(spark, table_dir, encoder, 1)
+    result = _upsert(spark, table_dir, _structured_shape_encoder, 1)
     return (result.winners.select("id", "embed_error")
             .join(result.snapshot.select("id", "version", F.col("body")[merges.VECTOR].alias("vector")), "id")
             .select("id", "version", "embed_error", "vector"))
@@ -159,8 +168,8 @@ def embed_strict(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def embed_lenient(spark: SparkSession, table_dir: str) -> DataFrame:
     """Embed one document per batch; failed batches are marked and the job continues."""
-    encoder = lambda: PayloadShapeEncoder(SKILLS_EDUCATIONS, account_divisible_by(97, null_fails=True))
-    embedded = embed_lenient_op(_embeddable(spark, table_dir, payload.resume_payload), encoder, batch_size=1)
+    embedded = embed_lenient_op(_embeddable(spark, table_dir, payload.resume_payload), _skills_educations_encoder,
+                                batch_size=1)
     result = materialize(embedded.select("_id", "resumeVector", "embed_error"), "embedded-lenient")
     log.info("embedding failed for %d document(s)", result.filter("embed_error").count())
     return result

@@ -187,6 +187,10 @@ def _payload_frame(spark, n):
                                                                       F.array(F.col("id")).alias("skills"))).alias("payload"))
 
 
+def _failing_encoder():
+    return PayloadShapeEncoder(["skills"], lambda p: p["accountId"] == 13)
+
+
 def test_embedding_keeps_rows_under_any_partitioning(spark):
     for parts in (1, 3, 8):
         df = _payload_frame(spark, 250).repartition(parts)
@@ -196,10 +200,12 @@ def test_embedding_keeps_rows_under_any_partitioning(spark):
 
 def test_strict_embedding_fails_on_error_and_on_short_replies(spark):
     df = _payload_frame(spark, 20).coalesce(1)
-    failing = lambda: PayloadShapeEncoder(["skills"], lambda p: p["accountId"] == 13)
     with pytest.raises(Exception):
-        embed.embed_strict(df, failing, batch_size=5).collect()
-    short = lambda: (lambda payloads: [[1.0]] * (len(payloads) - 1))
+        embed.embed_strict(df, _failing_encoder, batch_size=5).collect()
+
+    def short():
+        return lambda payloads: [[1.0]] * (len(payloads) - 1)
+
     with pytest.raises(Exception):
         embed.embed_strict(df, short, batch_size=5).collect()
     with pytest.raises(ValueError):
@@ -208,9 +214,8 @@ def test_strict_embedding_fails_on_error_and_on_short_replies(spark):
 
 def test_lenient_embedding_marks_the_whole_failed_batch(spark):
     df = _payload_frame(spark, 20).coalesce(1).sortWithinPartitions("id")
-    failing = lambda: PayloadShapeEncoder(["skills"], lambda p: p["accountId"] == 13)
     out = {r["id"]: (r["resumeVector"], r["embed_error"])
-           for r in embed.embed_lenient(df, failing, batch_size=5).collect()}
+           for r in embed.embed_lenient(df, _failing_encoder, batch_size=5).collect()}
     assert {i for i, (_, err) in out.items() if err} == {10, 11, 12, 13, 14}
     assert all(v is None for i, (v, err) in out.items() if err)
 
@@ -246,7 +251,9 @@ def test_logged_reindex_matches_full_snapshots(spark, sf001, tmp_path):
     log = index_log.IndexLog(str(tmp_path / "log"))
     logged = reindex.reindex_into_log(accounts, stored, log, selection)
     assert logged.totals == full.totals
-    as_dict = lambda df: {r["id"]: (r["version"], r["body"].asDict(recursive=True)) for r in df.collect()}
+    def as_dict(df):
+        return {r["id"]: (r["version"], r["body"].asDict(recursive=True)) for r in df.collect()}
+
     expected = as_dict(full.snapshot.select("id", "version", "body"))
     assert as_dict(logged.snapshot) == expected
     # a rerun writes nothing new; compaction keeps the same index
