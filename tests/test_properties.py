@@ -1,4 +1,4 @@
-"""Properties of versioned and upsert writes on generated batches of actions."""
+"""Properties of versioned and upsert writes on generated batches of actions (made up for the tests)."""
 
 from __future__ import annotations
 
