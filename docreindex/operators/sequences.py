@@ -49,9 +49,9 @@ def range_sorted(df: DataFrame, keys: list[str], order: list[str], partitions: i
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
-                  prefix: str = "prev_") -> DataFrame:
+                  prefix: str = "prev_", partitions: int | None = None) -> DataFrame:
     """Add ``prefix + v`` holding each value of the previous row of the same key in ``order``."""
-    ranged = range_sorted(df, keys, order)
+    ranged = range_sorted(df, keys, order, partitions)
     local = Window.partitionBy(*keys, PART).orderBy(*order)
     with_lag = ranged.withColumn("_first", F.row_number().over(local) == 1)
     for v in values:
