@@ -11,10 +11,12 @@ Layout:
 * ``sources``   – typed and inferred scans, the JSON-lines export loader.
 * ``functions`` – ``Column -> Column`` builders (defaults, payloads, JSON).
 * ``operators`` – ``DataFrame -> DataFrame`` building blocks (filters,
-  projections, batching, embedding, outcomes, merges, sinks, feed analysis).
+  projections, batching, embedding, outcomes, merges, the index log, sinks,
+  feed analysis, vector search).
 * ``plans``     – end-to-end reindex runs and run-request handling.
 * ``streaming`` – Structured Streaming jobs over the change feed.
 * ``jobs``      – ready-made jobs of ``(spark, table_dir)`` over stored tables.
+* ``run``       – a command-line runner for one job.
 """
 
 __version__ = "0.1.0"
