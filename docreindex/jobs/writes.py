@@ -16,7 +16,7 @@ from docreindex.functions import payload
 from docreindex.functions.columns import json_text
 from docreindex.functions.encoders import PayloadShapeEncoder, account_divisible_by
 from docreindex.jobs import common
-from docreindex.operators import documents, merges, outcomes, sinks
+from docreindex.operators import documents, index_checks, merges, outcomes, sinks
 from docreindex.operators.embed import embed_lenient as embed_lenient_op
 from docreindex.operators.embed import embed_strict as embed_strict_op
 from docreindex.plans import reindex as plans
@@ -246,3 +246,11 @@ SINK_BULK_SQL = """SELECT _id, accountId AS id,
   CASE WHEN accountId IS NULL OR accountId % 50 = 0 THEN 400 WHEN accountId % 7 = 0 THEN 409 ELSE 201 END AS status,
   CASE WHEN accountId IS NULL OR accountId % 50 = 0 THEN 'failed' WHEN accountId % 7 = 0 THEN 'conflict' END AS error
 FROM accounts"""
+
+
+def index_snapshot_diff(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What the standard versioned reindex changes in the stored index: inserted and replaced ids."""
+    stored = _stored(spark, table_dir)
+    result = plans.reindex(common.accounts(spark, table_dir), stored, common.standard_selection(), mode="default")
+    return index_checks.snapshot_diff(stored.select("id", "version", "body"),
+                                      result.snapshot.select("id", "version", "body"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docreindex.functions.columns import json_text
+
 VECTOR_SIZE = 64
 
 
@@ -114,3 +116,20 @@ def skill_frequencies(accounts: DataFrame, top: int = 20) -> DataFrame:
     # the ranking window sees only the ``top`` rows left after the top-k
     return ranked.select(F.row_number().over(Window.orderBy(F.desc("accounts"), F.asc("label"))).alias("rank"),
                          "label", "accounts")
+
+
+def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ids that differ between two index snapshots ``(id, version, body)``.
+
+    ``change`` is ``inserted`` (only after), ``removed`` (only before) or
+    ``replaced`` (version or body differ); unchanged ids are left out.  Bodies
+    are compared as JSON text with every field present.
+    """
+    old = before.select("id", F.col("version").alias("old_version"), json_text(F.col("body")).alias("_old"))
+    new = after.select("id", F.col("version").alias("new_version"), json_text(F.col("body")).alias("_new"))
+    change = (F.when(F.col("_old").isNull() & F.col("old_version").isNull(), F.lit("inserted"))
+              .when(F.col("_new").isNull() & F.col("new_version").isNull(), F.lit("removed"))
+              .when(~F.col("old_version").eqNullSafe(F.col("new_version")) | ~F.col("_old").eqNullSafe(F.col("_new")),
+                    F.lit("replaced")))
+    return (old.join(new, "id", "full_outer").withColumn("change", change).filter(F.col("change").isNotNull())
+            .select("id", "change", "old_version", "new_version"))

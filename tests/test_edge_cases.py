@@ -263,3 +263,15 @@ def test_logged_reindex_matches_full_snapshots(spark, sf001, tmp_path):
     assert as_dict(index_log.current_snapshot(spark, log, stored)) == expected
     third = reindex.reindex_into_log(accounts, stored, log, common_selection)
     assert third.totals["indexed"] == 0 and as_dict(third.snapshot) == expected
+
+
+def test_snapshot_diff_kinds(spark):
+    from docreindex.operators.index_checks import snapshot_diff
+
+    schema = "id bigint, version bigint, body struct<a: bigint>"
+    before = spark.createDataFrame([(1, 1, (1,)), (2, 1, (1,)), (3, 1, (1,)), (4, 1, None)], schema)
+    after = spark.createDataFrame([(1, 1, (1,)), (2, 2, (1,)), (3, 1, (9,)), (4, 1, None), (5, 1, (1,))], schema)
+    got = {r["id"]: r["change"] for r in snapshot_diff(before, after).collect()}
+    assert got == {2: "replaced", 3: "replaced", 5: "inserted"}
+    assert {r["id"]: r["change"] for r in snapshot_diff(after, before).collect()} == \
+        {2: "replaced", 3: "replaced", 5: "removed"}

@@ -295,3 +295,19 @@ def test_backfill_reasons_are_consistent(spark, table_dir):
         else:
             assert r["id"] not in got
     assert not math.isnan(0.0)
+
+
+def test_index_snapshot_diff(spark, table_dir):
+    stored = model.stored_snapshot(table_dir)
+    picked = [r for r in model.rows(table_dir, "accounts") if model.selected(r["esDocument"], **model.STANDARD)]
+    actions = [{"_id": r["_id"], "id": r["accountId"], "version": r["version"], "body": model.body(r["esDocument"])}
+               for r in picked]
+    outcome = model.classify(actions, {k: v[0] for k, v in stored.items()})
+    expected = {}
+    for a in actions:
+        if outcome[a["_id"]][0] == "indexed":
+            old = stored.get(a["id"])
+            expected[a["id"]] = ("replaced" if old else "inserted", old[0] if old else None, a["version"])
+    got = {r["id"]: (r["change"], r["old_version"], r["new_version"])
+           for r in writes.index_snapshot_diff(spark, table_dir).collect()}
+    assert got == expected
