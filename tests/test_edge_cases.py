@@ -275,3 +275,31 @@ def test_snapshot_diff_kinds(spark):
     assert got == {2: "replaced", 3: "replaced", 5: "inserted"}
     assert {r["id"]: r["change"] for r in snapshot_diff(after, before).collect()} == \
         {2: "replaced", 3: "replaced", 5: "removed"}
+
+
+def test_model_reply_kinds(spark):
+    # made-up model replies covering each way a reply can be unusable
+    import datetime as dt
+
+    from docreindex.operators import replies
+
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [
+        (1, [7, 8], 200, "[[1.0, 2.0], [3, 4]]"),
+        (2, [7, 8], 200, "[[1.0, 2.0]]"),
+        (3, [7], 200, "[[1.0], [2.0]]"),
+        (4, [7, 8], 200, "[[1.0, 2.0], null]"),
+        (5, [7], 200, "[[1.0, 2."),
+        (6, [7], 200, '[["a"]]'),
+        (7, [7], 429, '{"message": "slow down"}'),
+        (8, [7], 200, None),
+        (9, [7, 7], 200, "[[1], [2]]"),
+    ]
+    df = spark.createDataFrame([(r, ids, st, body, 10, t0) for r, ids, st, body in rows],
+                               "reply_id bigint, request_ids array<bigint>, status int, body string, "
+                               "latency_ms int, received_at timestamp")
+    kinds = {r["reply_id"]: r["kind"] for r in replies.classify_replies(df).collect()}
+    assert kinds == {1: "usable", 2: "short", 3: "long", 4: "malformed", 5: "malformed", 6: "malformed",
+                     7: "error", 8: "malformed", 9: "usable"}
+    decoded = sorted((r["reply_id"], r["pos"], r["accountId"]) for r in replies.decode_responses(df).collect())
+    assert decoded == [(1, 0, 7), (1, 1, 8), (9, 0, 7), (9, 1, 7)]
