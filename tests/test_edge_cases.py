@@ -303,3 +303,31 @@ def test_model_reply_kinds(spark):
                      7: "error", 8: "malformed", 9: "usable"}
     decoded = sorted((r["reply_id"], r["pos"], r["accountId"]) for r in replies.decode_responses(df).collect())
     assert decoded == [(1, 0, 7), (1, 1, 8), (9, 0, 7), (9, 1, 7)]
+
+
+def test_export_lines_are_parsed_or_quarantined(spark):
+    # made-up export lines, one per kind of damage
+    from docreindex.sources import export
+
+    lines = [
+        (1, '{"_id": {"$oid": "a1"}, "accountId": 5, "version": 2, "esDocument": {"accountId": 5, "state": "HIDDEN"}}'),
+        (2, '﻿{"_id": {"$oid": "a2"}, "accountId": {"$numberLong": "6"}, "version": null}'),
+        (3, '{"_id": {"$oid": "a3"}, "accountId": 7, "version": "3"}'),
+        (4, '{"_id": {"$oid": "a4"}, "accountId": 8, "version": 1, "esDocument": {"summary": "caf\\u00e9"'),
+        (5, "null"), (6, "[]"), (7, "{}"), (8, ""), (9, "   "),
+        (10, '{"_id": "a10", "accountId": 9, "version": 1}'),
+        (11, '{"_id": {"$oid": "a11"}, "accountId": "9", "version": 1}'),
+        (12, '{"_id": {"$oid": "a1"}, "accountId": 5, "version": 9, "extra": true}'),
+        (13, '{"_id": {"$oid": "a13"}, "accountId": 10, "version": 1, "esDocument": {"summary": "caf\\u00e9", "x": 1}}'),
+    ]
+    df = spark.createDataFrame(lines, "line_id bigint, line string").withColumn("file_name", F.lit("export-1.json"))
+    parsed = {r["line_id"]: r for r in export.parse_export_lines(df).collect()}
+    reasons = {k: r["reason"] for k, r in parsed.items()}
+    assert reasons == {1: None, 2: None, 3: "bad version", 4: "not a JSON object", 5: "not a JSON object",
+                       6: "not a JSON object", 7: "bad _id", 8: "empty line", 9: "empty line", 10: "bad _id",
+                       11: "bad accountId", 12: None, 13: None}
+    assert parsed[2]["accountId"] == 6 and parsed[2]["esDocument"] is None
+    assert parsed[13]["esDocument"]["summary"] == "café"
+    first = {r["_id"]: (r["line_id"], r["version"])
+             for r in export.first_per_store_id(export.valid_documents(export.parse_export_lines(df))).collect()}
+    assert first == {"a1": (1, 2), "a2": (2, None), "a13": (13, 1)}
