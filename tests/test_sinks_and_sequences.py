@@ -74,3 +74,12 @@ def test_ordered_operators_match_plain_windows(spark, rows):
     numbered = {r["t"]: r["n"] for r in sequences.number_within(df, ["k"], ["t"], "n").collect()}
     assert prev == {t: p for t, (p, _) in naive.items()}
     assert numbered == {t: n for t, (_, n) in naive.items()}
+
+
+def test_connector_sink_appends(spark, tmp_path):
+    target = str(tmp_path / "sink")
+    df = _actions(spark, 12)
+    sinks.sink_connector(df, target, "parquet")
+    sinks.sink_connector(df, target, "parquet")
+    back = spark.read.parquet(target)
+    assert back.count() == 24 and back.select("_id").distinct().count() == 12
