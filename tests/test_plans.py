@@ -52,3 +52,14 @@ def test_ordered_feed_work_has_no_global_window(spark, sf001):
     assert windows and all(spec.strip() for spec in windows)
     # windows run per (account, range partition) over the written, range-tagged rows
     assert all("_part" in spec and "accountId" in spec for spec in windows)
+
+
+def test_write_classification_reads_keys_only(spark, sf001):
+    from docreindex.jobs import common
+    from docreindex.operators import filters, merges
+    from docreindex.plans import reindex
+
+    selected = filters.select_documents(common.accounts(spark, sf001), common.standard_selection())
+    labelled = merges.classify_keys(reindex.versioned_actions(selected), spark.read.parquet(f"{sf001}/index_docs.parquet"))
+    schemas = re.findall(r"ReadSchema: (struct<.*?>)(?:\s|$)", _plan(labelled))
+    assert schemas and all("summary" not in s and "allAttrs" not in s and "body" not in s for s in schemas)
