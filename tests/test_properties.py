@@ -69,3 +69,28 @@ def test_upsert_matches_the_rule_and_keeps_stored_documents(spark, actions, stor
             expected[i] = (a["version"], a_val if a_val is not None else old[1], b_val if b_val is not None else old[2])
     assert snap == expected
     assert set(stored) <= set(snap)
+
+
+states_st = st.sampled_from(["PUBLISHED", "SEARCHABLE", "HIDDEN", "published", "PUBLISHED ", None])
+countries_st = st.sampled_from(["US", "CA", "GB", "us", "", None])
+dates_st = st.one_of(st.none(), st.integers(0, 300))
+docs_st = st.lists(st.tuples(states_st, countries_st, dates_st, dates_st), min_size=1, max_size=25)
+country_args = st.sampled_from(["all", "US,CA", "ROW", "ROW,US", "all,US", "US, CA", "GB"])
+bounds_st = st.tuples(st.one_of(st.none(), st.integers(0, 300)), st.one_of(st.none(), st.integers(0, 300)))
+
+
+@SETTINGS
+@given(docs=docs_st, countries=country_args, bounds=bounds_st)
+def test_selection_matches_the_rule(spark, docs, countries, bounds):
+    from docreindex.operators import filters
+    from docreindex.schema import accounts_schema
+
+    rows = [(f"{i:03d}", 1, 1, {"state": s, "country": c, "lastModified": lm, "jsLastAppliedDate": js},
+             None, None, None) for i, (s, c, lm, js) in enumerate(docs)]
+    df = spark.createDataFrame(rows, accounts_schema())
+    selection = filters.Selection.from_arguments("PUBLISHED,SEARCHABLE", countries, *bounds)
+    got = {r["_id"] for r in filters.select_documents(df, selection).collect()}
+    codes = None if countries == "all" else countries.split(",")
+    expected = {r[0] for r in rows
+                if model.selected(r[3], ["PUBLISHED", "SEARCHABLE"], codes, bounds[0], bounds[1])}
+    assert got == expected
