@@ -1,9 +1,10 @@
-"""Properties of versioned and upsert writes on generated batches of actions (made up for the tests)."""
+"""Properties of selection, payloads, versioned and upsert writes on generated rows (made up for the tests)."""
 
 from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from docreindex.operators import merges
 from tests import model
@@ -94,3 +95,36 @@ def test_selection_matches_the_rule(spark, docs, countries, bounds):
     expected = {r[0] for r in rows
                 if model.selected(r[3], ["PUBLISHED", "SEARCHABLE"], codes, bounds[0], bounds[1])}
     assert got == expected
+
+
+text_st = st.one_of(st.none(), st.sampled_from(["", " x ", "d1", "Ünï"]))
+list_st = st.one_of(st.none(), st.lists(text_st, max_size=3))
+skill_st = st.one_of(st.none(), st.fixed_dictionaries({"label": text_st,
+                                                       "monthsOfExperience": st.one_of(st.none(), st.integers(0, 9))}))
+label_st = st.one_of(st.none(), st.fixed_dictionaries({"label": text_st}))
+attrs_st = st.one_of(st.none(), st.fixed_dictionaries({
+    "skills": st.one_of(st.none(), st.lists(skill_st, max_size=3)),
+    "occupations": st.one_of(st.none(), st.lists(label_st, max_size=2)),
+    "certifications": st.one_of(st.none(), st.lists(label_st, max_size=2))}))
+doc_st = st.fixed_dictionaries({"accountId": st.one_of(st.none(), st.integers(1, 9)), "summary": text_st,
+                                "additionalInfo": text_st, "allJobDescs": list_st, "allNormalizedJobTitles": list_st,
+                                "anycompany": list_st, "allAttrs": attrs_st})
+
+
+@SETTINGS
+@given(docs=st.lists(doc_st, min_size=1, max_size=12))
+def test_payload_matches_the_rule(spark, docs):
+    import json
+
+    from docreindex.functions import payload
+    from docreindex.schema import accounts_schema
+
+    rows = [(f"{i:03d}", 1, 1, d, None, None, None) for i, d in enumerate(docs)]
+    df = spark.createDataFrame(rows, accounts_schema())
+    got = {r["_id"]: json.loads(r["p"]) for r in df.select(
+        "_id", F.to_json(payload.resume_payload(F.col("esDocument")), {"ignoreNullFields": "false"}).alias("p")
+    ).collect()}
+    for i, d in enumerate(docs):
+        full = {"educations": None, "experiences": None, **(d["allAttrs"] or {})} if d["allAttrs"] else None
+        expected = model.payload({**d, "allAttrs": full})
+        assert got[f"{i:03d}"] == expected
