@@ -89,7 +89,7 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     copies = with_copies(docs, **options).groupBy("row_hash").agg(
         F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows")).filter("_copies > 0")
     kept = F.struct(*docs.columns).alias("_kept")
-    rows = docs.select(kept, F.xxhash64("doc_id", "text").alias("row_hash")).join(copies, "row_hash")
+    rows = docs.select(kept, F.xxhash64("doc_id", "text").alias("row_hash")).join(copies.hint("merge"), "row_hash")
     number = F.row_number().over(Window.partitionBy("row_hash").orderBy("_rows"))
     times = F.expr("_copies div _rows") + (number <= F.col("_copies") % F.col("_rows")).cast("int")
     return rows.withColumn("_times", times).filter("_times > 0").select(

@@ -199,7 +199,8 @@ def grouped(docs: DataFrame, size: int = 5, percent: int = 80, tile_shingles: in
     # one row stands for all with the same set
     chosen = materialize(rows.filter("set_id is not null").groupBy("set_id", "n_shingles").agg(
         F.min("row_hash").alias("row_hash")).join(families, "set_id"), "family-members")
-    sets = docs.join(chosen, "row_hash").select("family", "set_id", "n_shingles", "text").mapInArrow(
+    # family members grow with the corpus, so they are merged with the texts at every size, never broadcast
+    sets = docs.join(chosen.hint("merge"), "row_hash").select("family", "set_id", "n_shingles", "text").mapInArrow(
         _sets(size), "family bigint, set_id bigint, n_shingles bigint, items binary")
     links = tiled(sets, chosen, percent, tile_shingles).groupBy("family", "tile").applyInPandas(
         _tile_links(percent), "a bigint, b bigint")
@@ -231,4 +232,4 @@ def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     # rows equal in id and text share a hash, and only one of them stays
     number = F.row_number().over(Window.partitionBy("row_hash").orderBy("_most"))
     return docs.select(F.struct(*docs.columns).alias("_kept"), F.xxhash64("doc_id", "text").alias("row_hash")).join(
-        kept, "row_hash").withColumn("_number", number).filter("_number <= _most").select("_kept.*")
+        kept.hint("merge"), "row_hash").withColumn("_number", number).filter("_number <= _most").select("_kept.*")
