@@ -37,7 +37,7 @@ def rows():
     texts = [(10 + i, t) for i, t in enumerate(reversed(chain))]
     texts += [(30, other), (31, other.upper().replace("É", "é")), (32, other + "\n"), (30, other), (33, "a b"), (34, "A  b"), (35, "b a"),
               (36, ""), (37, None), (38, " \n"), (36, ""), (None, other), (None, made_up(70, 3)), (39, "x" * 50_000 + " a b"),
-              (40, made_up(60, 4) + " " + " ".join(long.split()[30:85]) + " " + made_up(60, 5)), (41, made_up(3000, 6, 9))]
+              (40, f"{made_up(60, 4)} {made_up(55, 8)} {made_up(60, 5)}"), (42, f"{made_up(55, 8)} {made_up(200, 9)}"), (41, made_up(3000, 6, 9))]
     return [(d, t, None if d == 30 else "s", "f", "r", 1) for d, t in texts]
 
 
@@ -83,7 +83,7 @@ def test_one_row_of_each_group_stays(spark, rows):
     kept = near_duplicates.one_of_each_group(docs)
     assert kept.columns == docs.columns
     ids = Counter(r["doc_id"] for r in kept.collect())
-    assert ids == Counter([10, 30, 33, 35, 36, 36, 37, 38, None, 39, 40, 41])
+    assert ids == Counter([10, 30, 33, 35, 36, 36, 37, 38, None, 39, 40, 41, 42])
 
 
 def test_repeated_passages_are_found(spark, rows):
@@ -91,9 +91,8 @@ def test_repeated_passages_are_found(spark, rows):
     spans = defaultdict(list)
     for r in found:
         spans[r["doc_id"]].append((r["first_word"], r["last_word"]))
-    assert set(spans) == {*range(10, 19), 30, 31, 32, None, 40}
-    (first, last), = spans[40]
-    assert first == 60 and last == 114
+    assert set(spans) == {*range(10, 19), 30, 31, 32, None, 40, 42}
+    assert spans[40] == [(60, 114)] and spans[42] == [(0, 54)]
 
 
 def test_a_shorter_repeat_does_not_count(spark):
