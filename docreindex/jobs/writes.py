@@ -80,13 +80,9 @@ def merge_versioned(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def merge_strict(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All-or-nothing write keyed by the body's account id; no rows when aborted."""
+    """All-or-nothing write keyed by the body's account id; raises ``StrictWriteAborted`` and writes nothing if any fails."""
     actions = plans.fragile_actions(common.accounts(spark, table_dir))
-    try:
-        _, snapshot = merges.merge_strict(_stored(spark, table_dir), actions)
-    except merges.StrictWriteAborted as aborted:
-        log.warning("%s", aborted)
-        return spark.createDataFrame([], "id bigint, version bigint, body string")
+    _, snapshot = merges.merge_strict(_stored(spark, table_dir), actions)
     return merges.snapshot_view(snapshot).drop(merges.VECTOR)
 
 
@@ -112,13 +108,9 @@ def reindex_versioned(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def reindex_fragile(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The standard strict reindex; the written actions, or no rows when it aborts."""
-    try:
-        result = plans.reindex(common.accounts(spark, table_dir), _stored(spark, table_dir),
-                               common.standard_selection(), mode="fragile")
-    except merges.StrictWriteAborted as aborted:
-        log.warning("%s", aborted)
-        return spark.createDataFrame([], "_id string, id bigint, version bigint")
+    """The standard strict reindex; the written actions.  Raises ``StrictWriteAborted`` if any action fails."""
+    result = plans.reindex(common.accounts(spark, table_dir), _stored(spark, table_dir),
+                           common.standard_selection(), mode="fragile")
     _report(result)
     return result.outcomes.select("_id", "id", "version")
 

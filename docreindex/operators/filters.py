@@ -163,9 +163,10 @@ def filter_flat_state_country(df: DataFrame, states: str | list[str],
 
 
 def _utc_instant(bound: str | dt.datetime) -> dt.datetime:
-    if isinstance(bound, dt.datetime):
-        return bound if bound.tzinfo else bound.replace(tzinfo=dt.timezone.utc)
-    return dt.datetime.fromisoformat(bound.strip()).replace(tzinfo=dt.timezone.utc)
+    """The bound as an instant; one without an offset is in UTC."""
+    if not isinstance(bound, dt.datetime):
+        bound = dt.datetime.fromisoformat(bound.strip())
+    return bound.astimezone(dt.timezone.utc) if bound.tzinfo else bound.replace(tzinfo=dt.timezone.utc)
 
 
 def filter_modified_between(df: DataFrame, lower: str | None, upper: str | None,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docreindex.functions.columns import json_text
+from docreindex.functions.columns import conform, json_text
 
 VECTOR_SIZE = 64
 
@@ -123,8 +123,11 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 
     ``change`` is ``inserted`` (only after), ``removed`` (only before) or
     ``replaced`` (version or body differ); unchanged ids are left out.  Bodies
-    are compared as JSON text with every field present.
+    are compared as JSON text over the fields of both, so a field that only one
+    snapshot has counts as null in the other.
     """
+    shared = before.select("body").limit(0).unionByName(after.select("body").limit(0), allowMissingColumns=True).schema["body"].dataType
+    before, after = (d.withColumn("body", conform(F.col("body"), d.schema["body"].dataType, shared)) for d in (before, after))
     old = before.select("id", F.col("version").alias("old_version"), json_text(F.col("body")).alias("_old"))
     new = after.select("id", F.col("version").alias("new_version"), json_text(F.col("body")).alias("_new"))
     change = (F.when(F.col("_old").isNull() & F.col("old_version").isNull(), F.lit("inserted"))

@@ -64,8 +64,11 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or ``None`` when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as problem:
+        # a missing or still empty folder; anything else means that a written table cannot be read
+        if problem.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _ranked_rows(rows: DataFrame, body_type: StructType, from_store: bool) -> DataFrame:

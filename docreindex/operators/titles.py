@@ -2,7 +2,7 @@
 
 Training data are documents that carry titles: the label is the first
 normalised title (trimmed, lower-cased), the features are the document's
-skill labels (trimmed, lower-cased) counted over a bounded vocabulary.  A
+skill labels (trimmed, lower-cased) hashed into a fixed number of counters.  A
 multinomial naive Bayes model is fitted with MLlib; documents are split into
 training and held-out sets by a hash of their store id, so the split is
 reproducible and needs no sampling.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +46,13 @@ class TitleModel:
     majority_accuracy: float | None
 
 
-def fit_title_model(examples: DataFrame, vocabulary: int = 4096, smoothing: float = 1.0) -> TitleModel:
+def fit_title_model(examples: DataFrame, buckets: int = 1 << 14, smoothing: float = 1.0) -> TitleModel:
     train = examples.filter(F.col("title").isNotNull() & ~F.col("held_out"))
     indexer = StringIndexer(inputCol="title", outputCol="label", handleInvalid="keep")
     pipeline = Pipeline(stages=[
         indexer,
-        CountVectorizer(inputCol="skills", outputCol="features", vocabSize=vocabulary, minDF=1.0),
+        # hashing keeps every skill and needs no vocabulary on the driver
+        HashingTF(inputCol="skills", outputCol="features", numFeatures=buckets),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
     ])
     model = pipeline.fit(train)

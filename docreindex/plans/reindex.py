@@ -75,11 +75,12 @@ def fragile_actions(selected: DataFrame) -> DataFrame:
 def reindex(accounts: DataFrame, stored: DataFrame | None, selection: filters.Selection,
             mode: str = "default", index_mode: str = "DEFAULT",
             encoder_factory: Callable[[], Encoder] | None = None, model_batch_size: int = 100,
-            now: dt.datetime | None = None) -> ReindexResult:
+            now: dt.datetime | None = None, concurrency: int = 1, retries: int = 0) -> ReindexResult:
     """Run one reindex of the first entry point and return its outcome.
 
     The mode is checked before anything is read.  ``dry`` and ``fragile`` never
-    call the encoder, whatever ``index_mode`` says.
+    call the encoder, whatever ``index_mode`` says.  ``concurrency`` and
+    ``retries`` apply to the encoder calls of each task.
     """
     check_mode(mode)
     selected = filters.select_documents(accounts, selection)
@@ -97,7 +98,8 @@ def reindex(accounts: DataFrame, stored: DataFrame | None, selection: filters.Se
         if encoder_factory is None:
             raise ValueError("index_mode WITH_EMBEDDING needs an encoder factory")
         shaped = selected.withColumn("payload", json_text(payload.resume_payload(F.col("esDocument"))))
-        embedded = materialize(embed_strict(shaped, encoder_factory, model_batch_size), "embedded")
+        embedded = materialize(embed_strict(shaped, encoder_factory, model_batch_size,
+                                            concurrency=concurrency, retries=retries), "embedded")
         selected = documents.attach_vector(embedded.drop("payload"), F.col("resumeVector")).drop("resumeVector")
     actions = versioned_actions(selected)
     labelled, counts = materialize_observed(merges.classify_keys(actions, stored), "outcomes",
@@ -160,7 +162,7 @@ class UpsertResult:
 def reindex_upsert(accounts: DataFrame, stored: DataFrame, states: str, countries: str | None,
                    from_date: str | None, to_date: str | None,
                    encoder_factory: Callable[[], Encoder] | None = None, model_batch_size: int = 1,
-                   now: dt.datetime | None = None) -> UpsertResult:
+                   now: dt.datetime | None = None, concurrency: int = 1, retries: int = 0) -> UpsertResult:
     """The second entry point: select on flat columns, pick one row per id, upsert.
 
     With an encoder, each winner's structured payload is embedded once; a
@@ -176,7 +178,8 @@ def reindex_upsert(accounts: DataFrame, stored: DataFrame, states: str, countrie
     winners = merges.upsert_winners(actions.observe(seen, F.count_if(F.col("id").isNull()).alias("rows")))
     if encoder_factory is not None:
         shaped = winners.withColumn("payload", json_text(payload.resume_payload_structured(F.col("body"))))
-        embedded = materialize(embed_lenient(shaped, encoder_factory, model_batch_size), "embedded-lenient")
+        embedded = materialize(embed_lenient(shaped, encoder_factory, model_batch_size,
+                                             concurrency=concurrency, retries=retries), "embedded-lenient")
         winners = embedded.withColumn("body", F.col("body").withField(merges.VECTOR, F.col("resumeVector"))) \
             .drop("payload", "resumeVector")
     else:

@@ -27,7 +27,7 @@ BOM = "﻿"
 
 
 def _strip_bom(line: Column) -> Column:
-    return F.when(line.startswith(BOM), F.substring(line, 2, 1 << 30)).otherwise(line)
+    return F.when(line.startswith(BOM), F.substr(line, F.lit(2))).otherwise(line)
 
 
 def parse_export_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

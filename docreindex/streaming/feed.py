@@ -22,6 +22,8 @@ lives on executor disk rather than in memory.
 from __future__ import annotations
 
 import logging
+from fnmatch import fnmatch
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +38,17 @@ log = logging.getLogger("docreindex")
 
 def read_feed(spark: SparkSession, folder: str, name_glob: str | None = None,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change feed stored as Parquet files in ``folder`` (optionally only names matching ``name_glob``)."""
+    """The change feed stored as Parquet files in ``folder`` (optionally only names matching ``name_glob``).
+
+    A name may also be that of a sub-folder of part files.  A name that matches nothing raises.
+    """
     pattern = f"{folder.rstrip('/')}/{name_glob}" if name_glob else folder
-    schema = spark.read.parquet(pattern).schema
-    reader = spark.readStream.schema(schema)
-    if name_glob:
+    stored = spark.read.parquet(pattern)
+    reader = spark.readStream.schema(stored.schema)
+    if name_glob and all(fnmatch(unquote(f).rsplit("/", 1)[-1], name_glob) for f in stored.inputFiles()):
         reader = reader.option("pathGlobFilter", name_glob)
+    else:
+        folder = pattern
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

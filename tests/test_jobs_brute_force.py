@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from docreindex.jobs import documents, export, index, replies, writes
+from docreindex.operators import merges
 from tests import model
 
 FOLDERS = ["sf001", "odd"]
@@ -112,8 +113,13 @@ def test_strict_writes_abort_or_write(spark, table_dir):
                for r in model.rows(table_dir, "accounts")]
     stored = {k: v[0] for k, v in model.stored_snapshot(table_dir).items()}
     all_indexed = all(o == "indexed" for o, _ in model.classify(actions, stored).values())
-    got = writes.merge_strict(spark, table_dir).count()
-    assert (got > 0) == all_indexed
+    if all_indexed:
+        assert writes.merge_strict(spark, table_dir).count() > 0
+    else:
+        with pytest.raises(merges.StrictWriteAborted):
+            writes.merge_strict(spark, table_dir)
+        with pytest.raises(merges.StrictWriteAborted):
+            writes.reindex_fragile(spark, table_dir)
 
 
 def _shape(doc, sections):
