@@ -37,10 +37,10 @@ def with_shards(docs: DataFrame, shards: int = 24, seed: int = 17, keep: list[st
     ranked = ranked.join(counts, F.col("_source").eqNullSafe(F.col("_s"))).withColumn(
         "_spread", (F.col("_rank") - 0.5) / F.col("_in_source")).drop("_s")
     placed = with_running_total(materialize(ranked, "shard-ranks"), [], "_spread", _PLACE, F.lit(1), "_place")
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
-    place = F.col("_place") - 1
-    shard = F.expr(f"(_place - 1) * {shards} div _total")
-    return placed.join(F.broadcast(total)).select(
+    total = max(rows.count(), 1)
+    # a shard takes the places from ceil(shard * total / shards) on
+    shard = F.expr(f"(_place - 1) * {shards} div {total}")
+    first = F.expr(f"(((_place - 1) * {shards} div {total}) * {total} + {shards - 1}) div {shards}")
+    return placed.select(
         "_kept.*", F.col("_size").alias("size"), F.col("_text_crc32").alias("text_crc32"),
-        shard.cast("int").alias("shard"),
-        (place - F.expr(f"(((_place - 1) * {shards} div _total) * _total + {shards - 1}) div {shards}")).alias("slot"))
+        shard.cast("int").alias("shard"), (F.col("_place") - 1 - first).alias("slot"))
