@@ -38,8 +38,13 @@ def parse_export_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .withColumn("_typed", F.from_json("_text", TYPED))
     # ``json_object_keys`` is null unless the whole text is one JSON object, so
     # truncated lines are caught whatever fields a later projection prunes.
-    is_object = F.json_object_keys(F.col("_text")).isNotNull()
-    oid_ok = F.col("_raw._id").rlike(r'^\{"\$oid":"') & F.col("_typed._id.`$oid`").isNotNull()
+    # Spark's JSON functions stop at the end of the first value; inside brackets and
+    # inside braces, text that follows the object makes the whole invalid.
+    alone = (F.json_array_length(F.concat(F.lit("["), "_text", F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"line":'), "_text", F.lit("}"))).isNotNull()
+    is_object = F.json_object_keys(F.col("_text")).isNotNull() & F.coalesce(alone, F.lit(False))
+    store_id = F.try_variant_get(F.try_parse_json("_raw._id"), "$['$oid']", "variant")
+    oid_ok = F.coalesce(F.schema_of_variant(store_id) == "STRING", F.lit(False))
     long_wrapped = F.from_json(F.col("_raw.accountId"), "struct<`$numberLong`: string>")["$numberLong"]
     wrapped_ok = F.col("_raw.accountId").startswith("{") & long_wrapped.rlike(INTEGER)
     account = F.coalesce(F.col("_typed.accountId"), F.when(wrapped_ok, long_wrapped.cast("bigint")))

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from docreindex.jobs import stream
 from docreindex.operators import embed, filters, index_checks, index_log
 from docreindex.session import read_table
+from docreindex.sources.export import parse_export_lines
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,20 @@ def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
     (tmp_path / "broken.parquet").write_text("not a table")
     with pytest.raises(Exception):
         index_log.read_or_none(spark, str(tmp_path)).count()
+
+
+# export lines made up to be odd: text after the object, another key before the id, ids of other types
+@pytest.mark.parametrize("line, reason", [
+    ('{"_id":{"$oid":"a"},"accountId":1} ', None),
+    ('{"_id":{"$oid":"a"},"accountId":1} x', "not a JSON object"),
+    ('{"_id":{"$oid":"a"},"accountId":1}{"b":2}', "not a JSON object"),
+    ('{"_id":{"$oid":"a"},"accountId":1},{"b":2}', "not a JSON object"),
+    ('{"_id":{"$oid":"a"},"accountId":1}] x', "not a JSON object"),
+    ('{"_id":{"k":1, "$oid": "a"},"accountId":1}', None),
+    ('{"_id":{"$oid":5},"accountId":1}', "bad _id"),
+    ('{"_id":"a","accountId":1}', "bad _id"),
+    ('{"accountId":1}', "bad _id"),
+])
+def test_export_lines_must_be_one_object_with_a_text_id(spark, line, reason):
+    row, = parse_export_lines(spark.createDataFrame([(line,)], "line string")).collect()
+    assert row["reason"] == reason and (reason or row["_id"] == "a")
