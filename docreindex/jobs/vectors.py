@@ -18,12 +18,8 @@ def similar_resumes_exact(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def similar_resumes_approx(spark: SparkSession, table_dir: str) -> DataFrame:
-    """About the five most similar résumés, searching the 12 nearest k-means cells (of at least 16).
-
-    Stored vectors show little cluster structure, so a high probe share is needed
-    to keep nine in ten listed neighbours among the exact ones.
-    """
-    return vectors.approx_neighbors(_vectors(spark, table_dir), k=5, probes=12)
+    """About the five most similar résumés, searching as many k-means cells as nine in ten true neighbours need."""
+    return vectors.approx_neighbors(_vectors(spark, table_dir), k=5)
 
 
 def resume_vector_clusters(spark: SparkSession, table_dir: str, cells: int = 12) -> DataFrame:

@@ -124,13 +124,34 @@ def _nearest_cells(centroids: np.ndarray, probes: int):
     return assign
 
 
-def _place(vectors: DataFrame, n: int, cells: int | None, probes: int, block_rows: int, seed: int,
-           max_cells: int) -> tuple[DataFrame, np.ndarray, int]:
-    """Fit routing cells and give every vector its home cell and its ``probes`` nearest cells."""
-    cells = min(cells or max(16, math.ceil(n / block_rows)), max_cells)
+def _routing_cells(vectors: DataFrame, n: int, cells: int | None, block_rows: int, seed: int) -> np.ndarray:
+    """Centroids of at least 16 cells, about one for each block of rows."""
+    cells = min(cells or max(16, math.ceil(n / block_rows)), n)
     # cells only route the search, so a rough partition is enough
-    centroids = _unit_centroids(cluster_vectors(vectors, cells, seed, max_iter=8, init_mode="random"))
-    return vectors.mapInPandas(_nearest_cells(centroids, min(probes, cells)), PLACED), centroids, cells
+    return _unit_centroids(cluster_vectors(vectors, cells, seed, max_iter=8, init_mode="random"))
+
+
+def _place(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
+    """Give every vector its home cell and its ``probes`` nearest cells."""
+    return vectors.mapInPandas(_nearest_cells(centroids, min(probes, len(centroids))), PLACED)
+
+
+def _probes_for(vectors: DataFrame, centroids: np.ndarray, k: int, recall: float, block_rows: int,
+                sample_rows: int) -> int:
+    """How many nearest cells hold ``recall`` of the true neighbours, measured on sampled queries against all vectors."""
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+    # fresh aliases, as both derive from one frame
+    every, asked = (v.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.lit(0).alias("cell"))
+                    for v in (vectors, sample))
+    true = _rank(_search(asked, every, k, block_rows), k)
+    side = lambda name: vectors.select(F.col("id").alias(name), F.col("vector").alias(name + "_vector"))
+    pairs = true.join(side("query"), F.col("id") == F.col("query")).join(
+        side("near"), F.col("neighbor_id") == F.col("near")).select("query_vector", "near_vector").toPandas()
+    if pairs.empty:
+        return len(centroids)
+    queries, near = (_matrix(pairs[c]) @ centroids.T for c in ("query_vector", "near_vector"))
+    home = queries[np.arange(len(pairs)), near.argmax(axis=1)]
+    return max(1, int(np.quantile((queries >= home[:, None]).sum(axis=1), recall, method="higher")))
 
 
 def _search(queries: DataFrame, data: DataFrame, k: int, block_rows: int) -> DataFrame:
@@ -143,8 +164,6 @@ def _search(queries: DataFrame, data: DataFrame, k: int, block_rows: int) -> Dat
              .join(queries.groupBy("cell").agg(F.count(F.lit(1)).alias("nq")), "cell", "full_outer")
              .select("cell", F.greatest(F.lit(1), F.ceil(F.coalesce("nd", F.lit(0)) / block_rows)).cast("int").alias("sd"),
                      F.greatest(F.lit(1), F.ceil(F.coalesce("nq", F.lit(0)) / block_rows)).cast("int").alias("sq")))
-    # one row per cell, and cells are capped by a parameter, so it is broadcast
-    sizes = F.broadcast(sizes)
     q_tiles = (queries.join(sizes, "cell").withColumn("qb", _block("id", F.col("sq")))
                .withColumn("db", F.explode(F.sequence(F.lit(0), F.col("sd") - 1)))
                .select("cell", "qb", "db", "id", "vector"))
@@ -171,24 +190,23 @@ def _single_tile(vectors: DataFrame, k: int, block_rows: int) -> DataFrame:
     return _rank(_search(queries, data, k, block_rows), k)
 
 
-def approx_neighbors(vectors: DataFrame, k: int = 5, cells: int | None = None, probes: int = 8,
-                     block_rows: int = 4096, seed: int = 7, max_cells: int = 4096) -> DataFrame:
-    """About each vector's ``k`` most similar others, searching only its ``probes`` nearest cells.
+def approx_neighbors(vectors: DataFrame, k: int = 5, cells: int | None = None, probes: int | None = None,
+                     block_rows: int = 4096, seed: int = 7, recall: float = 0.95, sample_rows: int = 256) -> DataFrame:
+    """About each vector's ``k`` most similar others, searching only its nearest cells.
 
-    Similarities are exact cosines of the listed pairs; recall depends on
-    ``probes`` relative to ``cells`` and on how clustered the vectors are.  By
-    default the number of cells grows with the data (at least 16, about one
-    block of ``block_rows`` per cell, at most ``max_cells``), so the work grows
-    with ``n * probes * block_rows`` rather than with ``n`` squared.  The cap
-    bounds what every task receives (the centroids) and the broadcast per-cell
-    table; beyond it, large cells are split into tiles.  When every vector fits
-    in one block the single tile is searched exactly, which is cheaper.
+    Similarities are exact cosines of the listed pairs.  The number of cells grows
+    with the data (at least 16, about one block of ``block_rows`` each).  How many of
+    them a query searches is measured, unless ``probes`` is given: enough for
+    ``recall`` of the true neighbours of ``sample_rows`` queries.  The less clustered the
+    vectors are, the more cells that takes.
     """
     n = vectors.count()
-    if n <= block_rows and cells is None:
+    if not n:
         return _single_tile(vectors, k, block_rows)
-    placed, _, _ = _place(vectors, n, cells, probes, block_rows, seed, max_cells)
-    data, probed = _members_and_probes(placed)
+    centroids = _routing_cells(vectors, n, cells, block_rows, seed)
+    probes = probes or _probes_for(vectors, centroids, k, recall, block_rows, sample_rows)
+    # written once: members and queries read the same placement
+    data, probed = _members_and_probes(materialize(_place(vectors, centroids, probes), "vector-cells"))
     return _rank(_search(probed, data, k, block_rows), k)
 
 
@@ -217,23 +235,22 @@ def _remaining_cells(centroids: np.ndarray, min_cos: dict, chunk: int = 1024):
 
 
 def exact_neighbors(vectors: DataFrame, k: int = 5, block_rows: int = 4096, cells: int | None = None,
-                    probes: int = 4, seed: int = 7, max_cells: int = 4096) -> DataFrame:
+                    probes: int = 4, seed: int = 7) -> DataFrame:
     """Each vector's ``k`` most cosine-similar other vectors, ties to the smaller id.
 
     Probes the nearest cells first, then searches only the cells whose bound can
     still beat each query's ``k``-th similarity; the result equals a comparison
-    of all pairs.  When every vector fits in one block, that one tile is all
-    there is to search.
+    of all pairs.
     """
     n = vectors.count()
-    if n <= block_rows and cells is None:
+    if not n:
         return _single_tile(vectors, k, block_rows)
-    placed, centroids, _ = _place(vectors, n, cells, probes, block_rows, seed, max_cells)
+    centroids = _routing_cells(vectors, n, cells, block_rows, seed)
     # written once: every later step reads the same placement
-    placed = materialize(placed, "vector-cells")
+    placed = materialize(_place(vectors, centroids, probes), "vector-cells")
     data, probed = _members_and_probes(placed)
     first = _search(probed, data, k, block_rows)
-    # smallest cosine of a member to its own centroid, per cell (one row per cell, capped)
+    # smallest cosine of a member to its own centroid, per cell (one row per cell)
     min_cos = {r["home"]: r["c"] for r in placed.groupBy("home").agg(F.min("home_cos").alias("c")).collect()}
     found = _rank(first, k).groupBy("id").agg(F.count(F.lit(1)).alias("found"), F.min("similarity").alias("low"))
     current = placed.join(found, "id", "left").select(

@@ -51,7 +51,7 @@ def test_approximate_neighbours_keep_nine_in_ten(spark, sf001, exact_sf001):
     vecs = vectors.stored_vectors(spark.read.parquet(f"{sf001}/index_docs.parquet"))
     # the job's settings, and the cell search forced by a small block size
     for approx in (jobs.similar_resumes_approx(spark, sf001).collect(),
-                   vectors.approx_neighbors(vecs, 5, probes=12, block_rows=16).collect()):
+                   vectors.approx_neighbors(vecs, 5, cells=100).collect()):
         assert sum((r["id"], r["neighbor_id"]) in exact for r in approx) / len(approx) >= 0.9
         assert all(1 <= r["rank"] <= 5 and r["id"] != r["neighbor_id"] for r in approx)
 
