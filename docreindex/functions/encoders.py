@@ -21,19 +21,36 @@ class PayloadShapeEncoder:
     """Maps each payload to ``[size(section) for section in sections]`` as floats.
 
     A list section contributes its number of entries, a text section its length
-    in characters.  ``fail_on`` (a predicate over the parsed payload) makes the
-    whole batch fail, to rehearse error handling.
+    in characters; zeros fill the vector up to ``width``.  ``fail_on`` (a
+    predicate over the parsed payload) makes the whole batch fail with status
+    400, to rehearse error handling.
     """
 
-    def __init__(self, sections: Sequence[str], fail_on: Callable[[dict], bool] | None = None):
+    def __init__(self, sections: Sequence[str], fail_on: Callable[[dict], bool] | None = None, width: int = 0):
         self.sections = tuple(sections)
         self.fail_on = fail_on
+        self.padding = [0.0] * (width - len(self.sections))
 
     def __call__(self, payloads: list) -> list:
         docs = [json.loads(p) for p in payloads]
         if self.fail_on is not None and any(self.fail_on(d) for d in docs):
-            raise EncoderError("payload rejected by the encoder")
-        return [[float(len(d.get(s) or "")) for s in self.sections] for d in docs]
+            raise EncoderError("payload rejected by the encoder", status=400)
+        return [[float(len(d.get(s) or "")) for s in self.sections] + self.padding for d in docs]
+
+
+class BusyAtFirst:
+    """Wraps an encoder so that every call fails with status 503 once, to rehearse repeated calls."""
+
+    def __init__(self, encoder: Callable[[list], list]):
+        self.encoder = encoder
+        self.seen: set[int] = set()
+
+    def __call__(self, payloads: list) -> list:
+        call = hash(tuple(payloads))
+        if call not in self.seen:
+            self.seen.add(call)
+            raise EncoderError("the encoder is busy", status=503)
+        return self.encoder(payloads)
 
 
 def account_divisible_by(divisor: int, null_fails: bool) -> Callable[[dict], bool]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docreindex.functions import payload
 from docreindex.functions.columns import json_text
 from docreindex.jobs import common
-from docreindex.operators import batches
+from docreindex.operators import batches, documents
 
 MODEL_BATCH = 100
 BUCKETS = 4
@@ -40,18 +40,12 @@ def request_body_sizes(spark: SparkSession, table_dir: str) -> DataFrame:
         "bucket", "batch", F.size("ids").alias("requests"), F.octet_length("body").cast("bigint").alias("body_bytes"))
 
 
-BULK_MAX_ENTRIES = 1000
-BULK_MAX_BYTES = 5 * 1024 * 1024
-
-
 def bulk_call_plan(spark: SparkSession, table_dir: str) -> DataFrame:
     """How each task would cut its index actions into bulk calls of at most 1,000 entries and 5 MB."""
-    from docreindex.operators import documents
-
     df = common.accounts(spark, table_dir)
     actions = df.select("_id", F.col("accountId").alias("id"), "version",
                         json_text(documents.indexed_body(df)).alias("source"))
-    planned = batches.plan_bulk_calls(actions, BULK_MAX_ENTRIES, BULK_MAX_BYTES)
+    planned = batches.plan_bulk_calls(actions)
     return planned.select("_id", "id", "part", "call", "bytes")
 
 

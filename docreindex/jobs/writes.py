@@ -1,20 +1,19 @@
 """Write jobs: outcomes, merges, reindex runs, embedding and sinks.
 
-Jobs that stand for an aborted strict write return an empty result with the
-usual columns (the library operators raise; the job reports the abort in the
-log and outputs no rows).
+A strict write that would not be complete raises and writes nothing.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docreindex.functions import payload
 from docreindex.functions.columns import json_text
-from docreindex.functions.encoders import PayloadShapeEncoder, account_divisible_by
+from docreindex.functions.encoders import BusyAtFirst, PayloadShapeEncoder, account_divisible_by
 from docreindex.jobs import common
 from docreindex.operators import documents, index_checks, merges, outcomes, sinks
 from docreindex.operators.embed import embed_lenient as embed_lenient_op
@@ -184,10 +183,10 @@ def rehearsal_bulk_client():
 
     def send(actions: list) -> list:
         out = []
-        for action_id, _version, _source in actions:
-            if action_id is None or action_id % 50 == 0:
+        for action in actions:
+            if action.id is None or action.id % 50 == 0:
                 out.append(400)
-            elif action_id % 7 == 0:
+            elif action.id % 7 == 0:
                 out.append(409)
             else:
                 out.append(201)
@@ -202,7 +201,44 @@ def sink_bulk(spark: SparkSession, table_dir: str) -> DataFrame:
     keyed = df.select("_id", F.col("accountId").alias("id"), "version",
                       json_text(documents.indexed_body(df)).alias("source"))
     statuses = sinks.sink_bulk(keyed, rehearsal_bulk_client, batch_size=500, retries=3)
-    return materialize(statuses, "bulk-statuses")
+    return materialize(statuses.select("_id", "id", "status", "error"), "bulk-statuses")
+
+
+class RehearsalLiveIndex:
+    """A stand-in live index with made-up, deterministic answers for rehearsing a delivery.
+
+    By an action's id, first match wins: 400 for null or divisible by 50; 409
+    for 7; always 429 for 13; 429 the first two times for 11; else 201.
+    """
+
+    def __init__(self):
+        self.seen: Counter = Counter()
+
+    def _answer(self, action: sinks.BulkAction) -> int:
+        self.seen[action.key] += 1
+        if action.id is None or action.id % 50 == 0:
+            return 400
+        if action.id % 7 == 0:
+            return 409
+        if action.id % 13 == 0 or (action.id % 11 == 0 and self.seen[action.key] <= 2):
+            return sinks.TOO_MANY_REQUESTS
+        return 201
+
+    def __call__(self, actions: list[sinks.BulkAction]) -> list[int]:
+        return [self._answer(a) for a in actions]
+
+
+def reindex_to_live_index(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Embed the standard selection and deliver it to a live index; one outcome per selected document.
+
+    Encoder and index are stand-ins that are busy at times, so no pause between attempts is needed.
+    """
+    result = plans.reindex_live(common.accounts(spark, table_dir), common.standard_selection(), RehearsalLiveIndex,
+                                lambda: BusyAtFirst(PayloadShapeEncoder(FULL_SHAPE)), backoff_s=0.0)
+    _report(result)
+    vectors = result.actions.select("_id", "version", F.col("body")[merges.VECTOR].alias("vector"))
+    return result.outcomes.join(vectors, "_id").select("_id", "id", "version", "vector", "attempts", "status",
+                                                       "outcome")
 
 
 # ---- the result stated in SQL (DuckDB, tables as views under their names) -----------

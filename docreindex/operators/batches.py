@@ -42,34 +42,51 @@ def encode_requests(batched: DataFrame, payload_json: str, request_id: str, orde
     return grouped.select("bucket", "batch", F.transform("m", lambda x: x["id"]).alias("ids"), body.alias("body"))
 
 
-def plan_bulk_calls(actions: DataFrame, max_entries: int = 1000, max_bytes: int = 5 * 1024 * 1024,
+MAX_CALL_ENTRIES, MAX_CALL_BYTES = 1000, 5 * 1024 * 1024
+
+
+class BulkCalls:
+    """Places actions into bulk calls in order, as a bulk writer fills its buffer.
+
+    An action starts a new call when the current one already holds
+    ``max_entries`` actions or the action's bytes would take it over
+    ``max_bytes``, so a single larger action gets a call of its own.
+    """
+
+    def __init__(self, max_entries: int = MAX_CALL_ENTRIES, max_bytes: int = MAX_CALL_BYTES):
+        if max_entries < 1 or max_bytes < 1:
+            raise ValueError("bulk limits must be positive")
+        self.max_entries, self.max_bytes = max_entries, max_bytes
+        self.call = self.entries = self.used = 0
+
+    def place(self, size: int | None) -> int:
+        """The number of the call that the next action, of ``size`` bytes, goes into."""
+        size = size or 0
+        if self.entries and (self.entries >= self.max_entries or self.used + size > self.max_bytes):
+            self.call, self.entries, self.used = self.call + 1, 0, 0
+        self.entries, self.used = self.entries + 1, self.used + size
+        return self.call
+
+
+def plan_bulk_calls(actions: DataFrame, max_entries: int = MAX_CALL_ENTRIES, max_bytes: int = MAX_CALL_BYTES,
                     source_col: str = "source", order: str = "_id") -> DataFrame:
-    """Cut each partition's actions, in ``order``, into bulk calls within entry and byte limits.
+    """Show how :class:`BulkCalls` cuts each partition's actions, taken in ``order``.
 
-    Greedy, as a bulk writer fills its buffer: an action starts a new call when
-    the current one already holds ``max_entries`` actions or the action's bytes
-    would take it over ``max_bytes`` (a single larger action gets a call of its
-    own).  Adds ``part`` (the task), ``call`` (its sequence within the task) and
-    ``bytes``; no shuffle is added beyond the sort within partitions.
+    Replaces ``source_col`` by its size in ``bytes`` and adds ``part`` (the
+    task) and ``call`` (its sequence within the task); no shuffle is added
+    beyond the sort within partitions, and documents stay out of Python.
     """
-    if max_entries < 1 or max_bytes < 1:
-        raise ValueError("bulk limits must be positive")
-    sized = actions.withColumn("bytes", F.octet_length(source_col).cast("long")) \
+    BulkCalls(max_entries, max_bytes)  # refuses bad limits before any task starts
+    sized = actions.withColumn("bytes", F.octet_length(source_col).cast("long")).drop(source_col) \
         .withColumn("part", F.spark_partition_id()).sortWithinPartitions(order)
     schema = StructType(list(sized.schema.fields) + [StructField("call", IntegerType(), False)])
 
     def cut(batches):
-        call, entries, used = 0, 0, 0
+        calls = BulkCalls(max_entries, max_bytes)
         for rb in batches:
             sizes = rb.column(rb.schema.get_field_index("bytes")).to_pylist()
-            calls = []
-            for b in sizes:
-                b = b or 0
-                if entries and (entries >= max_entries or used + b > max_bytes):
-                    call, entries, used = call + 1, 0, 0
-                calls.append(call)
-                entries, used = entries + 1, used + b
-            yield pa.RecordBatch.from_arrays(rb.columns + [pa.array(calls, type=pa.int32())],
-                                             names=[f.name for f in schema.fields])
+            yield pa.RecordBatch.from_arrays(
+                rb.columns + [pa.array([calls.place(b) for b in sizes], type=pa.int32())],
+                names=[f.name for f in schema.fields])
 
     return sized.mapInArrow(cut, schema)

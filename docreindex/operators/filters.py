@@ -169,11 +169,42 @@ def _utc_instant(bound: str | dt.datetime) -> dt.datetime:
     return bound.astimezone(dt.timezone.utc) if bound.tzinfo else bound.replace(tzinfo=dt.timezone.utc)
 
 
-def filter_modified_between(df: DataFrame, lower: str | None, upper: str | None,
-                            column: str = "lastModifiedDate") -> DataFrame:
+def modified_between_predicate(lower: str | None, upper: str | None,
+                               column: str = "lastModifiedDate") -> Column | None:
     """Modification timestamp within inclusive UTC bounds; a null or empty bound is skipped."""
+    parts = []
     if lower not in (None, ""):
-        df = df.filter(F.col(column) >= F.lit(_utc_instant(lower)))
+        parts.append(F.col(column) >= F.lit(_utc_instant(lower)))
     if upper not in (None, ""):
-        df = df.filter(F.col(column) <= F.lit(_utc_instant(upper)))
-    return df
+        parts.append(F.col(column) <= F.lit(_utc_instant(upper)))
+    return reduce(lambda a, b: a & b, parts) if parts else None
+
+
+def filter_modified_between(df: DataFrame, lower: str | None, upper: str | None,
+                            column: str = "lastModifiedDate") -> DataFrame:
+    """Keep rows that :func:`modified_between_predicate` accepts."""
+    return _apply(df, modified_between_predicate(lower, upper, column))
+
+
+# ---- both entry points -------------------------------------------------------
+
+
+def entry_point_differences(df: DataFrame, states: str, countries: str, from_ms: int, to_ms: int,
+                            from_date: str, to_date: str) -> DataFrame:
+    """Documents that exactly one entry point selects, and which conditions disagree.
+
+    The first judges the nested state, country and activity dates, the second
+    their flat copies and the modification time.  A null meets no condition.
+    """
+    def met(predicate: Column) -> Column:
+        return F.coalesce(predicate, F.lit(False))
+
+    listed = split_list(countries)
+    first = {"state": met(state_predicate(states)), "country": met(F.col(COUNTRY).isin(listed)),
+             "date": met(active_window_predicate(from_ms, to_ms))}
+    second = {"state": met(state_predicate(states, "state")), "country": met(F.col("country").isin(listed)),
+              "date": met(modified_between_predicate(from_date, to_date))}
+    by_first, by_second = (reduce(lambda a, b: a & b, side.values()) for side in (first, second))
+    return df.filter(by_first != by_second).select(
+        "_id", "accountId", F.when(by_first, F.lit("first")).otherwise(F.lit("second")).alias("selected_by"),
+        *[(first[k] != second[k]).alias(f"{k}_differs") for k in first])

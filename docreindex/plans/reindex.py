@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from docreindex.functions import payload
 from docreindex.functions.columns import json_text
 from docreindex.operators import documents, filters, index_log, merges, outcomes
+from docreindex.operators.batches import MAX_CALL_ENTRIES
 from docreindex.operators.embed import Encoder, embed_lenient, embed_strict
-from docreindex.operators.sinks import sink_dry_run
+from docreindex.operators.replies import item_outcome
+from docreindex.operators.sinks import BulkClient, sink_bulk, sink_dry_run
 from docreindex.session import materialize, materialize_observed
 
 MODES = ("dry", "fragile", "default")
@@ -72,6 +74,21 @@ def fragile_actions(selected: DataFrame) -> DataFrame:
     return versioned_actions(selected, id_column="esDocument.accountId", keep_all_fields=True)
 
 
+def embedded_actions(selected: DataFrame, encoder_factory: Callable[[], Encoder], model_batch_size: int,
+                     concurrency: int, retries: int, backoff_s: float = 1.0) -> DataFrame:
+    """Versioned actions whose bodies carry the document's vector, written once after the encoder.
+
+    Only the actions are written: the payloads and the unindexed fields they are made of are not.
+    """
+    shaped = selected.select("_id", F.col("accountId").alias("id"), "version",
+                             documents.indexed_body(selected).alias("body"),
+                             json_text(payload.resume_payload(F.col("esDocument"))).alias("payload"))
+    embedded = embed_strict(shaped, encoder_factory, model_batch_size, vector_col="vector", concurrency=concurrency,
+                            retries=retries, backoff_s=backoff_s)
+    return materialize(documents.attach_vector(embedded, F.col("vector"), "body").drop("payload", "vector"),
+                       "embedded")
+
+
 def reindex(accounts: DataFrame, stored: DataFrame | None, selection: filters.Selection,
             mode: str = "default", index_mode: str = "DEFAULT",
             encoder_factory: Callable[[], Encoder] | None = None, model_batch_size: int = 100,
@@ -97,11 +114,9 @@ def reindex(accounts: DataFrame, stored: DataFrame | None, selection: filters.Se
     if index_mode == WITH_EMBEDDING:
         if encoder_factory is None:
             raise ValueError("index_mode WITH_EMBEDDING needs an encoder factory")
-        shaped = selected.withColumn("payload", json_text(payload.resume_payload(F.col("esDocument"))))
-        embedded = materialize(embed_strict(shaped, encoder_factory, model_batch_size,
-                                            concurrency=concurrency, retries=retries), "embedded")
-        selected = documents.attach_vector(embedded.drop("payload"), F.col("resumeVector")).drop("resumeVector")
-    actions = versioned_actions(selected)
+        actions = embedded_actions(selected, encoder_factory, model_batch_size, concurrency, retries)
+    else:
+        actions = versioned_actions(selected)
     labelled, counts = materialize_observed(merges.classify_keys(actions, stored), "outcomes",
                                             outcomes.outcome_metrics())
     snapshot = merges.write_snapshot(
@@ -111,6 +126,27 @@ def reindex(accounts: DataFrame, stored: DataFrame | None, selection: filters.Se
                          actions=actions)
 
 
+def reindex_live(accounts: DataFrame, selection: filters.Selection, client_factory: Callable[[], BulkClient],
+                 encoder_factory: Callable[[], Encoder] | None = None, model_batch_size: int = 100,
+                 concurrency: int = 4, retries: int = 3, bulk_size: int = MAX_CALL_ENTRIES,
+                 backoff_s: float = 1.0) -> ReindexResult:
+    """A reindex that delivers to a live index and takes its outcomes from the index's replies.
+
+    With an encoder each body carries its vector; an encoder call that finally
+    fails ends the run before anything is delivered.  ``outcomes`` has one row
+    per action: its last ``status``, the number of ``attempts`` and ``outcome``.
+    """
+    selected = filters.select_documents(accounts, selection)
+    actions = versioned_actions(selected) if encoder_factory is None else embedded_actions(
+        selected, encoder_factory, model_batch_size, concurrency, retries, backoff_s)
+    delivered = sink_bulk(actions.select("_id", "id", "version", json_text(F.col("body")).alias("source")),
+                          client_factory, bulk_size, retries, backoff_s, resends=retries)
+    labelled, counts = materialize_observed(delivered.withColumn("outcome", item_outcome(F.col("status"))),
+                                            "live-outcomes", outcomes.outcome_metrics())
+    counts = {k: int(v) for k, v in counts.items()}
+    return ReindexResult("live", counts["total"], outcomes=labelled, totals=counts, actions=actions)
+
+
 def reindex_into_log(accounts: DataFrame, stored: DataFrame, log: index_log.IndexLog,
                      selection: filters.Selection, now: dt.datetime | None = None) -> ReindexResult:
     """A default reindex that writes only its changes into an index log.
@@ -162,12 +198,15 @@ class UpsertResult:
 def reindex_upsert(accounts: DataFrame, stored: DataFrame, states: str, countries: str | None,
                    from_date: str | None, to_date: str | None,
                    encoder_factory: Callable[[], Encoder] | None = None, model_batch_size: int = 1,
-                   now: dt.datetime | None = None, concurrency: int = 1, retries: int = 0) -> UpsertResult:
+                   now: dt.datetime | None = None, concurrency: int = 1, retries: int = 0,
+                   connector: Callable[[DataFrame], None] | None = None) -> UpsertResult:
     """The second entry point: select on flat columns, pick one row per id, upsert.
 
     With an encoder, each winner's structured payload is embedded once; a
     failed batch leaves its rows with a null vector (``embed_error`` true) and
-    the stored vector is kept for them.
+    the stored vector is kept for them.  ``connector`` also receives the
+    upsert records ``(accountId, version, doc)``, once, for example
+    ``functools.partial(sink_connector, path=..., fmt=..., options=...)``.
     """
     selected = filters.filter_modified_between(
         filters.filter_flat_state_country(accounts, states, countries), from_date, to_date)
@@ -185,6 +224,8 @@ def reindex_upsert(accounts: DataFrame, stored: DataFrame, states: str, countrie
     else:
         winners = winners.withColumn("embed_error", F.lit(False))
     winners, kept = materialize_observed(winners, "upsert-winners", {"rows": F.count(F.lit(1))})
+    if connector is not None:
+        connector(winners.select(F.col("id").alias("accountId"), "version", F.col("body").alias("doc")))
     snapshot = merges.write_snapshot(
         merges.merge_upsert(stored, winners.drop("embed_error"), now=now), "index-upsert")
     return UpsertResult(int(kept["rows"]), int(seen.get["rows"]), rejected, winners, snapshot)
