@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from docreindex.llm.words import mix, rows_of_words, shingles
 SIZE = 5
 _PLACE_BITS = 24
 _PIECE = 11
+_ROW = "key bigint, doc_id bigint, place int, before int, near binary, other_id bigint"
 
 
 def compact_windows(hashes: np.ndarray, least: int) -> np.ndarray:
@@ -84,8 +86,8 @@ def _windows(words_least: int, functions: int):
             keys = mix(np.concatenate([*keys, np.zeros(0, np.uint64)])).view(np.int64)
             places, before = np.concatenate([*spans, np.zeros((2, 0), np.int64)], axis=1).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), ids, pa.array(places), pa.array(before), pa.array(near, pa.binary())],
-                ["key", "doc_id", "place", "before", "near"])
+                [pa.array(keys), ids, pa.array(places), pa.array(before), pa.array(near, pa.binary()),
+                 pa.nulls(len(keys), pa.int64())], ["key", "doc_id", "place", "before", "near", "other_id"])
     return run
 
 
@@ -115,11 +117,14 @@ def shared_stretch(a: bytes, at_a: int, b: bytes, at_b: int, words_least: int, p
     return (int(found[0]), int(found[-1]) + words_least - 1) if len(found) else None
 
 
-def _matches(words_least: int, percent: int):
+def _matches(words_least: int, percent: int, keep_windows: bool):
     """Over rows sorted by key: report each window that shares a passage with an earlier one of another document.
 
     Windows are looked up by pieces of their surroundings, so a shingle that many unrelated texts
     have does not lead to comparing them all; each new passage of a key keeps its first window only.
+    A reported passage is a row without ``near`` that runs from word ``place`` to word ``before``; such
+    rows in the input pass through.  With ``keep_windows`` the first windows are returned too, so that
+    they can meet those of other tasks.
     """
     def pieces(near: bytes, at: int) -> list[tuple[int, bytes]]:
         starts = [at - 2 * _PIECE, at - _PIECE, at + SIZE, at + SIZE + _PIECE]
@@ -128,6 +133,9 @@ def _matches(words_least: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, known = None, {}
         for batch in batches:
+            is_window = batch.column("near").is_valid()
+            yield batch.filter(pc.invert(is_window))
+            batch = batch.filter(is_window)
             keys = batch.column("key").to_numpy()
             again = np.zeros(len(keys), bool)
             again[1:] = keys[1:] == keys[:-1]
@@ -135,9 +143,11 @@ def _matches(words_least: int, percent: int):
             if len(keys):
                 again[0] |= keys[0] == current
                 again[-1] = True  # its equals may come with the next batch
-            chosen = batch.filter(pa.array(again)).to_pydict()
-            out = []
-            for key, doc, place, at, near in zip(*chosen.values()):
+            if keep_windows:
+                yield batch.filter(pa.array(~again))
+            chosen = batch.filter(pa.array(again))
+            out, first = [], []
+            for i, (key, doc, place, at, near) in enumerate(zip(*(c.to_pylist() for c in chosen.columns[:5]))):
                 if key != current:
                     current, known = key, {}
                 mine = pieces(near, at)
@@ -156,11 +166,18 @@ def _matches(words_least: int, percent: int):
                             out.append((other[0], other[1] - other[2] + back[0], other[1] - other[2] + back[1], doc))
                         break
                 else:
+                    first.append(i)
                     entry = [doc, place, at, near, False]
                     for piece in mine:
                         known.setdefault(piece, entry)
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(4)],
-                                             ["doc_id", "first_word", "last_word", "other_id"])
+            if keep_windows:
+                yield chosen.take(pa.array(first, pa.int64()))
+            doc, start, end, other = ([r[i] for r in out] for i in range(4))
+            # keyed by document, so a passage that very many share does not gather its reports in one task
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc, pa.int64()), pa.array(doc, pa.int64()), pa.array(start, pa.int32()),
+                 pa.array(end, pa.int32()), pa.nulls(len(out), pa.binary()), pa.array(other, pa.int64())],
+                names=batch.schema.names)
     return run
 
 
@@ -173,10 +190,14 @@ def repeated_passages(docs: DataFrame, words_least: int = 51, percent: int = 80,
     ``functions`` with a probability of (1 - similarity) ** functions.  Null, empty and shorter texts have
     none.  Rows that repeat an id are one document: what they share among themselves does not count.
     """
-    windows = docs.select("doc_id", "text").mapInArrow(
-        _windows(words_least, functions), "key bigint, doc_id bigint, place int, before int, near binary")
-    found = windows.repartition("key").sortWithinPartitions("key", "doc_id", "place").mapInArrow(
-        _matches(words_least, percent), "doc_id bigint, first_word bigint, last_word bigint, other_id bigint")
+    windows = docs.select("doc_id", "text").mapInArrow(_windows(words_least, functions), _ROW)
+    # matching within each task first leaves one window a task of a passage that very many documents share
+    order = ["key", "doc_id", "place"]
+    fewer = windows.sortWithinPartitions(*order).mapInArrow(_matches(words_least, percent, True), _ROW)
+    found = fewer.repartition("key").sortWithinPartitions(*order).mapInArrow(
+        _matches(words_least, percent, False), _ROW).select(
+        "doc_id", F.col("place").cast("bigint").alias("first_word"), F.col("before").cast("bigint").alias("last_word"),
+        "other_id")
     by = Window.partitionBy("doc_id").orderBy("first_word", "last_word")
     ended = F.max("last_word").over(by.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("first_word") <= ended + 1, 0).otherwise(1)
