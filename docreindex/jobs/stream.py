@@ -1,7 +1,9 @@
 """Streaming jobs over the change feed; each runs the stream to the end of the feed.
 
-Each call starts a fresh stream with its own checkpoint in the shared folder
-and returns the final result read back from what the stream wrote.
+Each job returns the final result read back from what its stream wrote.  With
+a ``state_dir`` the stream keeps its progress and output there, so the next
+call reads only what the feed has gained since; without one it starts afresh in
+the shared folder.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docreindex.jobs import common
 from docreindex.operators import feed as feed_ops
-from docreindex.operators.merges import snapshot_view
+from docreindex.operators.merges import snapshot_view, write_snapshot
 from docreindex.session import new_table_path
 from docreindex.streaming import feed
 
@@ -28,38 +30,42 @@ def _state_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _captured(spark: SparkSession, table_dir: str) -> DataFrame:
-    root = new_table_path(spark, "feed-capture")
+def _folder(spark: SparkSession, name: str, state_dir: str | None) -> str:
+    return f"{state_dir.rstrip('/')}/{name}" if state_dir else new_table_path(spark, name)
+
+
+def _captured(spark: SparkSession, table_dir: str, state_dir: str | None) -> DataFrame:
+    root = _folder(spark, "feed-capture", state_dir)
     feed.capture_changes(_feed(spark, table_dir), f"{root}/events", f"{root}/checkpoint", _state_partitions(spark))
     return feed.read_events(spark, f"{root}/events")
 
 
-def change_feed_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
+def change_feed_dedup(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
     """The feed read as a stream, each change once."""
-    return _captured(spark, table_dir).select("change_id", "accountId", "op", "version", "cluster_time",
-                                              "ingested_at")
+    return _captured(spark, table_dir, state_dir).select(
+        "change_id", "accountId", "op", "version", "cluster_time", "ingested_at")
 
 
-def changes_per_hour_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+def changes_per_hour_stream(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
     """Distinct change events per UTC hour and operation, as a streaming aggregate."""
-    root = new_table_path(spark, "changes-per-hour")
+    root = _folder(spark, "changes-per-hour", state_dir)
     feed.changes_per_hour(_feed(spark, table_dir), f"{root}/result", f"{root}/checkpoint", _state_partitions(spark))
     return spark.read.parquet(f"{root}/result").select("window_start", "op", "changes")
 
 
-def debounced_reindex_triggers(spark: SparkSession, table_dir: str) -> DataFrame:
+def debounced_reindex_triggers(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
     """One reindex trigger per burst of edits (gaps of at most 30 minutes) to an account."""
-    events = _captured(spark, table_dir)
+    events = _captured(spark, table_dir, state_dir)
     return feed_ops.bursts(events, 1800).select("accountId", "burst_start", "burst_end", "changes", "max_version")
 
 
-def apply_account_changes_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+def apply_account_changes_stream(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
     """The stored index kept current from the feed; the final snapshot."""
     stored = common.table(spark, table_dir, "index_docs")
-    stream = feed.IndexStream(new_table_path(spark, "index-stream"))
+    stream = feed.IndexStream(_folder(spark, "index-stream", state_dir))
     feed.apply_changes_to_index(_feed(spark, table_dir), stored, stream, _state_partitions(spark))
     log.info("index stream ignored %d delete event(s)", feed.ignored_deletes(spark, stream))
-    return snapshot_view(feed.current_snapshot(spark, stream, stored))
+    return snapshot_view(write_snapshot(feed.current_snapshot(spark, stream, stored)))
 
 
 # ---- the result stated in SQL (DuckDB, tables as views under their names) -----------

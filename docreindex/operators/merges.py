@@ -130,22 +130,31 @@ def _merge_fields(new: Column, old: Column, dtype: DataType) -> Column:
 
 
 def upsert_winners(actions: DataFrame, order: str = "_id") -> DataFrame:
-    """Per non-null id, the action with the largest tie-break key (the last one written)."""
-    latest = F.max(F.struct(F.col(order).alias("key"), "version", "body"))
-    return (actions.filter(F.col("id").isNotNull()).groupBy("id").agg(latest.alias("w"))
-            .select("id", F.col("w.key").alias(order), "w.version", "w.body"))
+    """Per non-null id, the action with the largest tie-break key (the last one written).
+
+    ``order`` is unique per action, so winners are picked on keys and their bodies stay out of the aggregate.
+    """
+    latest = actions.filter(F.col("id").isNotNull()).groupBy("id").agg(F.max(order).alias(order))
+    return actions.join(latest, ["id", order], "left_semi").select("id", order, "version", "body")
 
 
 def merge_upsert(stored: DataFrame, actions: DataFrame, order: str = "_id",
                  now: dt.datetime | None = None) -> DataFrame:
     """Upsert without version checks: insert new ids, merge fields into stored ones.
 
+    The last action per id is applied (see :func:`merge_winners`); rows with a null id are left
+    out (see :func:`upsert_rejects`).  Returns the next snapshot, lazily.
+    """
+    return merge_winners(stored, upsert_winners(actions, order), now)
+
+
+def merge_winners(stored: DataFrame, incoming: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Merge ``incoming(id, version, body)``, one row per id, into the stored index.
+
     Non-null incoming fields replace stored ones, structs merge field by field,
     arrays replace whole and null fields keep the stored value; the version
-    becomes the incoming one even when lower (or null).  Rows with a null id are left out
-    (see :func:`upsert_rejects`).  Returns the next snapshot, lazily.
+    becomes the incoming one even when lower (or null).
     """
-    incoming = upsert_winners(actions, order)
     body_in: StructType = incoming.schema["body"].dataType
     target = snapshot_body_type(stored, body_in)
     new_body = conform(F.col("n.body"), body_in, target)

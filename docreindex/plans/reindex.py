@@ -19,11 +19,10 @@ runs twice.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docreindex.functions import payload
@@ -212,9 +211,7 @@ def reindex_upsert(accounts: DataFrame, stored: DataFrame, states: str, countrie
         filters.filter_flat_state_country(accounts, states, countries), from_date, to_date)
     actions = versioned_actions(selected)
     rejected = merges.upsert_rejects(actions).select("_id", "version")
-    # rejected rows are counted while the winners are written, in the same pass
-    seen = Observation(f"upsert-rejects-{uuid.uuid4().hex[:8]}")
-    winners = merges.upsert_winners(actions.observe(seen, F.count_if(F.col("id").isNull()).alias("rows")))
+    winners = merges.upsert_winners(actions)
     if encoder_factory is not None:
         shaped = winners.withColumn("payload", json_text(payload.resume_payload_structured(F.col("body"))))
         embedded = materialize(embed_lenient(shaped, encoder_factory, model_batch_size,
@@ -227,5 +224,5 @@ def reindex_upsert(accounts: DataFrame, stored: DataFrame, states: str, countrie
     if connector is not None:
         connector(winners.select(F.col("id").alias("accountId"), "version", F.col("body").alias("doc")))
     snapshot = merges.write_snapshot(
-        merges.merge_upsert(stored, winners.drop("embed_error"), now=now), "index-upsert")
-    return UpsertResult(int(kept["rows"]), int(seen.get["rows"]), rejected, winners, snapshot)
+        merges.merge_winners(stored, winners, now), "index-upsert")
+    return UpsertResult(int(kept["rows"]), rejected.count(), rejected, winners, snapshot)

@@ -33,11 +33,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("job", help="<module>.<function> in docreindex.jobs, e.g. writes.reindex_versioned")
     parser.add_argument("table_dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("output", help="new folder for the job's result (Parquet)")
+    parser.add_argument("--state", help="folder in which a streaming job keeps its progress between runs")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     job = resolve(args.job)
     session = spark or SparkSession.builder.appName(f"docreindex {args.job}").getOrCreate()
-    job(session, args.table_dir).write.mode("errorifexists").parquet(args.output)
+    options = {"state_dir": args.state} if args.state else {}
+    job(session, args.table_dir, **options).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

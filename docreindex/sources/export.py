@@ -16,12 +16,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-from docreindex.schema import DOCUMENT
+from docreindex.schema import document_schema
 from docreindex.session import materialize
 
 RAW = "_id string, accountId string, version string, esDocument string"
-TYPED = f"_id struct<`$oid`: string>, accountId bigint, version bigint, esDocument {DOCUMENT}"
 INTEGER = r"^-?[0-9]+$"
 BOM = "﻿"
 
@@ -30,12 +30,40 @@ def _strip_bom(line: Column) -> Column:
     return F.when(line.startswith(BOM), F.substr(line, F.lit(2))).otherwise(line)
 
 
+def _loose(dtype: DataType) -> DataType:
+    """The type to read ``dtype`` as, so that one misfit neither turns into text nor spoils its whole array."""
+    if isinstance(dtype, StructType):
+        return StructType([StructField(f.name, _loose(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, ArrayType):
+        return ArrayType(VariantType())
+    return VariantType() if isinstance(dtype, StringType) else dtype
+
+
+def _fitting(value: Column, dtype: DataType, source: DataType) -> Column:
+    """``value``, read as ``source``, as ``dtype``; whatever is of another JSON type becomes null."""
+    loose = isinstance(source, VariantType)
+    if isinstance(dtype, StructType):
+        inner = {f.name: VariantType() if loose else source[f.name].dataType for f in dtype.fields}
+        present = F.schema_of_variant(value).startswith("OBJECT") if loose else value.isNotNull()
+        return F.when(present, F.struct(*[
+            _fitting(F.try_variant_get(value, f"$.{f.name}", "variant") if loose else value[f.name], f.dataType,
+                     inner[f.name]).alias(f.name) for f in dtype.fields]))
+    if isinstance(dtype, ArrayType):
+        return F.transform(value, lambda v: _fitting(v, dtype.elementType, VariantType()))
+    if loose:
+        return F.when(F.schema_of_variant(value) == dtype.simpleString().upper(),
+                      F.try_variant_get(value, "$", dtype.simpleString()))
+    return value
+
+
 def parse_export_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse every line; add typed fields plus ``reason`` (null for a valid line)."""
     text = _strip_bom(F.col(line_col))
+    body = _loose(document_schema())
+    typed = StructType.fromDDL("_id struct<`$oid`: string>, accountId bigint, version bigint").add("esDocument", body)
     parsed = lines.withColumn("_text", text) \
         .withColumn("_raw", F.from_json("_text", RAW)) \
-        .withColumn("_typed", F.from_json("_text", TYPED))
+        .withColumn("_typed", F.from_json("_text", typed))
     # ``json_object_keys`` is null unless the whole text is one JSON object, so
     # truncated lines are caught whatever fields a later projection prunes.
     # Spark's JSON functions stop at the end of the first value; inside brackets and
@@ -55,7 +83,7 @@ def parse_export_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
               .when(account.isNull(), F.lit("bad accountId"))
               .when(~version_ok, F.lit("bad version")))
     return parsed.select("*", F.col("_typed._id.`$oid`").alias("_id"), account.alias("accountId"),
-                         F.col("_typed.version").alias("version"), F.col("_typed.esDocument").alias("esDocument"),
+                         F.col("_typed.version").alias("version"), _fitting(F.col("_typed.esDocument"), document_schema(), body).alias("esDocument"),
                          reason.alias("reason")) \
         .drop("_text", "_raw", "_typed")
 
@@ -65,10 +93,9 @@ def valid_documents(parsed: DataFrame) -> DataFrame:
 
 
 def first_per_store_id(valid: DataFrame, order: str = "line_id") -> DataFrame:
-    """One document per store id: the line that comes first."""
-    first = F.min(F.struct(F.col(order), "accountId", "version", "esDocument"))
-    return valid.groupBy("_id").agg(first.alias("w")).select(
-        "_id", F.col(f"w.{order}").alias(order), "w.accountId", "w.version", "w.esDocument")
+    """One document per store id: the line that comes first.  ``order`` is unique per line."""
+    first = valid.groupBy("_id").agg(F.min(order).alias(order))
+    return valid.join(first, ["_id", order], "left_semi").select("_id", order, "accountId", "version", "esDocument")
 
 
 @dataclass

@@ -6,6 +6,8 @@ import json
 import math
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from docreindex.jobs import documents, export, index, replies, writes
@@ -250,8 +252,19 @@ def test_approximate_summaries(spark, table_dir):
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(lengths) + 1
 
 
+def _fit(value, dtype: pa.DataType):
+    """A JSON value under the document schema; whatever is of another JSON type becomes null."""
+    if pa.types.is_struct(dtype):
+        return {f.name: _fit(value.get(f.name), f.type) for f in dtype.fields} if isinstance(value, dict) else None
+    if pa.types.is_list(dtype):
+        return [_fit(v, dtype.value_type) for v in value] if isinstance(value, list) else None
+    wanted = bool if pa.types.is_boolean(dtype) else int if pa.types.is_integer(dtype) else str
+    return value if type(value) is wanted else None
+
+
 def _valid_export_lines(table_dir: str):
-    """``(line_id, accountId, version, body accountId)`` of every export line that fits the schema."""
+    """``(line_id, accountId, version, body, store id)`` of every export line that fits the schema."""
+    document = pq.read_schema(f"{table_dir}/accounts.parquet").field("esDocument").type
     out = []
     for r in model.rows(table_dir, "export_lines"):
         line = r["line"][1:] if r["line"].startswith("\ufeff") else r["line"]
@@ -274,8 +287,7 @@ def _valid_export_lines(table_dir: str):
         v = o.get("version")
         if v is not None and (isinstance(v, bool) or not isinstance(v, int)):
             continue
-        doc = o.get("esDocument")
-        out.append((r["line_id"], account, v, doc.get("accountId") if isinstance(doc, dict) else None, oid["$oid"]))
+        out.append((r["line_id"], account, v, _fit(o.get("esDocument"), document), oid["$oid"]))
     return out
 
 
@@ -285,7 +297,7 @@ def test_export_loader(spark, table_dir):
         if key not in best or line_id < best[key][0]:
             best[key] = (line_id, account, v, inner)
     got = {r["_id"]: (r["line_id"], r["accountId"], r["version"],
-                      (json.loads(r["esDocument"]) or {}).get("accountId") if r["esDocument"] else None)
+                      json.loads(r["esDocument"]) if r["esDocument"] else None)
            for r in export.load_account_export(spark, table_dir).collect()}
     assert got == best
 

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from docreindex.jobs import documents, feed, index, selection, writes
+from docreindex.operators.merges import upsert_winners
+from docreindex.plans.reindex import versioned_actions
 
 
 def _plan(df) -> str:
@@ -63,3 +65,10 @@ def test_write_classification_reads_keys_only(spark, sf001):
     labelled = merges.classify_keys(reindex.versioned_actions(selected), spark.read.parquet(f"{sf001}/index_docs.parquet"))
     schemas = re.findall(r"ReadSchema: (struct<.*?>)(?:\s|$)", _plan(labelled))
     assert schemas and all("summary" not in s and "allAttrs" not in s and "body" not in s for s in schemas)
+
+
+def test_winners_are_picked_without_their_bodies(spark, sf001):
+    actions = versioned_actions(spark.read.parquet(f"{sf001}/accounts.parquet"))
+    plan = upsert_winners(actions)._jdf.queryExecution().optimizedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert aggregates and not any("body" in line or "esDocument" in line for line in aggregates)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from docreindex.functions import payload
 from docreindex.schema import accounts_schema
+from docreindex.sources.export import parse_export_lines
 from docreindex.sources.scan import conform_documents, scan_inferred, scan_typed
 
 
@@ -40,3 +41,16 @@ def test_inferred_scan_is_conformed_before_use(spark, tmp_path):
     assert got["a"]["summary"] == "s" and got["a"]["skills"] == []
     assert got["b"]["skills"] == [{"label": "sql", "monthsOfExperience": 0}]
     assert "extra" in conformed.columns
+
+
+def test_nested_values_of_another_type_become_null(spark):
+    # made-up line with misfits at every depth
+    line = ('{"_id":{"$oid":"a"},"accountId":1,"version":2,"esDocument":{"summary":5,"state":true,"country":{"x":1},'
+            '"locale":"en","lastModified":"7","anycompany":["a",4,null],"allJobDescs":"x","allAttrs":{"occupations":{},'
+            '"skills":[5,{"label":"a","monthsOfExperience":"x"},{"label":3,"monthsOfExperience":4}]}}}')
+    row = parse_export_lines(spark.createDataFrame([(line,)], "line string")).first()
+    got = row["esDocument"].asDict(recursive=True)
+    assert row["reason"] is None and got["allAttrs"]["skills"] == [
+        None, {"label": "a", "monthsOfExperience": None}, {"label": None, "monthsOfExperience": 4}]
+    assert {k: v for k, v in got.items() if v is not None and k != "allAttrs"} == {
+        "locale": "en", "anycompany": ["a", None, None]}

@@ -10,6 +10,7 @@ from docreindex.jobs import stream as jobs
 from docreindex.operators.merges import snapshot_view
 from docreindex.streaming import feed
 from tests import model
+from tests.compare import multiset
 
 
 def _expected_index(table_dir: str) -> dict:
@@ -139,3 +140,20 @@ def test_equal_versions_across_batches_and_compaction(spark, tmp_path):
     got = {r["id"]: (r["version"], r["body"]["summary"], r["body"]["resumeVector"])
            for r in feed.current_snapshot(spark, stream, stored).collect()}
     assert got == {1: (5, "second", None), 2: (4, "stored", None)}
+
+
+@pytest.mark.parametrize("job", [jobs.change_feed_dedup, jobs.changes_per_hour_stream,
+                                 jobs.debounced_reindex_triggers, jobs.apply_account_changes_stream],
+                         ids=lambda j: j.__name__)
+def test_job_goes_on_from_its_state_folder(spark, sf001, tmp_path, job):
+    tables, state = tmp_path / "tables", str(tmp_path / "state")
+    (tables / "account_changes.parquet").mkdir(parents=True)
+    for name in ("index_docs", "accounts"):
+        (tables / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    changes = pq.read_table(f"{sf001}/account_changes.parquet")
+    half = len(changes) // 2
+    pq.write_table(changes.slice(0, half), tables / "account_changes.parquet" / "part-0.parquet")
+    job(spark, str(tables), state_dir=state)
+    pq.write_table(changes.slice(half), tables / "account_changes.parquet" / "part-1.parquet")
+    resumed = job(spark, str(tables), state_dir=state)
+    assert multiset(resumed.collect()) == multiset(job(spark, sf001).collect())
