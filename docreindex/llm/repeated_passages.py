@@ -1,13 +1,15 @@
 """Find near-duplicate passages that documents share, whatever surrounds them.
 
-Every text is a row of hashed word shingles.  For a hash function, a compact
-window is the longest stretch around a shingle in which that shingle's hash is
-the smallest: all subsequences there that contain it have the same min-hash, and
-the windows are the nodes of the Cartesian tree over the hashes.  A passage of at
-least the wanted length always lies in a window of at least that length, so only
-those are kept, about two for each wanted length of text.  Windows of different
-documents with the same smallest shingle may hold a common passage.  Each carries
-one byte a word of its surroundings, from which the passage is verified.
+A passage is a run of ``PASSAGE`` words.  Two such runs that reach 80% of Jaccard
+similarity on five-word shingles, and begin and end alike, differ in one place at
+most: one word is changed, added or left out, or two parts have changed places.
+So they always share an exact run of ``ANCHOR`` words beside that place.
+
+The shingle with the smallest hash within an exact run is the same wherever the run
+stands.  It is the centre of a window, which carries one byte a word of its
+surroundings, with a hash for each exact passage, and meets the windows of other
+documents with the same centre.  There, hashes of runs, with and without the word at a break, tell which passages agree, so the
+work grows with the number of windows and not with that of their pairs.
 """
 
 from __future__ import annotations
@@ -16,24 +18,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docreindex.llm.words import mix, rows_of_words, shingles
 
 SIZE = 5
+PASSAGE = 51
+ANCHOR = PASSAGE // 2
 _PLACE_BITS = 24
-_PIECE = 11
-_ROW = "key bigint, doc_id bigint, place int, before int, near binary, other_id bigint"
-
-
-def compact_windows(hashes: np.ndarray, least: int) -> np.ndarray:
-    """Rows ``low``, ``centre`` and ``high`` (inclusive) of all compact windows of at least ``least`` hashes, in order.
-
-    The centres are the smallest hashes of all stretches of ``least``, found by running minima; the
-    element that ends a centre's window is itself a centre, so a stack over centres finds the bounds.
-    """
+_STARTS = ANCHOR - SIZE + 1
+#: words of a window before its centre, and all of them: enough for every passage whose anchor holds the centre
+_BEFORE = _STARTS - 1 + PASSAGE - ANCHOR + 1
+_WIDTH = _BEFORE + PASSAGE + 1
+_BLOCK_ROWS = 200_000
+_WINDOW = "key bigint, doc_id bigint, place int, first int, last int, near binary, runs binary"
+_FOUND = "doc_id bigint, first_word bigint, last_word bigint, other_id bigint"
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_BASE = 0x9E3779B97F4A7C15
+_POWERS = np.array([pow(_BASE, i, 1 << 64) for i in range(_WIDTH)], np.uint64)
+
+
+def centres(hashes: np.ndarray, least: int) -> np.ndarray:
+    """Rows ``centre``, ``first`` and ``last``: the smallest hash of the stretches of ``least`` that start from first to last."""
     n = len(hashes)
     if n < least:
         return np.zeros((3, 0), np.int64)
@@ -47,157 +54,198 @@ def compact_windows(hashes: np.ndarray, least: int) -> np.ndarray:
     back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     smallest = np.minimum(back[:n - least + 1], ahead[least - 1:n])
     first = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
-    values = smallest[first]
     # a stretch starting at i holds its centre in the next ``least`` places, which undoes the cut of long places
-    offset = (values - first.astype(np.uint64)) & np.uint64((1 << _PLACE_BITS) - 1)
-    centres = first + offset.astype(np.int64)
-    low, high, stack = [0] * len(centres), [n - 1] * len(centres), []
-    values, ends = values.tolist(), centres.tolist()
-    for i, value in enumerate(values):
-        while stack and values[stack[-1]] > value:
-            high[stack.pop()] = ends[i] - 1
-        if stack:
-            low[i] = ends[stack[-1]] + 1
-        stack.append(i)
-    return np.array([low, ends, high])
-
-
-def _windows(words_least: int, functions: int):
-    least = words_least - SIZE + 1
-    salts = mix(np.arange(1, functions + 1, dtype=np.uint64)) | np.uint64(1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, keys, spans, near = [], [], [], []
-            for row, words in rows_of_words(batch.column("text"), lower=True):
-                if len(words) < words_least:
-                    continue
-                items = shingles(words, SIZE)
-                codes = (words >> np.uint64(56)).astype(np.uint8).tobytes()
-                for number, salt in enumerate(salts):
-                    low, centre, high = compact_windows(items * salt, least)
-                    # a passage of the least length around the centre reaches no further
-                    low, high = np.maximum(low, centre - least + 1), np.minimum(high, centre + least - 1) + SIZE
-                    rows.append(np.full(len(centre), row))
-                    keys.append(items[centre] + np.uint64(number))
-                    spans.append(np.array([centre, centre - low]))
-                    near += [codes[a:b] for a, b in zip(low.tolist(), high.tolist())]
-            ids = batch.column("doc_id").take(pa.array(np.concatenate([*rows, np.zeros(0, np.int64)])))
-            keys = mix(np.concatenate([*keys, np.zeros(0, np.uint64)])).view(np.int64)
-            places, before = np.concatenate([*spans, np.zeros((2, 0), np.int64)], axis=1).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), ids, pa.array(places), pa.array(before), pa.array(near, pa.binary()),
-                 pa.nulls(len(keys), pa.int64())], ["key", "doc_id", "place", "before", "near", "other_id"])
-    return run
-
-
-def shared_stretch(a: bytes, at_a: int, b: bytes, at_b: int, words_least: int, percent: int) -> tuple[int, int] | None:
-    """The stretch of ``a`` (first and last word) that ``b`` has too, if long and similar enough.
-
-    ``at_a`` and ``at_b`` are the places of the shingle both share.  Some run of ``words_least`` words must
-    have ``percent`` of Jaccard similarity with a run of that length in ``b``.
-    """
-    before, after = min(at_a, at_b), min(len(a) - at_a, len(b) - at_b)
-    differ = np.flatnonzero(np.frombuffer(a, np.uint8, before + after, at_a - before)
-                            != np.frombuffer(b, np.uint8, before + after, at_b - before))
-    cut = int(np.searchsorted(differ, before))
-    first = int(differ[cut - 1]) + 1 if cut else 0
-    last = int(differ[cut]) - 1 if cut < len(differ) else before + after - 1
-    if last - first + 1 >= words_least:
-        return at_a - before + first, at_a - before + last
-    runs = words_least - SIZE + 1
-    if min(len(a), len(b)) < words_least:
-        return None
-    theirs = {b[i:i + SIZE] for i in range(len(b) - SIZE + 1)}
-    same = np.array([a[i:i + SIZE] in theirs for i in range(len(a) - SIZE + 1)])
-    total = np.concatenate([[0], np.cumsum(same)])
-    common = total[runs:] - total[:-runs]
-    # a run begins and ends with common words, so a shorter repeat does not count with what stands beside it
-    found = np.flatnonzero(((100 + percent) * common >= 2 * percent * runs) & same[:len(common)] & same[runs - 1:])
-    return (int(found[0]), int(found[-1]) + words_least - 1) if len(found) else None
-
-
-def _matches(words_least: int, percent: int, keep_windows: bool):
-    """Over rows sorted by key: report each window that shares a passage with an earlier one of another document.
-
-    Windows are looked up by pieces of their surroundings, so a shingle that many unrelated texts
-    have does not lead to comparing them all; each new passage of a key keeps its first window only.
-    A reported passage is a row without ``near`` that runs from word ``place`` to word ``before``; such
-    rows in the input pass through.  With ``keep_windows`` the first windows are returned too, so that
-    they can meet those of other tasks.
+    offset = (smallest[first] - first.astype(np.uint64)) & np.uint64((1 << _PLACE_BITS) - 1)
+    return np.array([first + offset.astype(np.int64), first, np.append(first[1:], n - least + 1) - 1])
+
+
+def _passages(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of ``PASSAGE`` words, from those of their shingles."""
+    size, factor = SIZE, np.uint64(_BASE)
+    while size < PASSAGE:
+        step = min(size, PASSAGE - size)
+        hashes = hashes[:-step] * factor + hashes[step:]
+        size += step
+    return mix(hashes)
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    around = np.arange(_WIDTH)
+    for batch in batches:
+        rows, keys, spans, near = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros((3, 0), np.int64)], []
+        runs, ends = [], [np.zeros(1, np.int64)]
+        for row, words in rows_of_words(batch.column("text"), lower=True):
+            if len(words) < PASSAGE:
+                continue
+            items = shingles(words, SIZE)
+            found = centres(items, _STARTS)
+            # 0 stands for no word
+            codes = np.zeros(len(words) + _WIDTH, np.uint8)
+            codes[_BEFORE:_BEFORE + len(words)] = np.maximum(words >> np.uint64(56), np.uint64(1))
+            rows.append(np.full(found.shape[1], row))
+            keys.append(items[found[0]])
+            spans.append(found)
+            near.append(codes[found[0][:, None] + around].tobytes())
+            # one hash for each start, 0 where the text ends too soon; every start belongs to one window
+            whole = np.zeros(len(words) - ANCHOR + 1, np.uint32)
+            whole[:len(words) - PASSAGE + 1] = _passages(items) >> np.uint64(32)
+            runs.append(whole.tobytes())
+            ends.append(found[2] - found[1] + 1)
+        place, first, last = np.concatenate(spans, axis=1)
+        binary = lambda ends, parts: pa.Array.from_buffers(
+            pa.binary(), len(place), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(b"".join(parts))])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(keys).view(np.int64)), batch.column("doc_id").take(pa.array(np.concatenate(rows))),
+             *(pa.array(c.astype(np.int32)) for c in (place, first - place, last - place)),
+             binary(np.arange(len(place) + 1) * _WIDTH, near), binary(4 * np.cumsum(np.concatenate(ends)), runs)],
+            ["key", "doc_id", "place", "first", "last", "near", "runs"])
+
+
+def _others(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each row the smallest other document that has the same hash, or -1."""
+    if not len(hashes):
+        return np.zeros(0, np.int64)
+    order = np.argsort(hashes)
+    h, d = hashes[order], docs[order]
+    starts = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]]))
+    sizes, none = np.diff(np.append(starts, len(h))), np.iinfo(np.int64).max
+    least = np.repeat(np.minimum.reduceat(d, starts), sizes)
+    second = np.repeat(np.minimum.reduceat(np.where(d == least, none, d), starts), sizes)
+    out = np.empty(len(h), np.int64)
+    out[order] = np.where(d != least, least, np.where(second == none, -1, second))
+    return out
+
+
+def shared_stretches(keys: np.ndarray, docs: np.ndarray, first: np.ndarray, last: np.ndarray,
+                     near: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window the columns of ``near`` from and up to which its words are in passages of others, and one such document.
+
+    Of windows with none the document is -1.  ``docs`` are numbers from 0, and all windows of a key must be given.
+    ``runs`` has the hashes of the exact passages that begin in each window, one window after the other.
     """
-    def pieces(near: bytes, at: int) -> list[tuple[int, bytes]]:
-        starts = [at - 2 * _PIECE, at - _PIECE, at + SIZE, at + SIZE + _PIECE]
-        return [(i, near[s:s + _PIECE]) for i, s in enumerate(starts) if s >= 0 and s + _PIECE <= len(near)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, known = None, {}
-        for batch in batches:
-            is_window = batch.column("near").is_valid()
-            yield batch.filter(pc.invert(is_window))
-            batch = batch.filter(is_window)
-            keys = batch.column("key").to_numpy()
-            again = np.zeros(len(keys), bool)
-            again[1:] = keys[1:] == keys[:-1]
-            again[:-1] |= again[1:]
-            if len(keys):
-                again[0] |= keys[0] == current
-                again[-1] = True  # its equals may come with the next batch
-            if keep_windows:
-                yield batch.filter(pa.array(~again))
-            chosen = batch.filter(pa.array(again))
-            out, first = [], []
-            for i, (key, doc, place, at, near) in enumerate(zip(*(c.to_pylist() for c in chosen.columns[:5]))):
-                if key != current:
-                    current, known = key, {}
-                mine = pieces(near, at)
-                tried = set()
-                for piece in mine:
-                    other = known.get(piece)
-                    if other is None or id(other) in tried or other[0] == doc:
-                        continue
-                    tried.add(id(other))
-                    stretch = shared_stretch(near, at, other[3], other[2], words_least, percent)
-                    if stretch:
-                        out.append((doc, place - at + stretch[0], place - at + stretch[1], other[0]))
-                        if not other[4]:
-                            other[4] = True
-                            back = shared_stretch(other[3], other[2], near, at, words_least, percent) or (0, len(other[3]) - 1)
-                            out.append((other[0], other[1] - other[2] + back[0], other[1] - other[2] + back[1], doc))
-                        break
-                else:
-                    first.append(i)
-                    entry = [doc, place, at, near, False]
-                    for piece in mine:
-                        known.setdefault(piece, entry)
-            if keep_windows:
-                yield chosen.take(pa.array(first, pa.int64()))
-            doc, start, end, other = ([r[i] for r in out] for i in range(4))
-            # keyed by document, so a passage that very many share does not gather its reports in one task
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc, pa.int64()), pa.array(doc, pa.int64()), pa.array(start, pa.int32()),
-                 pa.array(end, pa.int32()), pa.nulls(len(out), pa.binary()), pa.array(other, pa.int64())],
-                names=batch.schema.names)
-    return run
-
-
-def repeated_passages(docs: DataFrame, words_least: int = 51, percent: int = 80, functions: int = 2) -> DataFrame:
+    sums = np.zeros((_WIDTH + 1, len(near)), np.uint64)
+    for i, column in enumerate(np.ascontiguousarray(near.T)):
+        np.add(sums[i], _BYTES[column] * _POWERS[i], out=sums[i + 1])
+    has = near != 0
+    begin, end = has.argmax(axis=1), _WIDTH - has[:, ::-1].argmax(axis=1)
+    low, high = np.full(len(near), _WIDTH), np.zeros(len(near), np.int64)
+    other = np.full(len(near), -1)
+    own = np.cumsum(last - first + 1) - last - 1  # where the hash for start 0 of a window would be
+
+    def run(rows: np.ndarray, a: int, b: int, to: int) -> np.ndarray:
+        """Hashes of the words in columns a to b, as if they began at column ``to``."""
+        shift = np.uint64(pow(_BASE, to - a, 1 << 64))
+        return (sums[b][rows] - sums[a][rows]) * shift
+
+    def cover(rows: np.ndarray, others: np.ndarray, start: int, stop: int) -> None:
+        r, o = rows[others >= 0], others[others >= 0]
+        low[r], high[r] = np.minimum(low[r], start), np.maximum(high[r], stop)
+        other[r] = np.where(other[r] < 0, o, np.minimum(other[r], o))
+
+    def compare(rows: np.ndarray, a: int, b: int, forms: list[tuple[int, int, int, int]]) -> None:
+        """Match columns a to b together with one more run, c to d; a form's last two numbers are what it covers."""
+        fits = [rows[(begin[rows] <= min(f[2], f[0])) & (end[rows] >= max(f[3], f[1]))] for f in forms]
+        parts = [mix(keys[r] ^ mix(run(r, a, b, 0))) ^ run(r, c, d, 0) for r, (c, d, *_) in zip(fits, forms)]
+        found = _others(np.concatenate(parts), docs[np.concatenate(fits)])
+        for r, (*_, start, stop), o in zip(fits, forms, np.split(found, np.cumsum([len(r) for r in fits])[:-1])):
+            cover(r, o, start, stop)
+
+    def breaks(rows: np.ndarray, anchors: np.ndarray, column: int, skipped: int, *others: int) -> np.ndarray:
+        """The rows whose anchor has different words beside it, in ``column``, and more in common beyond.
+
+        That is one shingle, which begins in column ``skipped`` where a word is left out, else in one of ``others``.
+        """
+        _, group = np.unique(anchors, return_inverse=True)
+        least, most = np.full(len(rows), 255, np.uint8), np.zeros(len(rows), np.uint8)
+        np.minimum.at(least, group, near[rows, column])
+        np.maximum.at(most, group, near[rows, column])
+        differ = (least < most)[group]
+        rows, anchors = rows[differ], anchors[differ]
+        begins = (skipped, *others)
+        beyond = np.concatenate([mix(anchors ^ mix(run(rows, c, c + SIZE, 0))) for c in begins])
+        form = np.repeat(np.arange(len(begins)), len(rows))
+        useful = (_others(beyond, np.tile(docs[rows], len(begins))) >= 0) & ((form == 0) | (_others(beyond, form) >= 0))
+        return rows[useful.reshape(len(begins), -1).any(axis=0)]
+
+    for start in range(1 - _STARTS, 1):
+        s = _BEFORE + start
+        p = s + ANCHOR
+        rows = np.flatnonzero((first <= start) & (start <= last))
+        anchors = mix(keys[rows] ^ mix(run(rows, s, p, 0)))
+        shared = _others(anchors, docs[rows]) >= 0
+        rows, anchors = rows[shared], anchors[shared]
+        if not len(rows):
+            continue
+        exact = runs[own[rows] + start] != 0
+        whole = mix(anchors[exact] ^ mix(run(rows[exact], p, s + PASSAGE, 0))) ^ runs[own[rows[exact]] + start]
+        cover(rows[exact], _others(whole, docs[rows[exact]]), s, s + PASSAGE)
+        after = breaks(rows, anchors, p, p + 1, p)
+        before = breaks(rows, anchors, s - 1, s - 1 - SIZE, s - SIZE, s + PASSAGE - SIZE)
+        for long in range(ANCHOR, PASSAGE - SIZE + 1):
+            short = PASSAGE - long
+            if len(after):
+                a = p - long
+                if short > SIZE:
+                    compare(after, a, p, [(p + 1, p + short, a, p + short)])
+                compare(after, a, p, [(p + 1, p + 1 + short, a, p + 1 + short), (p, p + short, a, p + short)])
+            if len(before):
+                b = s + long
+                if short > SIZE:
+                    compare(before, s, b, [(s - short, s - 1, s - short, b)])
+                compare(before, s, b, [(s - 1 - short, s - 1, s - 1 - short, b), (s - short, s, s - short, b),
+                                       (b, b + short, s, b + short)])
+    return low, high, other
+
+
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Over windows sorted by key: those that share a passage with another document, as rows of ``_FOUND``."""
+    def found(table: pa.Table) -> pa.RecordBatch:
+        keys = table["key"].to_numpy()
+        again = np.zeros(len(keys), bool)
+        again[1:] = keys[1:] == keys[:-1]
+        again[:-1] |= again[1:]
+        table = table.filter(pa.array(again)).combine_chunks()
+        # a null id is a document too
+        ids, empty = table["doc_id"].fill_null(0).to_numpy(), table["doc_id"].is_null().to_numpy()
+        values, docs = np.unique(ids, return_inverse=True)
+        docs = np.where(empty, len(values), docs)
+        near = np.frombuffer(b"".join(table["near"].to_pylist()), np.uint8).reshape(-1, _WIDTH)
+        runs = np.frombuffer(b"".join(table["runs"].to_pylist()), np.uint32)
+        low, high, other = shared_stretches(table["key"].to_numpy().view(np.uint64), docs, table["first"].to_numpy(),
+                                            table["last"].to_numpy(), near, runs)
+        rows = np.flatnonzero(other >= 0)
+        begin = table["place"].to_numpy()[rows].astype(np.int64) - _BEFORE
+        names = pa.array(np.append(values, 0), pa.int64(), mask=np.arange(len(values) + 1) == len(values))
+        return pa.RecordBatch.from_arrays(
+            [names.take(pa.array(docs[rows])), pa.array(begin + low[rows]), pa.array(begin + high[rows] - 1),
+             names.take(pa.array(other[rows]))], ["doc_id", "first_word", "last_word", "other_id"])
+
+    waiting, size = [], 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column("key").to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
+        ended = cut or (waiting and waiting[-1].column("key")[-1].as_py() != keys[0])
+        if size + cut >= _BLOCK_ROWS and ended:
+            yield found(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
+            waiting, size, batch = [], 0, batch.slice(cut)
+        waiting.append(batch)
+        size += len(batch)
+    if waiting:
+        yield found(pa.Table.from_batches(waiting))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, first_word, last_word, other_id``: stretches of each document that another one has too.
 
-    A passage has at least ``words_least`` words, of which runs of that length reach ``percent`` of Jaccard
-    similarity on five-word shingles.  Overlapping stretches of a document are merged; ``other_id`` is the
-    smallest id found for them.  An exact repeat is always found; one at the very threshold escapes all
-    ``functions`` with a probability of (1 - similarity) ** functions.  Null, empty and shorter texts have
+    They consist of passages as described above, each exact or with one difference.  Words of the latter are told
+    apart by one byte each, so one edge in 256 lies a word too far out.  Overlapping stretches of a
+    document are merged; ``other_id`` is the smallest id found for them.  Null, empty and shorter texts have
     none.  Rows that repeat an id are one document: what they share among themselves does not count.
     """
-    windows = docs.select("doc_id", "text").mapInArrow(_windows(words_least, functions), _ROW)
-    # matching within each task first leaves one window a task of a passage that very many documents share
-    order = ["key", "doc_id", "place"]
-    fewer = windows.sortWithinPartitions(*order).mapInArrow(_matches(words_least, percent, True), _ROW)
-    found = fewer.repartition("key").sortWithinPartitions(*order).mapInArrow(
-        _matches(words_least, percent, False), _ROW).select(
-        "doc_id", F.col("place").cast("bigint").alias("first_word"), F.col("before").cast("bigint").alias("last_word"),
-        "other_id")
+    windows = docs.select("doc_id", "text").mapInArrow(_windows, _WINDOW)
+    found = windows.repartition("key").sortWithinPartitions("key").mapInArrow(_matches, _FOUND)
     by = Window.partitionBy("doc_id").orderBy("first_word", "last_word")
     ended = F.max("last_word").over(by.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("first_word") <= ended + 1, 0).otherwise(1)

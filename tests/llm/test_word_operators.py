@@ -101,6 +101,26 @@ def test_a_shorter_repeat_does_not_count(spark):
     assert repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).isEmpty()
 
 
+def stretches(spark, texts, partitions=1):
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id bigint, text string").repartition(partitions)
+    return {(r["doc_id"], r["first_word"], r["last_word"]) for r in repeated_passages.repeated_passages(docs).collect()}
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_passages_are_compared_with_all_documents(spark, partitions):
+    """A document that already shares a passage can share a further one with others."""
+    words = made_up(80, 50, 10_000).split()
+    texts = [" ".join(words[a:b]) for a, b in ((0, 60), (0, 80), (15, 80))]
+    assert stretches(spark, texts, partitions) == {(1, 0, 59), (2, 0, 79), (3, 0, 64)}
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_a_common_opening_does_not_hide_a_longer_repeat(spark, partitions):
+    opening, further = made_up(50, 51, 10_000), made_up(10, 52, 10_000)
+    texts = [f"{opening} {further if i in (7, 23) else ''} {made_up(60, 100 + i, 10_000)}" for i in range(30)]
+    assert stretches(spark, texts, partitions) == {(8, 0, 59), (24, 0, 59)}
+
+
 def statistics(text):
     text = text or ""
     words = WORD.findall(text)
