@@ -121,6 +121,23 @@ def test_a_common_opening_does_not_hide_a_longer_repeat(spark, partitions):
     assert stretches(spark, texts, partitions) == {(8, 0, 59), (24, 0, 59)}
 
 
+def test_passages_with_one_difference_are_found(spark):
+    """One word changed, left out or added, or two parts in the other order, at every place where 80% stay alike."""
+    texts, spans = [], set()
+    for i, at in enumerate([*range(5, 46)] * 4):
+        kind = i // 41
+        words = made_up(51 + (kind == 1), 1000 + i, 10_000).split()
+        other = [words[:at] + ["changed"] + words[at + 1:], words[:at] + words[at + 1:],
+                 words[:at] + ["added"] + words[at:], words[at:] + words[:at]][kind]
+        for n, passage in enumerate((words, other)):
+            texts.append(" ".join([made_up(30, 5000 + 2 * i + n, 10_000), *passage, made_up(30, 9000 + 2 * i + n, 10_000)]))
+            spans.add((len(texts), 30, 29 + len(passage)))
+    found = stretches(spark, texts, 2)
+    assert {doc for doc, *_ in found} == {doc for doc, *_ in spans} and len(found) == len(spans)
+    # one byte stands for a word beside a difference, so an edge can lie a word too far out
+    assert all(0 <= b - first <= 1 and 0 <= last - e <= 1 for (_, first, last), (_, b, e) in zip(sorted(found), sorted(spans)))
+
+
 def statistics(text):
     text = text or ""
     words = WORD.findall(text)
