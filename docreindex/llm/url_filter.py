@@ -78,18 +78,21 @@ class UrlModel:
 
 
 def fitted_model(labelled: DataFrame, fit_urls: int = 20_000, trees: int = 20, depth: int = 4, seed: int = 3) -> UrlModel:
-    """Train on ``labelled(url, blocked)``, of which at most ``fit_urls`` distinct URLs are used, picked by hash.
+    """Train on ``labelled(url, blocked)``.
 
-    With a single class among the labels all URLs get it; without labels nothing is blocked.
+    The block rates of host suffixes count all distinct URLs; the trees learn from at most ``fit_urls`` of them,
+    picked by hash.  With a single class among the labels all URLs get it; without labels nothing is blocked.
     """
     host, path = url_parts(F.col("url"))
-    sample = materialize(labelled.dropna(subset=["url", "blocked"]).groupBy("url").agg(F.max(F.col("blocked").cast("double")).alias("blocked"))
-                         .orderBy(F.xxhash64("url"), "url").limit(fit_urls).select("url", "blocked", host.alias("host"), path.alias("path")),
-                         "labelled-urls")
-    prior, low, high = sample.agg(F.coalesce(F.avg("blocked"), F.lit(0.0)), F.min("blocked"), F.max("blocked")).first()
+    urls = labelled.dropna(subset=["url", "blocked"]).groupBy("url").agg(F.max(F.col("blocked").cast("double")).alias("blocked"))
+    counts = materialize(urls.groupBy(_suffix(host).alias("suffix")).agg(
+        F.sum("blocked").alias("blocked"), F.count(F.lit(1)).alias("urls")), "url-suffixes")
+    prior = counts.agg(F.coalesce(F.sum("blocked") / F.sum("urls"), F.lit(0.0))).first()[0]
     # rates lean towards the overall one, so a suffix seen once says little
-    suffixes = materialize(sample.groupBy(_suffix(F.col("host")).alias("suffix")).agg(
-        ((F.sum("blocked") + 10 * prior) / (F.count(F.lit(1)) + 10)).alias("suffix_blocked")), "url-suffixes")
+    suffixes = counts.select("suffix", ((F.col("blocked") + 10 * prior) / (F.col("urls") + 10)).alias("suffix_blocked"))
+    sample = materialize(urls.orderBy(F.xxhash64("url"), "url").limit(fit_urls).select(
+        "url", "blocked", host.alias("host"), path.alias("path")), "labelled-urls")
+    low, high = sample.agg(F.min("blocked"), F.max("blocked")).first()
     if low == high:
         return UrlModel(None, suffixes, prior)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(
