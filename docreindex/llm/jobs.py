@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docreindex.llm import (chat, credentials, decontamination, mixture, near_duplicates, quality, repeated_passages,
-                            sharding, toxicity, url_filter)
+from docreindex.llm import (chat, credentials, decontamination, fingerprints, mixture, near_duplicates, quality,
+                            repeated_passages, sharding, token_alignment, toxicity, url_filter)
 from docreindex.session import read_table
 
 #: listed URL rules: host and beginning of the path, and what to do with pages there
@@ -86,3 +88,27 @@ def leaked_credentials(spark: SparkSession, table_dir: str) -> DataFrame:
     return found.select("doc_id", of("assign"), of("access"), of("hex"), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"),
                         F.size(F.filter("spans", lambda s: s["live"])).cast("bigint").alias("n_live"))
+
+
+def compared_versions(rows: DataFrame) -> DataFrame:
+    """Fingerprints of ``text`` and ``edited``, and how alike ``text`` is to ``edited`` and to ``following``, for every row.
+
+    A null text counts as empty.
+    """
+    marked = rows.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"),
+                         F.sha2(F.coalesce("edited", F.lit("")).cast("binary"), 256).alias("edited_sha256"),
+                         fingerprints.fingerprints("text").alias("fingerprint"),
+                         fingerprints.fingerprints("edited").alias("edited_fingerprint"),
+                         fingerprints.fingerprints("following").alias("_following"))
+    return marked.select("*", fingerprints.likenesses("fingerprint", "edited_fingerprint").alias("near_edited"),
+                         fingerprints.likenesses("fingerprint", "_following").alias("near_next")).drop("_following")
+
+
+def corresponding_tokens(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer correspond in every document.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.aligned_tokens(read_table(spark, table_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                          os.path.join(folder, "piece_bpe_32k.model"))
