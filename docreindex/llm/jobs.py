@@ -91,17 +91,14 @@ def leaked_credentials(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def compared_versions(rows: DataFrame) -> DataFrame:
-    """Fingerprints of ``text`` and ``edited``, and how alike ``text`` is to ``edited`` and to ``following``, for every row.
+    """How alike each document is to its ``edited`` text and to the next document, told from fingerprints.
 
-    A null text counts as empty.
+    ``rows`` has ``doc_id``, ``n_chars``, ``fingerprint``, ``edited`` (a null text counts as empty) and ``next_fingerprint``.
     """
-    marked = rows.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"),
-                         F.sha2(F.coalesce("edited", F.lit("")).cast("binary"), 256).alias("edited_sha256"),
-                         fingerprints.fingerprints("text").alias("fingerprint"),
-                         fingerprints.fingerprints("edited").alias("edited_fingerprint"),
-                         fingerprints.fingerprints("following").alias("_following"))
+    marked = rows.select("doc_id", "n_chars", F.sha2(F.coalesce("edited", F.lit("")).cast("binary"), 256).alias("edited_sha256"),
+                         "fingerprint", fingerprints.fingerprints("edited").alias("edited_fingerprint"), "next_fingerprint")
     return marked.select("*", fingerprints.likenesses("fingerprint", "edited_fingerprint").alias("near_edited"),
-                         fingerprints.likenesses("fingerprint", "_following").alias("near_next")).drop("_following")
+                         fingerprints.likenesses("fingerprint", "next_fingerprint").alias("near_next")).drop("next_fingerprint")
 
 
 def corresponding_tokens(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

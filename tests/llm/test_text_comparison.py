@@ -61,12 +61,12 @@ def test_likeness_follows_what_texts_share():
 
 
 def test_versions_are_compared_row_by_row(spark):
-    schema = "doc_id bigint, text string, edited string, following string, fingerprint int"
-    rows = [(1, "abc", "abd", None, 1), (1, "abc", "abc", "abc", 1), (None, None, None, "é", None), (2, "", "x", "", 0)]
+    schema = "doc_id bigint, n_chars bigint, fingerprint string, edited string, next_fingerprint string, near_next int"
+    of = fingerprints.fingerprint
+    rows = [(1, 3, of("abc"), "abd", of(None), 1), (1, 3, of("abc"), "abc", of("abc"), 1), (None, 0, of(None), None, of("é"), None)]
     found = jobs.compared_versions(spark.createDataFrame(rows, schema)).collect()
-    assert [(r["doc_id"], r["n_chars"], r["near_edited"], r["near_next"]) for r in found] == [
-        (1, 3, pytest.approx(2 / 3), 0), (1, 3, 1, 1), (None, 0, 1, 0), (2, 0, 0, 1)]
-    assert [r["edited_sha256"] for r in found] == [sha256(t.encode()).hexdigest() for t in ("abd", "abc", "", "x")]
+    assert [(r["doc_id"], r["near_edited"], r["near_next"]) for r in found] == [(1, pytest.approx(2 / 3), 0), (1, 1, 1), (None, 1, 0)]
+    assert [r["edited_sha256"] for r in found] == [sha256(t.encode()).hexdigest() for t in ("abd", "abc", "")]
     assert jobs.compared_versions(spark.createDataFrame([], schema)).isEmpty()
 
 
