@@ -38,21 +38,6 @@ class PayloadShapeEncoder:
         return [[float(len(d.get(s) or "")) for s in self.sections] + self.padding for d in docs]
 
 
-class BusyAtFirst:
-    """Wraps an encoder so that every call fails with status 503 once, to rehearse repeated calls."""
-
-    def __init__(self, encoder: Callable[[list], list]):
-        self.encoder = encoder
-        self.seen: set[int] = set()
-
-    def __call__(self, payloads: list) -> list:
-        call = hash(tuple(payloads))
-        if call not in self.seen:
-            self.seen.add(call)
-            raise EncoderError("the encoder is busy", status=503)
-        return self.encoder(payloads)
-
-
 def account_divisible_by(divisor: int, null_fails: bool) -> Callable[[dict], bool]:
     """Predicate over a payload: its ``accountId`` is divisible by ``divisor`` (or null)."""
 

@@ -62,10 +62,10 @@ def debounced_reindex_triggers(spark: SparkSession, table_dir: str, state_dir: s
 def apply_account_changes_stream(spark: SparkSession, table_dir: str, state_dir: str | None = None) -> DataFrame:
     """The stored index kept current from the feed; the final snapshot."""
     stored = common.table(spark, table_dir, "index_docs")
-    stream = feed.IndexStream(_folder(spark, "index-stream", state_dir))
-    feed.apply_changes_to_index(_feed(spark, table_dir), stored, stream, _state_partitions(spark))
-    log.info("index stream ignored %d delete event(s)", feed.ignored_deletes(spark, stream))
-    return snapshot_view(write_snapshot(feed.current_snapshot(spark, stream, stored)))
+    root = _folder(spark, "index-stream", state_dir)
+    feed.apply_changes_to_index(_feed(spark, table_dir), root, _state_partitions(spark))
+    log.info("index stream ignored %d delete event(s)", feed.ignored_deletes(spark, root))
+    return snapshot_view(write_snapshot(feed.current_snapshot(spark, root, stored)))
 
 
 # ---- the result stated in SQL (DuckDB, tables as views under their names) -----------

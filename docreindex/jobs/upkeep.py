@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docreindex.functions.columns import json_text
-from docreindex.functions.encoders import BusyAtFirst, PayloadShapeEncoder, account_divisible_by
 from docreindex.jobs import common
-from docreindex.jobs.writes import FULL_SHAPE
-from docreindex.operators import filters, index_checks, merges, upkeep
+from docreindex.operators import filters, merges, upkeep
+from docreindex.operators.embed import Encoder
 from docreindex.plans import upkeep as plans
 from docreindex.session import materialize
 from docreindex.sources import drift, export
@@ -59,13 +59,9 @@ def resend_failed_writes(spark: SparkSession, table_dir: str) -> DataFrame:
     return plan.select("id", "last_status", "version", "result")
 
 
-def backfill_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Embed stored documents that lack a usable vector (stand-in encoder that is busy at first)."""
-    def encoder():
-        return BusyAtFirst(PayloadShapeEncoder(FULL_SHAPE, account_divisible_by(97, null_fails=True),
-                                               width=index_checks.VECTOR_SIZE))
-
-    embedded, _ = plans.backfill_vectors(_stored(spark, table_dir), encoder, backoff_s=0.0)
+def backfill(spark: SparkSession, table_dir: str, encoder_factory: Callable[[], Encoder], backoff_s: float = 1.0) -> DataFrame:
+    """Embed stored documents that lack a usable vector; one row for each."""
+    embedded, _ = plans.backfill_vectors(_stored(spark, table_dir), encoder_factory, backoff_s=backoff_s)
     return embedded.select("id", "version", (~F.col("embed_error")).alias("embedded"), merges.VECTOR)
 
 

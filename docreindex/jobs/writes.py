@@ -6,16 +6,17 @@ A strict write that would not be complete raises and writes nothing.
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docreindex.functions import payload
 from docreindex.functions.columns import json_text
-from docreindex.functions.encoders import BusyAtFirst, PayloadShapeEncoder, account_divisible_by
+from docreindex.functions.encoders import PayloadShapeEncoder, account_divisible_by
 from docreindex.jobs import common
 from docreindex.operators import documents, index_checks, merges, outcomes, sinks
+from docreindex.operators.embed import Encoder
 from docreindex.operators.embed import embed_lenient as embed_lenient_op
 from docreindex.operators.embed import embed_strict as embed_strict_op
 from docreindex.plans import reindex as plans
@@ -174,67 +175,20 @@ def sink_connector(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(target).select("accountId", "version", json_text(F.col("doc")).alias("doc"))
 
 
-def rehearsal_bulk_client():
-    """A stand-in bulk endpoint with made-up, deterministic replies for rehearsing the sink.
-
-    Per action: 400 for a null id or an id divisible by 50, else 409 for an id
-    divisible by 7, else 201.
-    """
-
-    def send(actions: list) -> list:
-        out = []
-        for action in actions:
-            if action.id is None or action.id % 50 == 0:
-                out.append(400)
-            elif action.id % 7 == 0:
-                out.append(409)
-            else:
-                out.append(201)
-        return out
-
-    return send
-
-
-def sink_bulk(spark: SparkSession, table_dir: str) -> DataFrame:
+def deliver_all(spark: SparkSession, table_dir: str, client_factory: Callable[[], sinks.BulkClient]) -> DataFrame:
     """Send every document as an index action in bulk calls of 500 and keep each status."""
     df = common.accounts(spark, table_dir)
     keyed = df.select("_id", F.col("accountId").alias("id"), "version",
                       json_text(documents.indexed_body(df)).alias("source"))
-    statuses = sinks.sink_bulk(keyed, rehearsal_bulk_client, batch_size=500, retries=3)
+    statuses = sinks.sink_bulk(keyed, client_factory, batch_size=500, retries=3)
     return materialize(statuses.select("_id", "id", "status", "error"), "bulk-statuses")
 
 
-class RehearsalLiveIndex:
-    """A stand-in live index with made-up, deterministic answers for rehearsing a delivery.
-
-    By an action's id, first match wins: 400 for null or divisible by 50; 409
-    for 7; always 429 for 13; 429 the first two times for 11; else 201.
-    """
-
-    def __init__(self):
-        self.seen: Counter = Counter()
-
-    def _answer(self, action: sinks.BulkAction) -> int:
-        self.seen[action.key] += 1
-        if action.id is None or action.id % 50 == 0:
-            return 400
-        if action.id % 7 == 0:
-            return 409
-        if action.id % 13 == 0 or (action.id % 11 == 0 and self.seen[action.key] <= 2):
-            return sinks.TOO_MANY_REQUESTS
-        return 201
-
-    def __call__(self, actions: list[sinks.BulkAction]) -> list[int]:
-        return [self._answer(a) for a in actions]
-
-
-def reindex_to_live_index(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Embed the standard selection and deliver it to a live index; one outcome per selected document.
-
-    Encoder and index are stand-ins that are busy at times, so no pause between attempts is needed.
-    """
-    result = plans.reindex_live(common.accounts(spark, table_dir), common.standard_selection(), RehearsalLiveIndex,
-                                lambda: BusyAtFirst(PayloadShapeEncoder(FULL_SHAPE)), backoff_s=0.0)
+def deliver_selection(spark: SparkSession, table_dir: str, client_factory: Callable[[], sinks.BulkClient],
+                      encoder_factory: Callable[[], Encoder], backoff_s: float = 1.0) -> DataFrame:
+    """Embed the standard selection and deliver it to a live index; one outcome per selected document."""
+    result = plans.reindex_live(common.accounts(spark, table_dir), common.standard_selection(), client_factory,
+                                encoder_factory, backoff_s=backoff_s)
     _report(result)
     vectors = result.actions.select("_id", "version", F.col("body")[merges.VECTOR].alias("vector"))
     return result.outcomes.join(vectors, "_id").select("_id", "id", "version", "vector", "attempts", "status",
@@ -270,10 +224,7 @@ REINDEX_VERSIONED_SQL = "SELECT _id, id, version, outcome FROM (" + _outcomes_sq
   AND esDocument.country IS NOT NULL AND esDocument.country <> 'US'
   AND (esDocument.lastModified >= 1609459200000 OR esDocument.jsLastAppliedDate >= 1609459200000)
   AND (esDocument.lastModified < 1704067200000 OR esDocument.jsLastAppliedDate < 1704067200000)""") + ")"
-SINK_BULK_SQL = """SELECT _id, accountId AS id,
-  CASE WHEN accountId IS NULL OR accountId % 50 = 0 THEN 400 WHEN accountId % 7 = 0 THEN 409 ELSE 201 END AS status,
-  CASE WHEN accountId IS NULL OR accountId % 50 = 0 THEN 'failed' WHEN accountId % 7 = 0 THEN 'conflict' END AS error
-FROM accounts"""
+
 
 
 def index_snapshot_diff(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ from docreindex.session import materialize, materialize_observed, new_table_path
 
 VECTOR = "resumeVector"
 VECTOR_TYPE = ArrayType(FloatType())
+#: most changed ids that are sent to every executor (8 bytes each); more are joined by a shuffle
+BROADCAST_IDS = 1_000_000
 
 
 class StrictWriteAborted(RuntimeError):
@@ -98,21 +100,28 @@ def write_snapshot(snapshot: DataFrame, name: str = "index-snapshot") -> DataFra
     return materialize(snapshot, name, new_table_path(snapshot.sparkSession, name))
 
 
-def merge_strict(stored: DataFrame | None, actions: DataFrame, order: str = "_id",
-                 now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """Versioned write that checks every action first and writes only if all are indexed.
+def check_strict(stored: DataFrame | None, actions: DataFrame, order: str = "_id") -> DataFrame:
+    """The outcomes of ``actions`` if a versioned write would index them all; writes nothing to the index.
 
-    Raises :class:`MissingTarget` without a stored index and
-    :class:`StrictWriteAborted` (before any write) if an action would conflict
-    or fail; otherwise writes and returns ``(labelled actions, next snapshot)``.
+    Raises :class:`MissingTarget` without a stored index and :class:`StrictWriteAborted` if an
+    action would conflict or fail.
     """
     if stored is None:
         raise MissingTarget("strict writes need an existing target index")
     labelled, seen = materialize_observed(classify_keys(actions, stored, order), "strict-outcomes",
                                           {"rejected": F.count_if(F.col("outcome") != INDEXED)})
-    rejected = int(seen["rejected"])
-    if rejected:
+    if rejected := int(seen["rejected"]):
         raise StrictWriteAborted(rejected)
+    return labelled
+
+
+def merge_strict(stored: DataFrame | None, actions: DataFrame, order: str = "_id",
+                 now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Versioned write that checks every action first (see :func:`check_strict`) and writes only if all are indexed.
+
+    Returns ``(labelled actions, next snapshot)``.
+    """
+    labelled = check_strict(stored, actions, order)
     return labelled, write_snapshot(apply_versioned(stored, actions, now), "index-strict")
 
 
@@ -143,31 +152,36 @@ def merge_upsert(stored: DataFrame, actions: DataFrame, order: str = "_id",
     """Upsert without version checks: insert new ids, merge fields into stored ones.
 
     The last action per id is applied (see :func:`merge_winners`); rows with a null id are left
-    out (see :func:`upsert_rejects`).  Returns the next snapshot, lazily.
+    out (see :func:`upsert_rejects`).  Returns the next snapshot; only the changed ids are counted now.
     """
     return merge_winners(stored, upsert_winners(actions, order), now)
 
 
-def merge_winners(stored: DataFrame, incoming: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Merge ``incoming(id, version, body)``, one row per id, into the stored index.
+def merge_winners(stored: DataFrame, incoming: DataFrame, now: dt.datetime | None = None,
+                  broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """Merge ``incoming(id, version, body)``, one row per non-null id, into the stored index.
 
     Non-null incoming fields replace stored ones, structs merge field by field,
     arrays replace whole and null fields keep the stored value; the version
     becomes the incoming one even when lower (or null).
+
+    Stored documents are split by the changed ids: those without a change pass through
+    where they are read, and only the others meet the incoming bodies.  While the ids fit
+    into a broadcast, no stored body of an unchanged document is shuffled.
     """
     body_in: StructType = incoming.schema["body"].dataType
     target = snapshot_body_type(stored, body_in)
-    new_body = conform(F.col("n.body"), body_in, target)
-    old_body = conform(F.col("s.body"), stored.schema["body"].dataType, target)
-    merged = _merge_fields(new_body, old_body, target)
-    joined = incoming.alias("n").join(stored.alias("s"), F.col("n.id") == F.col("s.id"), "full_outer")
-    return joined.select(
-        F.coalesce(F.col("n.id"), F.col("s.id")).alias("id"),
-        F.when(F.col("n.id").isNull(), F.col("s.version")).otherwise(F.col("n.version")).alias("version"),
-        F.when(F.col("n.id").isNull(), old_body).when(F.col("s.id").isNull(), new_body)
-        .otherwise(merged).alias("body"),
-        F.when(F.col("n.id").isNull(), F.col("s.indexed_at")).otherwise(_run_time(now)).alias("indexed_at"),
-    )
+    ids = incoming.select("id")
+    if ids.count() <= broadcast_ids:
+        ids = F.broadcast(ids)
+    old = stored.select("id", "version", conform(F.col("body"), stored.schema["body"].dataType, target).alias("body"),
+                        "indexed_at")
+    changed = old.join(ids, "id", "left_semi").select("id", F.col("body").alias("old_body"), F.lit(True).alias("is_stored"))
+    new_body = conform(F.col("body"), body_in, target)
+    merged = F.when(F.col("is_stored"), _merge_fields(new_body, F.col("old_body"), target)).otherwise(new_body)
+    written = incoming.select("id", "version", "body").join(changed, "id", "left").select(
+        "id", "version", merged.alias("body"), _run_time(now).alias("indexed_at"))
+    return old.join(ids, "id", "left_anti").unionByName(written)
 
 
 def upsert_rejects(actions: DataFrame) -> DataFrame:

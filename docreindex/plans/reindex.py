@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from docreindex.functions import payload
 from docreindex.functions.columns import json_text
-from docreindex.operators import documents, filters, index_log, merges, outcomes
+from docreindex.operators import documents, filters, merges, outcomes
 from docreindex.operators.batches import MAX_CALL_ENTRIES
 from docreindex.operators.embed import Encoder, embed_lenient, embed_strict
 from docreindex.operators.replies import item_outcome
@@ -91,20 +91,30 @@ def embedded_actions(selected: DataFrame, encoder_factory: Callable[[], Encoder]
 def reindex(accounts: DataFrame, stored: DataFrame | None, selection: filters.Selection,
             mode: str = "default", index_mode: str = "DEFAULT",
             encoder_factory: Callable[[], Encoder] | None = None, model_batch_size: int = 100,
-            now: dt.datetime | None = None, concurrency: int = 1, retries: int = 0) -> ReindexResult:
+            now: dt.datetime | None = None, concurrency: int = 1, retries: int = 0,
+            connector: Callable[[DataFrame], None] | None = None) -> ReindexResult:
     """Run one reindex of the first entry point and return its outcome.
 
     The mode is checked before anything is read.  ``dry`` and ``fragile`` never
     call the encoder, whatever ``index_mode`` says.  ``concurrency`` and
     ``retries`` apply to the encoder calls of each task.
+
+    In ``fragile`` mode ``connector`` delivers the documents to a live index: once all actions have passed
+    the check it gets one frame of flattened bodies with their ``version``, keyed by ``accountId``.  It is called
+    once or not at all, and a snapshot is written only after it has returned.
     """
     check_mode(mode)
+    if connector is not None and mode != "fragile":
+        raise ValueError("only strict runs deliver through a connector")
     selected = filters.select_documents(accounts, selection)
     if mode == "dry":
         return ReindexResult(mode, sink_dry_run(selected))
     if mode == "fragile":
         actions = fragile_actions(selected)
-        labelled, snapshot = merges.merge_strict(stored, actions, now=now)
+        labelled = merges.check_strict(stored, actions)
+        if connector is not None:
+            connector(documents.flatten_document(selected))
+        snapshot = merges.write_snapshot(merges.apply_versioned(stored, actions, now), "index-strict")
         counts = outcomes.totals(labelled)
         return ReindexResult(mode, counts["total"], outcomes=labelled, snapshot=snapshot, totals=counts,
                              actions=actions)
@@ -146,33 +156,6 @@ def reindex_live(accounts: DataFrame, selection: filters.Selection, client_facto
     return ReindexResult("live", counts["total"], outcomes=labelled, totals=counts, actions=actions)
 
 
-def reindex_into_log(accounts: DataFrame, stored: DataFrame, log: index_log.IndexLog,
-                     selection: filters.Selection, now: dt.datetime | None = None) -> ReindexResult:
-    """A default reindex that writes only its changes into an index log.
-
-    Outcomes are judged against the log's current versions (ids and versions
-    only); the indexed actions are appended as the log's next change, so the
-    write costs the size of the change rather than of the index.  The returned
-    snapshot is the log resolved on read; :func:`index_log.compact` folds
-    changes into a new base.  One writer at a time per log.
-    """
-    spark = accounts.sparkSession
-    selected = filters.select_documents(accounts, selection)
-    actions = versioned_actions(selected)
-    current = index_log.current_versions(spark, log, stored)
-    labelled, counts = materialize_observed(merges.classify_keys(actions, current), "outcomes",
-                                            outcomes.outcome_metrics())
-    batch = index_log.next_batch(spark, log)
-    run_time = now or dt.datetime.now(dt.timezone.utc)
-    merges.indexed_actions(actions, labelled).select(
-        "id", "version", "body", F.lit(run_time).alias(index_log.APPLIED_TIME),
-        F.lit(batch).cast("bigint").alias(index_log.APPLIED_CHANGE)
-    ).write.mode("overwrite").parquet(log.delta_path(batch))
-    counts = {k: int(v) for k, v in counts.items()}
-    return ReindexResult("default", counts["total"], outcomes=labelled,
-                         snapshot=index_log.current_snapshot(spark, log, stored), totals=counts, actions=actions)
-
-
 def resume_reindex(accounts: DataFrame, written: DataFrame, selection: filters.Selection,
                    now: dt.datetime | None = None) -> ReindexResult:
     """Finish a default reindex that stopped part-way by running it again in full.

@@ -12,7 +12,7 @@ re-run after a failure overwrites the output it wrote the first time.
   operation; the state is one counter per (hour, operation), so it grows with
   the time span and not with the number of events.
 * :func:`apply_changes_to_index` — keeps an index snapshot current with
-  versioned writes; each micro-batch produces a new snapshot version.
+  versioned writes; each micro-batch appends its usable changes to a table.
 
 For large feeds configure the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) so the de-duplication state
@@ -22,16 +22,17 @@ lives on executor disk rather than in memory.
 from __future__ import annotations
 
 import logging
+import uuid
 from fnmatch import fnmatch
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docreindex.operators.index_log import (APPLIED_CHANGE, APPLIED_TIME, IndexLog, compact, current_snapshot,
-                                            read_or_none)
+from docreindex.operators.merges import apply_versioned
 from docreindex.schema import UNINDEXED_FIELDS
+from docreindex.session import read_or_none
 
 log = logging.getLogger("docreindex")
 
@@ -108,29 +109,15 @@ def changes_per_hour(feed: DataFrame, result_path: str, checkpoint: str, state_p
 
 # ---- keeping an index current --------------------------------------------------
 
-# A stream keeps the index in an index log: each micro-batch writes its changes.
-IndexStream = IndexLog
+_CHANGE = ["version", "cluster_time", "change_id"]
 
-__all__ = ["read_feed", "capture_changes", "read_events", "changes_per_hour", "apply_changes_to_index",
-           "ignored_deletes", "IndexStream", "IndexLog", "current_snapshot", "compact"]
 
+def apply_changes_to_index(feed: DataFrame, root: str, state_partitions: int | None = None) -> None:
+    """Collect from the feed the external-versioned writes that keep an index current.
 
-def apply_changes_to_index(feed: DataFrame, stored: DataFrame, stream: IndexLog,
-                           state_partitions: int | None = None) -> None:
-    """Keep an index current from the feed with external-versioned writes.
-
-    Deletes, events without a version and events without a post-image change
-    nothing (deletes are counted per micro-batch).  Per account the candidate
-    is the event with the highest version, then later ``cluster_time``, then
-    larger ``change_id``; it replaces the stored document when there is none or
-    the candidate's version is higher.
-
-    The rule is a maximum over ``(version, stored first, cluster_time,
-    change_id)``, which is associative, so each micro-batch only writes its
-    per-account candidates and the snapshot is resolved when read
-    (:func:`current_snapshot`): writes cost the size of the micro-batch, not of
-    the index, and the result does not depend on arrival order, batch
-    boundaries or restarts.  A re-run micro-batch overwrites its own folder.
+    Deletes, events without a version and events without a post-image change nothing (deletes are counted per
+    micro-batch).  The others are appended to the Parquet table ``<root>/changes``, each micro-batch in a folder of its
+    own that a re-run overwrites; :func:`current_snapshot` applies them.
     """
     spark = feed.sparkSession
     doc_type = feed.schema["esDocument"].dataType
@@ -138,22 +125,37 @@ def apply_changes_to_index(feed: DataFrame, stored: DataFrame, stream: IndexLog,
     unique = feed.select(*FEED_COLUMNS).dropDuplicates(["change_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        usable = batch.filter((F.col("op") != "delete") & F.col("version").isNotNull()
-                              & F.col("esDocument").isNotNull())
-        best = F.max(F.struct("version", "cluster_time", "change_id", "esDocument"))
-        candidates = usable.groupBy("accountId").agg(best.alias("c")).select(
-            F.col("accountId").alias("id"), F.col("c.version").alias("version"),
-            F.struct(*[F.col("c.esDocument")[f.name].alias(f.name) for f in kept.fields]).alias("body"),
-            F.col("c.cluster_time").alias(APPLIED_TIME), F.col("c.change_id").alias(APPLIED_CHANGE))
-        candidates.write.mode("overwrite").parquet(stream.delta_path(batch_id))
-        deletes = batch.filter(F.col("op") == "delete").count()
+        seen = Observation(f"feed-batch-{batch_id}-{uuid.uuid4().hex[:8]}")
+        body = F.struct(*[F.col("esDocument")[f.name].alias(f.name) for f in kept.fields])
+        batch.observe(seen, F.count_if(F.col("op") == "delete").alias("deletes")).filter(
+            (F.col("op") != "delete") & F.col("version").isNotNull() & F.col("esDocument").isNotNull()).select(
+            F.col("accountId").alias("id"), "version", body.alias("body"), "cluster_time", "change_id",
+        ).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+        deletes = int(seen.get["deletes"])
         spark.createDataFrame([(batch_id, deletes)], "batch_id bigint, ignored_deletes bigint") \
-            .write.mode("overwrite").parquet(stream.metrics_path(batch_id))
+            .write.mode("overwrite").parquet(f"{root}/metrics/batch={batch_id}")
         log.info("feed batch %d written; %d delete event(s) ignored", batch_id, deletes)
 
-    _run(spark, unique.writeStream.foreachBatch(write), stream.checkpoint, state_partitions)
+    _run(spark, unique.writeStream.foreachBatch(write), f"{root}/checkpoint", state_partitions)
 
 
-def ignored_deletes(spark: SparkSession, stream: IndexLog) -> int:
-    metrics = read_or_none(spark, f"{stream.root}/metrics")
+def current_snapshot(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
+    """The stored index with the collected changes applied: ``(id, version, body)``, vector inside the body.
+
+    Per account the change with the highest version counts, then the later ``cluster_time``, then the larger
+    ``change_id``; it replaces the stored document when there is none or its version is higher.  A maximum does not
+    depend on arrival order, batch boundaries or restarts.  Winners are picked on keys; only their bodies are joined.
+    """
+    changes = read_or_none(spark, f"{root}/changes")
+    if changes is None:
+        return stored.select("id", "version", "body")
+    latest = changes.groupBy("id").agg(F.max(F.struct(*_CHANGE)).alias("latest"))
+    before = stored.select("id", F.col("version").alias("stored_version"))
+    newer = latest.join(before, "id", "left").filter("stored_version is null or latest.version > stored_version")
+    winners = changes.join(newer.select("id", "latest.change_id"), ["id", "change_id"], "left_semi")
+    return apply_versioned(stored, winners.select("id", "version", "body")).select("id", "version", "body")
+
+
+def ignored_deletes(spark: SparkSession, root: str) -> int:
+    metrics = read_or_none(spark, f"{root}/metrics")
     return 0 if metrics is None else int(metrics.agg(F.sum("ignored_deletes")).first()[0] or 0)

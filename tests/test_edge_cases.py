@@ -240,31 +240,6 @@ def test_outcome_totals_sum_to_actions(spark):
     assert totals["indexed"] + totals["conflict"] + totals["failed"] == totals["total"] == 50
 
 
-def test_logged_reindex_matches_full_snapshots(spark, sf001, tmp_path):
-    from docreindex.jobs import common
-    from docreindex.operators import index_log
-
-    accounts = common.accounts(spark, sf001)
-    stored = spark.read.parquet(f"{sf001}/index_docs.parquet")
-    selection = common_selection = common.standard_selection()
-    full = reindex.reindex(accounts, stored, selection, mode="default")
-    log = index_log.IndexLog(str(tmp_path / "log"))
-    logged = reindex.reindex_into_log(accounts, stored, log, selection)
-    assert logged.totals == full.totals
-    def as_dict(df):
-        return {r["id"]: (r["version"], r["body"].asDict(recursive=True)) for r in df.collect()}
-
-    expected = as_dict(full.snapshot.select("id", "version", "body"))
-    assert as_dict(logged.snapshot) == expected
-    # a rerun writes nothing new; compaction keeps the same index
-    again = reindex.reindex_into_log(accounts, stored, log, common_selection)
-    assert again.totals["indexed"] == 0
-    index_log.compact(spark, log, stored)
-    assert as_dict(index_log.current_snapshot(spark, log, stored)) == expected
-    third = reindex.reindex_into_log(accounts, stored, log, common_selection)
-    assert third.totals["indexed"] == 0 and as_dict(third.snapshot) == expected
-
-
 def test_snapshot_diff_kinds(spark):
     from docreindex.operators.index_checks import snapshot_diff
 

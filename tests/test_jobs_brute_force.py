@@ -161,16 +161,6 @@ def test_reindex_with_embedding(spark, table_dir):
                    for r in picked}
 
 
-def test_sink_bulk(spark, table_dir):
-    got = {r["_id"]: (r["id"], r["status"], r["error"]) for r in writes.sink_bulk(spark, table_dir).collect()}
-    expected = {}
-    for r in model.rows(table_dir, "accounts"):
-        i = r["accountId"]
-        status = 400 if i is None or i % 50 == 0 else 409 if i % 7 == 0 else 201
-        expected[r["_id"]] = (i, status, {400: "failed", 409: "conflict"}.get(status))
-    assert got == expected
-
-
 def _usable(reply):
     if reply["status"] != 200 or reply["body"] is None:
         return None

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from docreindex.jobs import stream
-from docreindex.operators import embed, filters, index_checks, index_log
+from docreindex import session
+from docreindex.operators import embed, filters, index_checks
 from docreindex.session import read_table
 from docreindex.sources.export import parse_export_lines
 
@@ -58,10 +59,10 @@ def test_bounds_with_an_offset_are_converted(spark):
 
 
 def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
-    assert index_log.read_or_none(spark, f"{tmp_path}/none") is None
+    assert session.read_or_none(spark, f"{tmp_path}/none") is None
     (tmp_path / "broken.parquet").write_text("not a table")
     with pytest.raises(Exception):
-        index_log.read_or_none(spark, str(tmp_path)).count()
+        session.read_or_none(spark, str(tmp_path)).count()
 
 
 # export lines made up to be odd: text after the object, another key before the id, ids of other types

@@ -56,10 +56,10 @@ def test_index_stream_survives_stop_and_restart(spark, sf001, tmp_path):
     feed_dir = tmp_path / "feed"
     feed_dir.mkdir()
     stored = spark.read.parquet(f"{sf001}/index_docs.parquet")
-    stream = feed.IndexStream(str(tmp_path / "state"))
+    stream = str(tmp_path / "state")
     for i, chunk in enumerate(_split_feed(sf001, feed_dir, 3)):
         pq.write_table(chunk, feed_dir / f"part-{i}.parquet")
-        feed.apply_changes_to_index(feed.read_feed(spark, str(feed_dir)), stored, stream)
+        feed.apply_changes_to_index(feed.read_feed(spark, str(feed_dir)), stream)
     got = model.snapshot_rows(snapshot_view(feed.current_snapshot(spark, stream, stored)))
     assert got == _expected_index(sf001)
 
@@ -96,21 +96,7 @@ def test_hourly_counts_survive_restart(spark, sf001, tmp_path):
     assert got == expected
 
 
-def test_compaction_keeps_the_snapshot(spark, sf001, tmp_path):
-    feed_dir = tmp_path / "feed"
-    feed_dir.mkdir()
-    stored = spark.read.parquet(f"{sf001}/index_docs.parquet")
-    stream = feed.IndexStream(str(tmp_path / "state"))
-    for i, chunk in enumerate(_split_feed(sf001, feed_dir, 3)):
-        pq.write_table(chunk, feed_dir / f"part-{i}.parquet")
-        feed.apply_changes_to_index(feed.read_feed(spark, str(feed_dir)), stored, stream)
-        if i == 1:
-            feed.compact(spark, stream, stored)
-    got = model.snapshot_rows(snapshot_view(feed.current_snapshot(spark, stream, stored)))
-    assert got == _expected_index(sf001)
-
-
-def test_equal_versions_across_batches_and_compaction(spark, tmp_path):
+def test_equal_versions_across_batches(spark, tmp_path):
     # made-up feed: id 1 gets two version-5 events in separate micro-batches; id 2 only ties the store
     import datetime as dt
 
@@ -131,12 +117,11 @@ def test_equal_versions_across_batches_and_compaction(spark, tmp_path):
         return (change, account, "update", version, at, at, doc)
 
     feed_dir = tmp_path / "feed"
-    stream = feed.IndexStream(str(tmp_path / "state"))
+    stream = str(tmp_path / "state")
     batches = [[event(1, 1, 5, 10, "first"), event(2, 2, 4, 10, "tie")], [event(3, 1, 5, 20, "second")]]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).write.mode("append").parquet(str(feed_dir))
-        feed.apply_changes_to_index(feed.read_feed(spark, str(feed_dir)), stored, stream)
-        feed.compact(spark, stream, stored)
+        feed.apply_changes_to_index(feed.read_feed(spark, str(feed_dir)), stream)
     got = {r["id"]: (r["version"], r["body"]["summary"], r["body"]["resumeVector"])
            for r in feed.current_snapshot(spark, stream, stored).collect()}
     assert got == {1: (5, "second", None), 2: (4, "stored", None)}

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from docreindex.functions.encoders import BusyAtFirst, PayloadShapeEncoder
+from docreindex.functions.encoders import PayloadShapeEncoder
 from docreindex.jobs import export, upkeep, writes
 from docreindex.operators import embed, sinks
 from docreindex.plans import upkeep as plans
@@ -86,19 +86,6 @@ def test_resent_documents_replace_whole_and_lower_no_version(spark, table_dir):
     assert letters.count() == plan.filter("result = 'dead letter'").count()
 
 
-def test_backfill_embeddings(spark, table_dir):
-    lacking = {}
-    for r in model.rows(table_dir, "index_docs"):
-        vector = r["body"]["resumeVector"]
-        if not vector or len(vector) != 64 or not all(model.finite(x) for x in vector):
-            p = model.payload_structured(r["body"])
-            refused = p["accountId"] is None or p["accountId"] % 97 == 0
-            lacking[r["id"]] = None if refused else [float(len(p[s])) for s in writes.FULL_SHAPE] + [0.0] * 58
-    got = upkeep.backfill_embeddings(spark, table_dir).collect()
-    assert {r["id"]: r["resumeVector"] for r in got} == lacking and len(got) == len(lacking)
-    assert all(r["embedded"] == (r["resumeVector"] is not None) for r in got)
-
-
 def test_second_backfill_embeds_nothing(spark, sf001):
     def encoder():
         return PayloadShapeEncoder(writes.FULL_SHAPE, width=64)
@@ -107,6 +94,19 @@ def test_second_backfill_embeds_nothing(spark, sf001):
     assert plans.backfill_vectors(snapshot, encoder)[0].count() == 0
 
 
+class BusyAtFirst:
+    """An encoder whose every call fails with status 503 once."""
+
+    def __init__(self, encoder):
+        self.encoder, self.seen = encoder, set()
+
+    def __call__(self, payloads):
+        if tuple(payloads) not in self.seen:
+            self.seen.add(tuple(payloads))
+            raise embed.EncoderError("busy", status=503)
+        return self.encoder(payloads)
+
+
 def test_refused_payload_is_set_apart_from_its_batch(spark):
     # made-up payloads; two of them are refused
     df = spark.range(40, numPartitions=1).select("id", F.format_string('{"accountId":%d}', "id").alias("payload"))
@@ -121,26 +121,6 @@ def test_refused_payload_is_set_apart_from_its_batch(spark):
         embed.embed_strict(df, encoder, 25, retries=3, backoff_s=0.0).collect()
 
 
-def test_reindex_to_live_index(spark, table_dir):
-    expected = {}
-    for r in model.rows(table_dir, "accounts"):
-        if not model.selected(r["esDocument"], **model.STANDARD):
-            continue
-        i = r["accountId"]
-        if i is None or i % 50 == 0:
-            answer = (1, 400, "failed")
-        elif i % 7 == 0:
-            answer = (1, 409, "conflict")
-        elif i % 13 == 0:
-            answer = (4, 429, "failed")
-        else:
-            answer = (3 if i % 11 == 0 else 1, 201, "indexed")
-        p = model.payload(r["esDocument"])
-        expected[r["_id"]] = (i, r["version"], [float(len(p[s])) for s in writes.FULL_SHAPE], *answer)
-    got = writes.reindex_to_live_index(spark, table_dir).collect()
-    assert {r["_id"]: tuple(r)[1:] for r in got} == expected and len(got) == len(expected)
-
-
 class _SizeChecked:
     """Refuses calls over the limits; a single larger action may pass."""
 
