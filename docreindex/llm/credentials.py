@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -51,9 +53,11 @@ def candidate_spans(text: str | None) -> list[tuple[int, int, str, str]]:
         if kind == "assign" and ":" not in text and "=" not in text or kind == "access" and "AKIA" not in text:
             continue
         found += [(m.start(), order, m.end(), kind, m[group]) for m in pattern.finditer(text) if len(m[group]) >= least]
-    taken = [(f[0], f[2]) for f in found]
+    found.sort()
+    starts, reached = [f[0] for f in found], list(accumulate((f[2] for f in found), max))
     for m in _TOKEN.finditer(text):
-        if random_looking(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken):
+        before = bisect_left(starts, m.end())  # of the spans that start before the token ends, one may reach into it
+        if random_looking(m[0]) and not (before and reached[before - 1] > m.start()):
             found.append((m.start(), len(PATTERNS), m.end(), "random", m[0]))
     return [(start, end, kind, secret) for start, _, end, kind, secret in sorted(found)]
 

@@ -24,6 +24,7 @@ _WORD = re.compile(r"[^\W_]+(?:[@$!*'][^\W_]+)*")
 _QUOTES = "\"“”„«»‘’"
 _REPORTS = frozenset("said says wrote called quote quoted word term sagte schrieb dit écrit dijo escribió".split())
 _MEMO = 200_000
+_COPY_HASHES = 3
 FEATURES = ("exact", "misspelled", "quoted", "clustered")
 
 
@@ -145,17 +146,18 @@ class ToxicityModel:
         self.weights = w
 
 
-def learned_terms(known: DataFrame, most_terms: int = 5_000, least_share: float = 0.005,
-                  purity: float = 0.95) -> list[str]:
+def learned_terms(known: DataFrame, least_share: float = 0.005, purity: float = 0.95) -> list[str]:
     """Words, and beginnings of 4 to 6 letters, that mark the toxic rows of ``known(text, toxic)``.
 
     A term needs three toxic texts and ``least_share`` of them all, and of the texts that have it at
-    least ``purity`` must be toxic if both kinds were equally frequent.  Near copies count as one text: of those whose smallest
-    word hash agrees, one is used.
+    least ``purity`` must be toxic if both kinds were equally frequent.  Near copies count as one text: of those with the same label
+    whose smallest word hashes agree under ``_COPY_HASHES`` functions, the one with the smallest hash is used.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
     texts = known.select("toxic", words.alias("words")).filter(F.size("words") > 0)
-    texts = texts.withColumn("key", F.array_min(F.transform("words", lambda w: F.xxhash64(w)))).dropDuplicates(["key"])
+    keys = [F.array_min(F.transform("words", lambda w, i=i: F.xxhash64(F.lit(i), w))) for i in range(_COPY_HASHES)]
+    texts = texts.groupBy("toxic", F.array(*keys).alias("key")).agg(
+        F.min(F.struct(F.xxhash64("words"), "words"))["words"].alias("words"))
     starts = lambda n: F.transform(F.filter("words", lambda w: F.length(w) > n),
                                    lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
     terms = texts.select("toxic", F.explode(F.array_distinct(F.concat("words", *map(starts, (4, 5, 6))))).alias("term"))
@@ -165,7 +167,7 @@ def learned_terms(known: DataFrame, most_terms: int = 5_000, least_share: float
     fine = (F.col("fine") + 0.5) / F.lit(float(sizes["all_fine"] or 1))
     least = max(3, least_share * (sizes["all_bad"] or 0))
     found = counts.filter((F.col("bad") >= least) & (bad >= purity * (bad + fine))).orderBy(
-        F.desc("bad"), "term").limit(most_terms).collect()
+        F.desc("bad"), "term").collect()
     bad = {r["term"]: r["bad"] for r in found}
     # of a beginning and a longer term that stands in nearly as many texts, the longer one says more
     longer = {t[:n] + "*" for t in bad for n in (4, 5, 6) if n < len(t.rstrip("*"))

@@ -101,9 +101,9 @@ def test_a_shorter_repeat_does_not_count(spark):
     assert repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).isEmpty()
 
 
-def stretches(spark, texts, partitions=1):
+def stretches(spark, texts, partitions=1, **options):
     docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id bigint, text string").repartition(partitions)
-    return {(r["doc_id"], r["first_word"], r["last_word"]) for r in repeated_passages.repeated_passages(docs).collect()}
+    return {(r["doc_id"], r["first_word"], r["last_word"]) for r in repeated_passages.repeated_passages(docs, **options).collect()}
 
 
 @pytest.mark.parametrize("partitions", [1, 3])
@@ -132,12 +132,33 @@ def test_passages_with_one_difference_are_found(spark):
         for n, passage in enumerate((words, other)):
             texts.append(" ".join([made_up(30, 5000 + 2 * i + n, 10_000), *passage, made_up(30, 9000 + 2 * i + n, 10_000)]))
             spans.add((len(texts), 30, 29 + len(passage)))
-    found = stretches(spark, texts, 2)
+    found = stretches(spark, texts, 2, functions=10)  # so many that chance leaves none out
     assert {doc for doc, *_ in found} == {doc for doc, *_ in spans} and len(found) == len(spans)
     # one byte stands for a word beside a difference, so an edge can lie a word too far out
     assert all(0 <= b - first <= 1 and 0 <= last - e <= 1 for (_, first, last), (_, b, e) in zip(sorted(found), sorted(spans)))
 
 
+@pytest.mark.parametrize("length, edits", [(51, []), (51, [25]), (51, [3]), (90, [44, 46]), (100, [48, 51]),
+                                           (200, [48, 51, 98, 101, 148, 151])])
+def test_near_duplicate_passages_are_rarely_missed(spark, length, edits):
+    texts = []
+    for i in range(40):
+        passage = made_up(length, 20_000 + i, 10_000).split()
+        changed = [f"changed{i}" if at in edits else w for at, w in enumerate(passage)]
+        texts += [" ".join([made_up(70, 30_000 + 2 * i + n, 10_000), *words, made_up(70, 40_000 + 2 * i + n, 10_000)])
+                  for n, words in enumerate((passage, changed))]
+    found = {doc for doc, *_ in stretches(spark, texts, 2)}
+    assert len(found) >= (72 if edits else 80)
+
+
+def test_many_documents_share_a_short_and_a_long_passage(spark):
+    """A phrase in all documents doesn't count, a passage in half of them does, whatever surrounds it."""
+    phrase, passage = made_up(30, 60_000, 10_000), made_up(60, 60_001, 10_000)
+    texts = [f"{made_up(50, 61_000 + i, 10_000)} {phrase} {made_up(60, 62_000 + i, 10_000)} {passage if i % 2 else ''} "
+             f"{made_up(50, 63_000 + i, 10_000)}" for i in range(400)]
+    assert stretches(spark, texts, 3) == {(i + 1, 140, 199) for i in range(1, 400, 2)}
+
+
 def statistics(text):
     text = text or ""
     words = WORD.findall(text)
