@@ -1,18 +1,19 @@
 """Similarity search and clustering over stored résumé vectors.
 
-Both searches follow the inverted-file idea: vectors are clustered into cells
-(MLlib k-means) and each query is compared only with the members of the cells
-it searches.  A (cell, query block, data block) tile is scored with one matrix
-product in a grouped pandas task and only each query's best ``k`` leave the
-task, so pairs are never materialised; a cell holding a large share of the
-vectors is split into tiles of at most ``block_rows`` rows on each side.  The
-per-query candidates are merged with a window bounded by ``k`` times the
-number of tiles searched.
-
-Approximate search probes each query's ``probes`` nearest cells.  Exact search
-probes them too, then also searches every other cell that could still hold a
-closer vector: by the triangle inequality on angles no member of a cell is
-more similar to the query than ``cos(max(0, angle(query, centroid) - radius))``,
+Both searches deal the vectors into blocks and compare each two blocks in one
+task (a tile), which finds the neighbours of either block in the other.  So a
+vector moves once per block, however many cells its search takes, and only each
+query's best ``k`` of a tile leave the task.  There are at least 16 blocks, and more
+only when a block would exceed ``block_rows`` vectors.
+
+Within a tile the search follows the inverted-file idea: vectors belong to cells
+(MLlib k-means), and a query is compared with the members of the cells it
+searches by one matrix product each.
+
+Approximate search takes each query's ``probes`` nearest cells.  Exact search
+takes them too, then also every other cell that could still hold a closer
+vector: by the triangle inequality on angles no member of a cell is more
+similar to the query than ``cos(max(0, angle(query, centroid) - radius))``,
 where the radius is the largest angle between the cell's members and its
 centroid.  Cells whose bound falls below the query's current ``k``-th
 similarity are skipped, which keeps the result exact.
@@ -24,14 +25,18 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docreindex.session import materialize
-
 VECTOR_SIZE = 64
 NEIGHBOURS = "id long, rank int, neighbor_id long, similarity double"
 CANDIDATES = "id long, neighbor_id long, similarity double"
+#: most vectors of a block; two blocks meet in one task
+BLOCK_ROWS = 1 << 16
+#: vectors for each k-means cell, about
+CELL_ROWS = 4096
+_STEP = 4096
 
 
 def usable_vector(vector: Column, size: int = VECTOR_SIZE) -> Column:
@@ -43,7 +48,7 @@ def usable_vector(vector: Column, size: int = VECTOR_SIZE) -> Column:
 def stored_vectors(index: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """``(id, vector)`` of stored documents with a usable vector."""
     vec = F.col("body.resumeVector")
-    return index.filter(usable_vector(vec, size)).select("id", vec.cast("array<double>").alias("vector"))
+    return index.filter(usable_vector(vec, size)).select("id", vec.alias("vector"))
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
@@ -52,41 +57,92 @@ def _matrix(series: pd.Series) -> np.ndarray:
     return m / np.where(norms == 0, 1.0, norms)
 
 
-def _top_k(k: int):
-    """Score one tile: each query's ``k`` best data rows (ties to the smaller id), itself excluded."""
-
-    def score(queries: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or data.empty:
-            return pd.DataFrame({"id": np.array([], dtype=np.int64), "neighbor_id": np.array([], dtype=np.int64),
-                                 "similarity": np.array([], dtype=np.float64)})
-        qid = queries["id"].to_numpy()
-        order = np.argsort(data["id"].to_numpy(), kind="stable")
-        did = data["id"].to_numpy()[order]
-        sims = _matrix(queries["vector"]) @ _matrix(data["vector"].iloc[order]).T
-        sims[qid[:, None] == did[None, :]] = -np.inf
-        take = min(k, len(did))
-        # the take-th largest value per row; keep everything above it and, among
-        # values equal to it, the first ones in id order
-        kth = -np.partition(-sims, take - 1, axis=1)[:, take - 1]
-        above = sims > kth[:, None]
-        tied = sims == kth[:, None]
-        room = take - above.sum(axis=1)
-        chosen = (above | (tied & (np.cumsum(tied, axis=1) <= room[:, None]))) & np.isfinite(sims)
-        rows, cols = np.nonzero(chosen)
-        return pd.DataFrame({"id": qid[rows].astype(np.int64), "neighbor_id": did[cols].astype(np.int64),
-                             "similarity": sims[rows, cols].astype(np.float64)})
-
-    return score
+def _unit_rows(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and unit-length vectors."""
+    ids = table.column("id").to_numpy()
+    values = table.column("vector")
+    values = pa.concat_arrays(values.chunks) if isinstance(values, pa.ChunkedArray) else values
+    m = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
+    norms = np.linalg.norm(m, axis=1, keepdims=True)
+    return ids, m / np.where(norms == 0, 1.0, norms)
 
 
-def _rank(candidates: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("id").orderBy(F.desc("similarity"), F.asc("neighbor_id"))
-    ranked = candidates.dropDuplicates(["id", "neighbor_id"]).withColumn("rank", F.row_number().over(order))
-    return ranked.filter(F.col("rank") <= k).select("id", "rank", "neighbor_id", "similarity")
+def _candidates(sims: np.ndarray, k: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of ``sims`` that may be among their row's ``k`` best, all of which reach its ``floor``.
+
+    Where many do, only each row's ``k`` largest, among equal ones the first.
+    """
+    chosen = sims >= floor[:, None]
+    if sims.shape[1] > k and np.count_nonzero(chosen) > 2 * k * len(sims):
+        kth = -np.partition(-sims, k - 1, axis=1)[:, k - 1:k]
+        above, tied = sims > kth, sims == kth
+        chosen &= above | (tied & (np.cumsum(tied, axis=1) <= k - above.sum(axis=1, keepdims=True)))
+    return np.divmod(np.flatnonzero(chosen), sims.shape[1])
+
+
+class _Best:
+    """The ``k`` most similar others of every query so far, best first, ties to the smaller id."""
+
+    def __init__(self, queries: int, k: int):
+        self.similarity, self.ids = np.full((queries, k), -np.inf), np.zeros((queries, k), np.int64)
+
+    def add(self, queries: np.ndarray, ids: np.ndarray, sims: np.ndarray) -> None:
+        """Compare ``queries`` (row numbers) with the rows ``ids`` (ascending), whose similarities are ``sims``."""
+        k = self.ids.shape[1]
+        rows, columns = _candidates(sims, k, self.similarity[queries, -1])
+        touched, group = np.unique(rows, return_inverse=True)
+        changed = queries[touched]
+        group = np.concatenate([np.repeat(np.arange(len(touched)), k), group])
+        similarity = np.concatenate([self.similarity[changed].ravel(), sims[rows, columns]])
+        near = np.concatenate([self.ids[changed].ravel(), ids[columns]])
+        order = np.lexsort((near, -similarity, group))
+        first = np.searchsorted(group[order], np.arange(len(touched)))
+        kept = order[first[:, None] + np.arange(k)]
+        self.similarity[changed], self.ids[changed] = similarity[kept], near[kept]
+
+
+def _neighbours_in(queries: tuple[np.ndarray, np.ndarray], data: tuple[np.ndarray, np.ndarray], centroids: np.ndarray,
+                   k: int, probes: int, exact: bool) -> pa.Table:
+    """Each query's ``k`` best rows of ``data``, itself excluded; both are ``(ids, unit vectors)``."""
+    ids, members = data
+    home, home_cos = _home_cells(members, centroids)
+    order = np.lexsort((ids, home))
+    ids, members, home, home_cos = ids[order], members[order], home[order], home_cos[order]
+    cells, first = np.unique(home, return_index=True)
+    radius = np.arccos(np.clip(np.minimum.reduceat(home_cos, first), -1.0, 1.0))
+    parts = [(c, lo, min(lo + _STEP, end)) for c, (start, end) in enumerate(zip(first, [*first[1:], len(ids)]))
+             for lo in range(start, end, _STEP)]
+    found = []
+    for at in range(0, len(queries[0]), _STEP):
+        asking, unit = (q[at:at + _STEP] for q in queries)
+        best = _Best(len(asking), k)
+        cos = unit @ centroids.T
+        probed = cos[:, cells] >= -np.partition(-cos, probes - 1, axis=1)[:, probes - 1:probes]
+        # the highest similarity that a cell may hold for each query; NaN where it isn't searched
+        reaches = [np.where(probed, np.inf, np.nan)]
+        if exact:
+            angles = np.arccos(np.clip(cos[:, cells], -1.0, 1.0))
+            reaches.append(np.where(probed, np.nan, np.cos(np.maximum(0.0, angles - radius)) + 1e-9))
+        for reach in reaches:
+            for cell, lo, hi in parts:
+                rows = np.flatnonzero(reach[:, cell] >= best.similarity[:, -1])
+                if len(rows):
+                    sims = unit[rows] @ members[lo:hi].T
+                    if queries is data:
+                        sims[asking[rows, None] == ids[lo:hi]] = -np.inf
+                    best.add(rows, ids[lo:hi], sims)
+        rows, ranks = np.nonzero(np.isfinite(best.similarity))
+        found.append(pa.table({"id": asking[rows], "neighbor_id": best.ids[rows, ranks],
+                               "similarity": best.similarity[rows, ranks]}))
+    return pa.concat_tables(found)
 
 
-def _block(column: str, blocks: Column | int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(blocks) if isinstance(blocks, int) else blocks).cast("int")
+def _rank(candidates: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("id").orderBy(F.desc("similarity"), F.asc("neighbor_id"))
+    # dealt by id, so that neither step below moves the candidates again
+    distinct = candidates.repartition("id").dropDuplicates(["id", "neighbor_id"])
+    return distinct.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
+        "id", "rank", *candidates.columns[1:])
 
 
 def cluster_vectors(vectors: DataFrame, cells: int, seed: int = 7, max_iter: int = 20,
@@ -95,170 +151,112 @@ def cluster_vectors(vectors: DataFrame, cells: int, seed: int = 7, max_iter: int
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    unit = vectors.select("id", array_to_vector(_unit(F.col("vector"))).alias("features"))
+    unit = vectors.select("id", array_to_vector(_unit(F.col("vector").cast("array<double>"))).alias("features"))
     return KMeans(k=cells, seed=seed, maxIter=max_iter, initMode=init_mode, featuresCol="features").fit(unit)
 
 
 def _unit(vector: Column) -> Column:
     norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.transform(vector, lambda x: x / norm)
+    # bound by an outer lambda, so that the norm is computed once and not for every element
+    return F.transform(F.array(norm), lambda size: F.transform(vector, lambda x: x / size))[0]
 
 
 def _unit_centroids(model) -> np.ndarray:
     return np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
 
 
-PLACED = "id long, vector array<double>, home int, probed array<int>, home_cos double"
-
-
-def _nearest_cells(centroids: np.ndarray, probes: int):
-    def assign(batches):
-        for pdf in batches:
-            m = _matrix(pdf["vector"])
-            sims = m @ centroids.T if len(pdf) else np.zeros((0, len(centroids)))
-            order = np.argsort(-sims, axis=1, kind="stable")
-            home = order[:, 0] if len(pdf) else np.zeros(0, dtype=np.int64)
-            yield pdf.assign(home=home.astype(np.int32), probed=[list(map(int, r[:probes])) for r in order],
-                             home_cos=sims[np.arange(len(pdf)), home] if len(pdf) else np.zeros(0))
+def _home_cells(unit: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every vector's nearest cell and the cosine to its centroid."""
+    homes, cosines = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for at in range(0, len(unit), _STEP):
+        cos = unit[at:at + _STEP] @ centroids.T
+        homes.append(cos.argmax(axis=1))
+        cosines.append(cos.max(axis=1))
+    return np.concatenate(homes), np.concatenate(cosines)
 
-    return assign
 
-
-def _routing_cells(vectors: DataFrame, n: int, cells: int | None, block_rows: int, seed: int) -> np.ndarray:
-    """Centroids of at least 16 cells, about one for each block of rows."""
-    cells = min(cells or max(16, math.ceil(n / block_rows)), n)
+def _routing_cells(vectors: DataFrame, n: int, cells: int | None, seed: int) -> np.ndarray:
+    """Centroids of at least 16 cells, about one for each ``CELL_ROWS`` vectors."""
+    cells = min(cells or max(16, math.ceil(n / CELL_ROWS)), n)
     # cells only route the search, so a rough partition is enough
     return _unit_centroids(cluster_vectors(vectors, cells, seed, max_iter=8, init_mode="random"))
 
 
-def _place(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
-    """Give every vector its home cell and its ``probes`` nearest cells."""
-    return vectors.mapInPandas(_nearest_cells(centroids, min(probes, len(centroids))), PLACED)
-
-
-def _probes_for(vectors: DataFrame, centroids: np.ndarray, k: int, recall: float, block_rows: int,
-                sample_rows: int) -> int:
+def _probes_for(vectors: DataFrame, centroids: np.ndarray, k: int, recall: float, sample_rows: int) -> int:
     """How many nearest cells hold ``recall`` of the true neighbours, measured on sampled queries against all vectors."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-    # fresh aliases, as both derive from one frame
-    every, asked = (v.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.lit(0).alias("cell"))
-                    for v in (vectors, sample))
-    true = _rank(_search(asked, every, k, block_rows), k)
-    side = lambda name: vectors.select(F.col("id").alias(name), F.col("vector").alias(name + "_vector"))
-    pairs = true.join(side("query"), F.col("id") == F.col("query")).join(
-        side("near"), F.col("neighbor_id") == F.col("near")).select("query_vector", "near_vector").toPandas()
-    if pairs.empty:
-        return len(centroids)
-    queries, near = (_matrix(pairs[c]) @ centroids.T for c in ("query_vector", "near_vector"))
-    home = queries[np.arange(len(pairs)), near.argmax(axis=1)]
-    return max(1, int(np.quantile((queries >= home[:, None]).sum(axis=1), recall, method="higher")))
-
-
-def _search(queries: DataFrame, data: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Candidates ``(id, neighbor_id, similarity)``: each query's best ``k`` in every cell it searches.
-
-    ``queries`` and ``data`` hold ``(id, vector, cell)``; a cell is split into
-    tiles of at most ``block_rows`` queries and ``block_rows`` members.
-    """
-    sizes = (data.groupBy("cell").agg(F.count(F.lit(1)).alias("nd"))
-             .join(queries.groupBy("cell").agg(F.count(F.lit(1)).alias("nq")), "cell", "full_outer")
-             .select("cell", F.greatest(F.lit(1), F.ceil(F.coalesce("nd", F.lit(0)) / block_rows)).cast("int").alias("sd"),
-                     F.greatest(F.lit(1), F.ceil(F.coalesce("nq", F.lit(0)) / block_rows)).cast("int").alias("sq")))
-    q_tiles = (queries.join(sizes, "cell").withColumn("qb", _block("id", F.col("sq")))
-               .withColumn("db", F.explode(F.sequence(F.lit(0), F.col("sd") - 1)))
-               .select("cell", "qb", "db", "id", "vector"))
-    d_tiles = (data.join(sizes, "cell").withColumn("db", _block("id", F.col("sd")))
-               .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("sq") - 1)))
-               .select("cell", "qb", "db", "id", "vector"))
-    keys = ["cell", "qb", "db"]
-    return q_tiles.groupBy(*keys).cogroup(d_tiles.groupBy(*keys)).applyInPandas(
-        lambda q, d: _top_k(k)(q.drop(columns=keys), d.drop(columns=keys)), CANDIDATES)
-
-
-def _members_and_probes(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    # fresh aliases on both sides: they derive from one frame and meet again in the cogroup
-    data = placed.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.col("home").alias("cell"))
-    probes = placed.select(F.col("id").alias("id"), F.col("vector").alias("vector"),
-                           F.explode("probed").alias("cell"))
-    return data, probes
-
-
-def _single_tile(vectors: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """All vectors in one cell: one tile when they fit in a block, the cheapest exact search."""
-    data = vectors.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.lit(0).alias("cell"))
-    queries = vectors.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.lit(0).alias("cell"))
-    return _rank(_search(queries, data, k, block_rows), k)
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toPandas()
+    asking, unit = sample["id"].to_numpy(), _matrix(sample["vector"])
+    cos = unit @ centroids.T
+
+    def nearest(batches):
+        for batch in batches:
+            ids, members = _unit_rows(batch)
+            home, _ = _home_cells(members, centroids)
+            sims = unit @ members.T
+            sims[asking[:, None] == ids] = -np.inf
+            rows, columns = _candidates(sims, k, np.full(len(asking), -2.0))
+            needed = (cos[rows] >= cos[rows, home[columns]][:, None]).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (asking[rows], ids[columns], sims[rows, columns], needed)],
+                                             ["id", "neighbor_id", "similarity", "needed"])
+
+    needed = _rank(vectors.mapInArrow(nearest, f"{CANDIDATES}, needed long"), k).select("needed").toPandas()["needed"]
+    return int(np.quantile(needed, recall, method="higher")) if len(needed) else len(centroids)
+
+
+def paired_blocks(vectors: DataFrame, n: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Send each of ``n`` vectors to every tile ``(low, high)`` of two blocks, one of which (``block``) is its own."""
+    blocks = max(math.ceil(n / block_rows), min(16, math.ceil(n / 1024)))
+    own = vectors.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
+    return own.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        "id", "vector", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
+def _search(vectors: DataFrame, n: int, centroids: np.ndarray, k: int, probes: int, block_rows: int, exact: bool) -> DataFrame:
+    probes = min(probes, len(centroids))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        block = tile.column("block").to_numpy()
+        sides = [_unit_rows(tile.filter(pa.array(block == b))) for b in np.unique(block)]
+        if tile.column("low")[0] == tile.column("high")[0]:
+            pairs = [(sides[0], sides[0])]
+        else:
+            pairs = [(sides[0], sides[1]), (sides[1], sides[0])] if len(sides) == 2 else []
+        found = [_neighbours_in(queries, data, centroids, k, probes, exact) for queries, data in pairs]
+        return pa.concat_tables(found) if found else pa.table(
+            {"id": pa.array([], pa.int64()), "neighbor_id": pa.array([], pa.int64()), "similarity": pa.array([], pa.float64())})
+
+    return _rank(paired_blocks(vectors, n, block_rows).groupBy("low", "high").applyInArrow(compare, CANDIDATES), k)
 
 
 def approx_neighbors(vectors: DataFrame, k: int = 5, cells: int | None = None, probes: int | None = None,
-                     block_rows: int = 4096, seed: int = 7, recall: float = 0.95, sample_rows: int = 256) -> DataFrame:
+                     block_rows: int = BLOCK_ROWS, seed: int = 7, recall: float = 0.95, sample_rows: int = 256) -> DataFrame:
     """About each vector's ``k`` most similar others, searching only its nearest cells.
 
     Similarities are exact cosines of the listed pairs.  The number of cells grows
-    with the data (at least 16, about one block of ``block_rows`` each).  How many of
+    with the data (at least 16, about one for each ``CELL_ROWS`` vectors).  How many of
     them a query searches is measured, unless ``probes`` is given: enough for
     ``recall`` of the true neighbours of ``sample_rows`` queries.  The less clustered the
     vectors are, the more cells that takes.
     """
     n = vectors.count()
-    if not n:
-        return _single_tile(vectors, k, block_rows)
-    centroids = _routing_cells(vectors, n, cells, block_rows, seed)
-    probes = probes or _probes_for(vectors, centroids, k, recall, block_rows, sample_rows)
-    # written once: members and queries read the same placement
-    data, probed = _members_and_probes(materialize(_place(vectors, centroids, probes), "vector-cells"))
-    return _rank(_search(probed, data, k, block_rows), k)
-
-
-def _remaining_cells(centroids: np.ndarray, min_cos: dict, chunk: int = 1024):
-    """Cells not yet searched whose similarity bound reaches the query's current k-th similarity."""
-    radius = np.full(len(centroids), np.nan)
-    for cell, c in min_cos.items():
-        radius[cell] = math.acos(max(-1.0, min(1.0, c)))
-    populated = ~np.isnan(radius)
-
-    def extra(batches):
-        for pdf in batches:
-            for lo in range(0, len(pdf), chunk):
-                part = pdf.iloc[lo:lo + chunk]
-                angles = np.arccos(np.clip(_matrix(part["vector"]) @ centroids.T, -1.0, 1.0))
-                bound = np.cos(np.maximum(0.0, angles - np.nan_to_num(radius)))
-                keep = (bound >= part["kth"].to_numpy()[:, None] - 1e-9) & populated[None, :]
-                for i, done in enumerate(part["probed"]):
-                    keep[i, list(done)] = False
-                rows, cells = np.nonzero(keep)
-                yield pd.DataFrame({"id": part["id"].to_numpy()[rows].astype(np.int64),
-                                    "vector": part["vector"].to_numpy()[rows],
-                                    "cell": cells.astype(np.int32)})
-
-    return extra
-
-
-def exact_neighbors(vectors: DataFrame, k: int = 5, block_rows: int = 4096, cells: int | None = None,
+    if n < 2:
+        return vectors.sparkSession.createDataFrame([], NEIGHBOURS)
+    centroids = _routing_cells(vectors, n, cells, seed)
+    probes = probes or _probes_for(vectors, centroids, k, recall, sample_rows)
+    return _search(vectors, n, centroids, k, probes, block_rows, exact=False)
+
+
+def exact_neighbors(vectors: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS, cells: int | None = None,
                     probes: int = 4, seed: int = 7) -> DataFrame:
     """Each vector's ``k`` most cosine-similar other vectors, ties to the smaller id.
 
-    Probes the nearest cells first, then searches only the cells whose bound can
-    still beat each query's ``k``-th similarity; the result equals a comparison
-    of all pairs.
+    Searches the nearest cells first, then only the cells whose bound can still
+    beat each query's ``k``-th similarity; the result equals a comparison of all pairs.
     """
     n = vectors.count()
-    if not n:
-        return _single_tile(vectors, k, block_rows)
-    centroids = _routing_cells(vectors, n, cells, block_rows, seed)
-    # written once: every later step reads the same placement
-    placed = materialize(_place(vectors, centroids, probes), "vector-cells")
-    data, probed = _members_and_probes(placed)
-    first = _search(probed, data, k, block_rows)
-    # smallest cosine of a member to its own centroid, per cell (one row per cell)
-    min_cos = {r["home"]: r["c"] for r in placed.groupBy("home").agg(F.min("home_cos").alias("c")).collect()}
-    found = _rank(first, k).groupBy("id").agg(F.count(F.lit(1)).alias("found"), F.min("similarity").alias("low"))
-    current = placed.join(found, "id", "left").select(
-        "id", "vector", "probed",
-        F.when(F.col("found") == k, F.col("low")).otherwise(F.lit(-2.0)).alias("kth"))
-    extra = current.mapInPandas(_remaining_cells(centroids, min_cos), "id long, vector array<double>, cell int")
-    second = _search(extra, data, k, block_rows)
-    return _rank(first.unionByName(second), k)
+    if n < 2:
+        return vectors.sparkSession.createDataFrame([], NEIGHBOURS)
+    return _search(vectors, n, _routing_cells(vectors, n, cells, seed), k, probes, block_rows, exact=True)
 
 
 def assign_clusters(index: DataFrame, cells: int, seed: int = 7) -> DataFrame:
@@ -268,5 +266,10 @@ def assign_clusters(index: DataFrame, cells: int, seed: int = 7) -> DataFrame:
     """
     vectors = stored_vectors(index)
     centroids = _unit_centroids(cluster_vectors(vectors, cells, seed))
-    placed = vectors.mapInPandas(_nearest_cells(centroids, 1), PLACED)
-    return index.select("id").join(placed.select("id", F.col("home").alias("cluster")), "id", "left")
+
+    def assign(batches):
+        for pdf in batches:
+            home, _ = _home_cells(_matrix(pdf["vector"]) if len(pdf) else np.zeros((0, centroids.shape[1])), centroids)
+            yield pd.DataFrame({"id": pdf["id"], "cluster": home.astype(np.int32)})
+
+    return index.select("id").join(vectors.mapInPandas(assign, "id long, cluster int"), "id", "left")

@@ -103,3 +103,24 @@ def test_exact_search_stays_exact_when_cells_are_pruned(spark):
         for rank, b in enumerate(order, 1):
             expected[(int(ids[a]), rank)] = int(ids[b])
     assert got == expected
+
+
+def test_a_vector_moves_no_more_often_in_larger_tables(spark):
+    # made-up one-number vectors
+    df = spark.range(40_000).select("id", F.array(F.col("id").cast("double")).alias("vector"))
+    for n in (20_000, 40_000, 1_000_000):
+        moved = vectors.paired_blocks(df, n)
+        assert moved.count() == 16 * 40_000
+        assert moved.select("low", "high").distinct().count() == 16 * 17 // 2
+
+
+def test_equal_vectors_are_ranked_by_id(spark):
+    # made up: many copies of two opposite vectors, and one of a third kind
+    rows = [(i, [1.0, 0.0] if i % 2 else [-1.0, 0.0]) for i in range(3000)] + [(9000, [0.0, 2.0])]
+    df = spark.createDataFrame(rows, "id long, vector array<double>")
+    for found in (vectors.exact_neighbors(df, 3, cells=2, probes=1), vectors.approx_neighbors(df, 3, cells=2, probes=2)):
+        near = {(r["id"], r["rank"]): r["neighbor_id"] for r in found.collect()}
+        assert len(near) == 3 * len(rows)
+        assert [near[2001, i] for i in (1, 2, 3)] == [1, 3, 5] and [near[2, i] for i in (1, 2, 3)] == [0, 4, 6]
+        assert [near[9000, i] for i in (1, 2, 3)] == [0, 1, 2]
+    assert vectors.exact_neighbors(df.limit(1)).isEmpty() and vectors.approx_neighbors(df.limit(0)).isEmpty()
