@@ -76,16 +76,19 @@ class TokenizerPair:
         """Remember the tokens of each part with a space before it, or that they don't spell it.
 
         All parts are tokenized as one text, so only the last may end in white space.
+        A part begins and ends with a group, so its groups are remembered too: every id
+        is kept doubled, plus one if the token is the last of its group.
         """
         text = " ".join(parts)
-        a, b = self.a.encode(f" {text}", add_special_tokens=False).ids, self.b.encode(text) or [self.space]
+        a, b = self.a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids, self.b.encode(text) or [self.space]
         if b"".join([self.bytes_a[i] for i in a]) == f" {text}".encode() == b"".join([self.bytes_b[i] for i in b]):
             cuts = np.cumsum([len(p.encode()) + 1 for p in parts])
             sides = []
-            for ids, lengths in ((a, self.lengths_a), (b, self.lengths_b)):
-                ids = np.array(ids, np.int32)
-                ends = (4 * np.searchsorted(np.cumsum(lengths[ids]), cuts, "right")).tolist()
-                ids = ids.tobytes()
+            a, b = np.array(a, np.int32), np.array(b, np.int32)
+            ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+            for ids, offsets, last in zip((a, b), (ends_a, ends_b), group_ends(ends_a, ends_b)):
+                ends = (4 * np.searchsorted(offsets, cuts, "right")).tolist()
+                ids = (2 * ids + last).tobytes()
                 sides.append([ids[i:j] for i, j in zip([0, *ends], ends)])
             self.memo.update(zip(parts, zip(*sides)))
         elif len(parts) == 1:
@@ -94,8 +97,11 @@ class TokenizerPair:
             self._learn(parts[:len(parts) // 2])
             self._learn(parts[len(parts) // 2:])
 
-    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of A and B; none for a text that is null, empty or not spelled exactly by both."""
+    def aligned(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of A and of B, and the number of each token's group, from 0.
+
+        There are none for a text that is null, empty or not spelled exactly by both.
+        """
         parts = (_SPACE.split(text) if text[0] == " " or _DOUBLE.search(text) else text.split(" ")) if text else []
         if len(self.memo) > _MEMO:
             self.memo.clear()
@@ -108,7 +114,9 @@ class TokenizerPair:
         found = [self.memo[p] for p in parts]
         if None in found:
             found = []
-        return tuple(np.frombuffer(b"".join([f[side] for f in found]), np.int32) for side in (0, 1))
+        a, b = (np.frombuffer(b"".join(side), np.int32) for side in (zip(*found) if found else ((), ())))
+        last_a, last_b = a & 1, b & 1
+        return a >> 1, b >> 1, np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
 
 
 def irregular_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -143,16 +151,16 @@ def irregular_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> list[tuple[int,
     return found
 
 
-def groups_of(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every token of A and of B the number of its group, from 0."""
-    sides = [np.ones(len(ends_a), np.int64), np.ones(len(ends_b), np.int64)]
+def group_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every token of A and of B 1 if it is the last of its group, else 0."""
+    sides = [np.ones(len(ends_a), np.int32), np.ones(len(ends_b), np.int32)]
     inner = [[], []]
     for first_a, last_a, first_b, last_b in irregular_groups(ends_a, ends_b):
         inner[0].extend(range(first_a, last_a))
         inner[1].extend(range(first_b, last_b))
     for closes, within in zip(sides, inner):
         closes[within] = 0
-    return tuple(np.cumsum(closes) - closes for closes in sides)
+    return tuple(sides)
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,8 +212,7 @@ def _aligned(byte_level: bytes, pieces: bytes, columns: list[str]):
         for batch in batches:
             rows, pairs, times = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for text in batch.column("text"):
-                a, b = pair.tokens(text.as_py())
-                groups = groups_of(np.cumsum(pair.lengths_a[a]), np.cumsum(pair.lengths_b[b]))
+                a, b, *groups = pair.aligned(text.as_py())
                 codes, counts = linked_pairs(a, b, *groups)
                 pairs.append(codes)
                 times.append(counts)

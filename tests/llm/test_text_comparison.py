@@ -126,6 +126,19 @@ def test_aligned_tokens_match_brute_force(spark, tokenizer_files, monkeypatch):
     assert token_alignment.aligned_tokens(docs.limit(0), *tokenizer_files).isEmpty()
 
 
+def test_known_words_are_not_aligned_again(tokenizer_files, monkeypatch):
+    pair = token_alignment.TokenizerPair(*(open(f, "rb").read() for f in tokenizer_files))
+    text = "unquestionably déjà vu, 12345"
+    known = pair.aligned(text)
+    monkeypatch.setattr(token_alignment, "irregular_groups", None)
+    twice = pair.aligned(f"{text} {text}")
+    groups = known[2][-1] + 1
+    assert groups == known[3][-1] + 1 < max(len(known[0]), len(known[1]))
+    for side in (0, 1):
+        assert twice[side].tolist() == known[side].tolist() * 2
+        assert twice[side + 2].tolist() == [*known[side + 2], *(known[side + 2] + groups)]
+
+
 def test_large_groups_are_counted_like_small_ones(monkeypatch):
     chooser = np.random.default_rng(3)
     a, b = chooser.integers(0, 5, 60).astype(np.int32), chooser.integers(0, 5, 50).astype(np.int32)
