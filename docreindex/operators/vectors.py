@@ -1,13 +1,13 @@
 """Similarity search and clustering over stored résumé vectors.
 
-Both searches deal the vectors into blocks and compare each two blocks in one
-task (a tile), which finds the neighbours of either block in the other.  So a
-vector moves once per block, however many cells its search takes, and only each
-query's best ``k`` of a tile leave the task.  There are at least 16 blocks, and more
-only when a block would exceed ``block_rows`` vectors.
-
-Within a tile the search follows the inverted-file idea: vectors belong to cells
-(MLlib k-means), and a query is compared with the members of the cells it
+Both searches deal the vectors once into a few shares and compare every share with
+every share, each pair in a task of its own.  A task reads its two shares where they
+were dealt, so no copies are written, however large the table or however many cells
+a search takes.  Only each query's best ``k`` of the other share leave the task.  A share
+is packed into blocks, and a task holds two blocks at a time.
+
+Between two blocks the search follows the inverted-file idea: vectors belong to
+cells (MLlib k-means), and a query is compared with the members of the cells it
 searches by one matrix product each.
 
 Approximate search takes each query's ``probes`` nearest cells.  Exact search
@@ -32,8 +32,10 @@ from pyspark.sql import functions as F
 VECTOR_SIZE = 64
 NEIGHBOURS = "id long, rank int, neighbor_id long, similarity double"
 CANDIDATES = "id long, neighbor_id long, similarity double"
-#: most vectors of a block; two blocks meet in one task
+#: most vectors of a block
 BLOCK_ROWS = 1 << 16
+#: most vectors of a share, which a task buffers; there are eight shares until they exceed it
+SHARE_ROWS = 1 << 20
 #: vectors for each k-means cell, about
 CELL_ROWS = 4096
 _STEP = 4096
@@ -52,19 +54,19 @@ def stored_vectors(index: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
-    m = np.stack(series.to_numpy()).astype(np.float64) if len(series) else np.zeros((0, 0))
+    return _unit_length(np.stack(series.to_numpy()) if len(series) else np.zeros((0, 0)))
+
+
+def _unit_length(m: np.ndarray) -> np.ndarray:
+    m = m.astype(np.float64)
     norms = np.linalg.norm(m, axis=1, keepdims=True)
     return m / np.where(norms == 0, 1.0, norms)
 
 
-def _unit_rows(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _unit_rows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Ids and unit-length vectors."""
-    ids = table.column("id").to_numpy()
-    values = table.column("vector")
-    values = pa.concat_arrays(values.chunks) if isinstance(values, pa.ChunkedArray) else values
-    m = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
-    norms = np.linalg.norm(m, axis=1, keepdims=True)
-    return ids, m / np.where(norms == 0, 1.0, norms)
+    ids = batch.column("id").to_numpy()
+    return ids, _unit_length(batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1))
 
 
 def _candidates(sims: np.ndarray, k: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,10 +102,16 @@ class _Best:
         kept = order[first[:, None] + np.arange(k)]
         self.similarity[changed], self.ids[changed] = similarity[kept], near[kept]
 
+    def candidates(self, asking: np.ndarray) -> pa.RecordBatch:
+        rows, ranks = np.nonzero(np.isfinite(self.similarity))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (asking[rows], self.ids[rows, ranks],
+                                                                 self.similarity[rows, ranks])],
+                                          ["id", "neighbor_id", "similarity"])
+
 
-def _neighbours_in(queries: tuple[np.ndarray, np.ndarray], data: tuple[np.ndarray, np.ndarray], centroids: np.ndarray,
-                   k: int, probes: int, exact: bool) -> pa.Table:
-    """Each query's ``k`` best rows of ``data``, itself excluded; both are ``(ids, unit vectors)``."""
+def _search_block(best: _Best, queries: tuple[np.ndarray, np.ndarray], data: tuple[np.ndarray, np.ndarray],
+                  centroids: np.ndarray, probes: int, exact: bool) -> None:
+    """Add to ``best`` what each query finds in ``data``, itself excluded; both are ``(ids, unit vectors)``."""
     ids, members = data
     home, home_cos = _home_cells(members, centroids)
     order = np.lexsort((ids, home))
@@ -112,10 +120,9 @@ def _neighbours_in(queries: tuple[np.ndarray, np.ndarray], data: tuple[np.ndarra
     radius = np.arccos(np.clip(np.minimum.reduceat(home_cos, first), -1.0, 1.0))
     parts = [(c, lo, min(lo + _STEP, end)) for c, (start, end) in enumerate(zip(first, [*first[1:], len(ids)]))
              for lo in range(start, end, _STEP)]
-    found = []
+    meets_itself = np.isin(queries[0], ids).any()
     for at in range(0, len(queries[0]), _STEP):
         asking, unit = (q[at:at + _STEP] for q in queries)
-        best = _Best(len(asking), k)
         cos = unit @ centroids.T
         probed = cos[:, cells] >= -np.partition(-cos, probes - 1, axis=1)[:, probes - 1:probes]
         # the highest similarity that a cell may hold for each query; NaN where it isn't searched
@@ -125,16 +132,12 @@ def _neighbours_in(queries: tuple[np.ndarray, np.ndarray], data: tuple[np.ndarra
             reaches.append(np.where(probed, np.nan, np.cos(np.maximum(0.0, angles - radius)) + 1e-9))
         for reach in reaches:
             for cell, lo, hi in parts:
-                rows = np.flatnonzero(reach[:, cell] >= best.similarity[:, -1])
+                rows = np.flatnonzero(reach[:, cell] >= best.similarity[at:at + _STEP, -1])
                 if len(rows):
                     sims = unit[rows] @ members[lo:hi].T
-                    if queries is data:
+                    if meets_itself:
                         sims[asking[rows, None] == ids[lo:hi]] = -np.inf
-                    best.add(rows, ids[lo:hi], sims)
-        rows, ranks = np.nonzero(np.isfinite(best.similarity))
-        found.append(pa.table({"id": asking[rows], "neighbor_id": best.ids[rows, ranks],
-                               "similarity": best.similarity[rows, ranks]}))
-    return pa.concat_tables(found)
+                    best.add(at + rows, ids[lo:hi], sims)
 
 
 def _rank(candidates: DataFrame, k: int) -> DataFrame:
@@ -203,29 +206,69 @@ def _probes_for(vectors: DataFrame, centroids: np.ndarray, k: int, recall: float
     return int(np.quantile(needed, recall, method="higher")) if len(needed) else len(centroids)
 
 
+def dealt_blocks(vectors: DataFrame, n: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Deal ``n`` vectors evenly into at most eight shares (more beyond eight million), packed into blocks.
+
+    Each share is a partition, each block a row: the ids and the vectors as the bytes of 64-bit numbers
+    and of the vectors' own number type.
+    """
+    shares = max(min(8, math.ceil(n / 1024)), math.ceil(n / SHARE_ROWS))
+
+    def pack(batches):
+        waiting, rows = [], 0
+        for batch in batches:
+            for at in range(0, len(batch), block_rows):
+                piece = batch.slice(at, block_rows)
+                if rows + len(piece) > block_rows:
+                    yield _packed(waiting)
+                    waiting, rows = [], 0
+                waiting.append(piece)
+                rows += len(piece)
+        if rows:
+            yield _packed(waiting)
+
+    return vectors.select(F.col("id").cast("long"), "vector").repartition(shares).mapInArrow(pack, "ids binary, vectors binary")
+
+
+def _packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ids = b"".join(b.column("id").to_numpy().tobytes() for b in batches)
+    numbers = b"".join(b.column("vector").flatten().to_numpy(zero_copy_only=False).tobytes() for b in batches)
+    return pa.RecordBatch.from_arrays([pa.array([ids], pa.binary()), pa.array([numbers], pa.binary())], ["ids", "vectors"])
+
+
 def paired_blocks(vectors: DataFrame, n: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Send each of ``n`` vectors to every tile ``(low, high)`` of two blocks, one of which (``block``) is its own."""
-    blocks = max(math.ceil(n / block_rows), min(16, math.ceil(n / 1024)))
-    own = vectors.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
-    return own.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
-        "id", "vector", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    """Every block beside every block, ``(ids, vectors, other_ids, other_vectors)``; each two shares meet in one task."""
+    blocks = dealt_blocks(vectors, n, block_rows)
+    others = blocks.select(F.col("ids").alias("other_ids"), F.col("vectors").alias("other_vectors"))
+    # the hint keeps small tables from being broadcast, which would leave fewer tasks
+    return blocks.hint("shuffle_replicate_nl").crossJoin(others)
 
 
 def _search(vectors: DataFrame, n: int, centroids: np.ndarray, k: int, probes: int, block_rows: int, exact: bool) -> DataFrame:
     probes = min(probes, len(centroids))
+    single = dict(vectors.dtypes)["vector"] == "array<float>"
+    number = np.float32 if single else np.float64
+    vectors = vectors.select("id", F.col("vector").cast("array<float>" if single else "array<double>").alias("vector"))
+
+    def block(ids: pa.Scalar, numbers: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.frombuffer(ids.as_buffer(), np.int64)
+        return ids, _unit_length(np.frombuffer(numbers.as_buffer(), number).reshape(len(ids), -1))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        block = tile.column("block").to_numpy()
-        sides = [_unit_rows(tile.filter(pa.array(block == b))) for b in np.unique(block)]
-        if tile.column("low")[0] == tile.column("high")[0]:
-            pairs = [(sides[0], sides[0])]
-        else:
-            pairs = [(sides[0], sides[1]), (sides[1], sides[0])] if len(sides) == 2 else []
-        found = [_neighbours_in(queries, data, centroids, k, probes, exact) for queries, data in pairs]
-        return pa.concat_tables(found) if found else pa.table(
-            {"id": pa.array([], pa.int64()), "neighbor_id": pa.array([], pa.int64()), "similarity": pa.array([], pa.float64())})
-
-    return _rank(paired_blocks(vectors, n, block_rows).groupBy("low", "high").applyInArrow(compare, CANDIDATES), k)
+    def compare(batches):
+        asking = queries = best = None
+        for batch in batches:
+            for ids, numbers, *other in zip(*batch.columns):
+                # all blocks of the other share follow one another beside the same queries
+                if asking is None or asking != ids:
+                    if best:
+                        yield best.candidates(queries[0])
+                    asking, queries = ids, block(ids, numbers)
+                    best = _Best(len(queries[0]), k)
+                _search_block(best, queries, block(*other), centroids, probes, exact)
+        if best:
+            yield best.candidates(queries[0])
+
+    return _rank(paired_blocks(vectors, n, block_rows).mapInArrow(compare, CANDIDATES), k)
 
 
 def approx_neighbors(vectors: DataFrame, k: int = 5, cells: int | None = None, probes: int | None = None,

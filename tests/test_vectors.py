@@ -109,9 +109,25 @@ def test_a_vector_moves_no_more_often_in_larger_tables(spark):
     # made-up one-number vectors
     df = spark.range(40_000).select("id", F.array(F.col("id").cast("double")).alias("vector"))
     for n in (20_000, 40_000, 1_000_000):
-        moved = vectors.paired_blocks(df, n)
-        assert moved.count() == 16 * 40_000
-        assert moved.select("low", "high").distinct().count() == 16 * 17 // 2
+        moved = np.concatenate([np.frombuffer(r["ids"], np.int64) for r in vectors.dealt_blocks(df, n).collect()])
+        assert len(moved) == 40_000 and set(moved) == set(range(40_000))
+        pairs = vectors.paired_blocks(df, n)
+        assert pairs.rdd.getNumPartitions() == pairs.count() == 8 * 8
+        # both sides of the pairs read the same dealt vectors
+        assert pairs._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 1
+
+
+def test_exact_search_meets_every_block_of_every_share(spark):
+    # made-up vectors, enough for three shares of several blocks
+    rng = np.random.default_rng(5)
+    m = rng.normal(size=(2100, 8))
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(m)], "id long, vector array<double>")
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    sims = m @ m.T
+    np.fill_diagonal(sims, -np.inf)
+    expected = np.argsort(-sims, axis=1)[:, :3]
+    got = {(r["id"], r["rank"]): r["neighbor_id"] for r in vectors.exact_neighbors(df, 3, block_rows=150).collect()}
+    assert got == {(i, rank + 1): expected[i, rank] for i in range(len(m)) for rank in range(3)}
 
 
 def test_equal_vectors_are_ranked_by_id(spark):
